@@ -2,19 +2,13 @@
 
 from fleetpulse.operators.checks import not_null_failures, unique_failures, with_passed
 from fleetpulse.operators.period import rolling_period, within_period
-from fleetpulse.operators.ranking import (
-    dense_rank_desc,
-    ordered_position,
-    ordered_prefix_sum,
-    percent_rank_asc,
-)
+from fleetpulse.operators.ranking import dense_rank_desc, dense_ranks_desc, percent_rank_asc
 from fleetpulse.operators.sessionize import sessionize, trip_order
 
 __all__ = [
     "dense_rank_desc",
+    "dense_ranks_desc",
     "not_null_failures",
-    "ordered_position",
-    "ordered_prefix_sum",
     "percent_rank_asc",
     "rolling_period",
     "sessionize",

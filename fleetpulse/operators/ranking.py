@@ -1,17 +1,20 @@
 """Global ranks over a whole relation without a single-partition window.
 
 `Window.orderBy(...)` with no partition moves every row into one task. The
-ranked relations here (one row per taxi, company, value) grow with the
-fleet, so ranks are computed as an ordered prefix sum instead:
-
-1. collapse the relation to its distinct order values (a partial aggregate,
-   so a value shared by a third of the rows costs one row);
-2. range-partition and sort those values, and checkpoint them so the
-   partition layout is fixed for the next steps;
-3. number rows inside each partition, and add the sizes of all earlier
-   partitions (a table with one row per partition, a proven bound, so it
-   is broadcast);
-4. join the rank of each value back onto the rows.
+ranked relations here (one row per taxi, company or area) grow with the
+fleet, so ranks are computed as an ordered prefix count instead:
+
+1. the relation is checkpointed once, so it is computed a single time
+   however many ranks are taken from it;
+2. each ranked column is collapsed to its distinct values (a partial
+   aggregate: a value shared by a third of the rows costs one row), and the
+   values of all ranked columns are tagged and unioned;
+3. the values are range-partitioned and sorted by (column, value) and
+   checkpointed, which fixes the partition layout for the next steps;
+4. each value's position is its index inside its partition plus the number
+   of values of the same column in earlier partitions; that table has one
+   row per (partition, column), a proven bound, so it is broadcast;
+5. ranks join back onto the rows by value (null-safe).
 """
 
 from __future__ import annotations
@@ -21,89 +24,105 @@ from pyspark.sql import functions as F
 
 from fleetpulse.sources.workspace import ensure_checkpoint_dir
 
-_PART_SHIFT = 1 << 33  # monotonically_increasing_id puts the partition id above bit 33
+_PART_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def _range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+def _checkpoint(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def ordered_position(df: DataFrame, order: list[Column], out: str = "_position") -> DataFrame:
-    """Add the 0-based position of each row in the global `order`.
+def _range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _checkpoint(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
 
-    Rows should be distinct in the order columns; ties get distinct,
-    arbitrary positions.
-    """
-    ranked = _range_sorted(df, order)
-    ranked = ranked.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * _PART_SHIFT
+
+def _positions(values: DataFrame, order: list[Column], weight: str | None) -> DataFrame:
+    """Per (_m, _v): `_pos`, the weight of all values of the same _m before it."""
+    ranked = _range_sorted(values, [F.col("_m").asc(), *order]).withColumn(
+        "_part", F.spark_partition_id()
     )
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    if weight is None:
+        ranked = ranked.withColumn("_w", F.lit(1).cast("long")).withColumn(
+            "_local",
+            F.monotonically_increasing_id() - F.col("_part").cast("long") * F.lit(_PART_SHIFT),
+        )
+        sizes = ranked.groupBy("_part", "_m").agg(
+            F.count(F.lit(1)).alias("_size"), F.min("_local").alias("_first")
+        )
+        local = F.col("_local") - F.col("_first")
+    else:
+        frame = Window.partitionBy("_part", "_m").orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        ranked = ranked.withColumn("_w", F.col(weight).cast("long")).withColumn(
+            "_local", F.coalesce(F.sum("_w").over(frame), F.lit(0))
+        )
+        sizes = ranked.groupBy("_part", "_m").agg(F.sum("_w").alias("_size"), F.lit(0).alias("_first"))
+        local = F.col("_local")
+    earlier = Window.partitionBy("_m").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+        "_part", "_m", "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")
     )
-    return (
-        ranked.join(F.broadcast(offsets), "_part")
-        .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_part", "_local", "_offset")
+    return ranked.join(F.broadcast(offsets), ["_part", "_m"]).select(
+        "_m", "_v", "_w", (F.col("_offset") + local).alias("_pos")
     )
 
 
-def ordered_prefix_sum(
-    df: DataFrame, order: list[Column], weight: str, out: str = "_before"
-) -> DataFrame:
-    """Add the sum of `weight` over all rows strictly before each row in `order`."""
-    ranked = _range_sorted(df, order).withColumn("_part", F.spark_partition_id())
-    local_frame = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranked.withColumn("_local", F.coalesce(F.sum(weight).over(local_frame), F.lit(0)))
-    sizes = ranked.groupBy("_part").agg(F.sum(weight).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return (
-        ranked.join(F.broadcast(offsets), "_part")
-        .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_part", "_local", "_offset")
-    )
+def _tagged_values(df: DataFrame, columns: list[str], counted: bool) -> DataFrame:
+    parts = []
+    for i, c in enumerate(columns):
+        v = df.select(F.lit(i).alias("_m"), F.col(c).cast("double").alias("_v"))
+        if counted:
+            v = v.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
+        else:
+            v = v.distinct()
+        parts.append(v)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _join_ranks(base: DataFrame, ranks: DataFrame, specs: list[tuple[str, str]]) -> DataFrame:
+    out = base
+    for i, (column, name) in enumerate(specs):
+        r = ranks.filter(F.col("_m") == i).select(F.col("_v").alias(f"_v{i}"), F.col("_r").alias(name))
+        out = out.join(r, out[column].cast("double").eqNullSafe(r[f"_v{i}"]), "left").drop(f"_v{i}")
+    return out
+
+
+def dense_ranks_desc(df: DataFrame, specs: list[tuple[str, str]]) -> DataFrame:
+    """Add, for each (column, rank name), the dense rank of the column over
+    all rows, largest first, nulls last, as an int. Equal values share a rank,
+    as `dense_rank().over(Window.orderBy(desc(column)))` would give.
+    """
+    base = _checkpoint(df)
+    values = _tagged_values(base, [c for c, _ in specs], counted=False)
+    pos = _positions(values, [F.col("_v").desc_nulls_last()], None)
+    ranks = pos.select("_m", "_v", (F.col("_pos") + 1).cast("int").alias("_r"))
+    return _join_ranks(base, ranks, specs)
 
 
 def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Dense rank of `value` over all rows, largest first, nulls last (int).
-
-    Equal values share a rank, as `dense_rank().over(Window.orderBy(desc))`.
-    """
-    values = df.select(F.col(value).alias("_v")).distinct()
-    ranks = ordered_position(values, [F.col("_v").desc_nulls_last()], "_p").select(
-        "_v", (F.col("_p") + 1).cast("int").alias(out)
-    )
-    joined = df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "left")
-    return joined.drop("_v")
+    """Dense rank of one column over all rows, largest first, nulls last."""
+    return dense_ranks_desc(df, [(value, out)])
 
 
 def percent_rank_asc(df: DataFrame, value: str, out: str) -> DataFrame:
-    """(r - 1) / (n - 1) with r = 1 + rows with a smaller value (nulls smallest).
+    """(r - 1) / (n - 1), r = 1 + rows with a smaller value (nulls smallest).
 
     Equal to `percent_rank().over(Window.orderBy(value))`; 0 when n = 1.
     """
-    counts = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
-    before = ordered_prefix_sum(counts, [F.col("_v").asc_nulls_first()], "_w", "_b")
-    total = counts.agg(F.sum("_w").alias("_n"))
-    ranks = before.crossJoin(F.broadcast(total)).select(
+    base = _checkpoint(df)
+    counts = _tagged_values(base, [value], counted=True)
+    pos = _positions(counts, [F.col("_v").asc_nulls_first()], "_n")
+    total = counts.agg(F.sum("_n").alias("_all"))
+    ranks = pos.crossJoin(F.broadcast(total)).select(
+        "_m",
         "_v",
-        F.when(F.col("_n") <= 1, F.lit(0.0))
-        .otherwise(F.col("_b").cast("double") / (F.col("_n") - 1).cast("double"))
-        .alias(out),
+        F.when(F.col("_all") <= 1, F.lit(0.0))
+        .otherwise(F.col("_pos").cast("double") / (F.col("_all") - 1).cast("double"))
+        .alias("_r"),
     )
-    joined = df.join(ranks, df[value].eqNullSafe(ranks["_v"]), "left")
-    return joined.drop("_v")
+    return _join_ranks(base, ranks, [(value, out)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import normalize_company, trim_text, zero_if_null
 from fleetpulse.operators.checks import not_null_failures, unique_failures, with_passed
+from fleetpulse.plans.sqltext import trim as sql_trim
 from fleetpulse.sources.schemas import CLEAN_TRIP_COLUMNS
 
 CHARGES = ["fare", "tips", "tolls", "extras"]
@@ -158,3 +159,99 @@ def trip_revenue(clean: DataFrame) -> DataFrame:
         "revenue",
         "driver_earnings",
     )
+
+
+def _clean_sql(source: str) -> str:
+    trim = sql_trim
+
+    def present(c: str) -> str:
+        return f"NULLIF({trim(c)}, '') IS NOT NULL"
+
+    return f"""
+SELECT DISTINCT
+    {trim('unique_key')} AS unique_key,
+    {trim('taxi_id')} AS taxi_id,
+    trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles,
+    pickup_census_tract, dropoff_census_tract, pickup_community_area, dropoff_community_area,
+    COALESCE(fare, 0) AS fare, COALESCE(tips, 0) AS tips,
+    COALESCE(tolls, 0) AS tolls, COALESCE(extras, 0) AS extras,
+    trip_total,
+    {trim('payment_type')} AS payment_type,
+    upper(regexp_replace({trim('company')}, '[^a-zA-Z0-9 ]', '', 'g')) AS taxi_company,
+    pickup_latitude, pickup_longitude, {trim('pickup_location')} AS pickup_location,
+    dropoff_latitude, dropoff_longitude, {trim('dropoff_location')} AS dropoff_location
+FROM {source}
+WHERE {present('unique_key')}
+  AND {present('taxi_id')}
+  AND trip_start_timestamp IS NOT NULL
+  AND trip_seconds > 30
+  AND COALESCE(fare, 0) + COALESCE(tips, 0) + COALESCE(tolls, 0) + COALESCE(extras, 0) > 0
+"""
+
+
+# Clean trips, as plain SQL over the raw table.
+CLEAN_TRIPS_SQL = _clean_sql("taxi_trips")
+
+TRIP_REVENUE_SQL = f"""
+WITH clean_trips AS ({CLEAN_TRIPS_SQL})
+SELECT unique_key, taxi_id, trip_start_timestamp,
+       CAST(trip_start_timestamp AS DATE) AS trip_date,
+       fare + tips + tolls + extras AS revenue,
+       fare + tips AS driver_earnings
+FROM clean_trips
+"""
+
+RAW_TRIP_CHECKS_SQL = """
+SELECT column_name, check_name, failures, failures = 0 AS passed FROM (
+    SELECT 'unique_key' AS column_name, 'not_null' AS check_name,
+           CAST(count(*) FILTER (WHERE unique_key IS NULL) AS BIGINT) AS failures FROM taxi_trips
+    UNION ALL SELECT 'taxi_id', 'not_null',
+           CAST(count(*) FILTER (WHERE taxi_id IS NULL) AS BIGINT) FROM taxi_trips
+    UNION ALL SELECT 'trip_start_timestamp', 'not_null',
+           CAST(count(*) FILTER (WHERE trip_start_timestamp IS NULL) AS BIGINT) FROM taxi_trips
+    UNION ALL SELECT 'trip_seconds', 'not_null',
+           CAST(count(*) FILTER (WHERE trip_seconds IS NULL) AS BIGINT) FROM taxi_trips
+    UNION ALL SELECT 'unique_key', 'unique', CAST(count(*) AS BIGINT) FROM (
+        SELECT unique_key FROM taxi_trips WHERE unique_key IS NOT NULL
+        GROUP BY unique_key HAVING count(*) > 1)
+)
+"""
+
+
+def _reason_sql() -> str:
+    trim = sql_trim
+    return f"""CASE
+        WHEN NULLIF({trim('unique_key')}, '') IS NULL THEN 'blank_unique_key'
+        WHEN NULLIF({trim('taxi_id')}, '') IS NULL THEN 'blank_taxi_id'
+        WHEN trip_start_timestamp IS NULL THEN 'missing_start'
+        WHEN trip_seconds IS NULL OR trip_seconds <= 30 THEN 'short_trip'
+        WHEN COALESCE(fare, 0) + COALESCE(tips, 0) + COALESCE(tolls, 0) + COALESCE(extras, 0) <= 0
+            THEN 'no_charge'
+        ELSE 'kept' END"""
+
+
+REJECTED_TRIP_SUMMARY_SQL = f"""
+SELECT reason, CAST(count(*) AS BIGINT) AS raw_rows,
+       count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM taxi_trips) AS share_of_raw_rows
+FROM (SELECT {_reason_sql()} AS reason FROM taxi_trips)
+GROUP BY reason
+"""
+
+
+def _conflicts_sql() -> str:
+    names = sorted(CLEAN_TRIP_COLUMNS)
+    differs = ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 "
+        f"THEN '{c}' END"
+        for c in names
+    )
+    return f"""
+WITH clean_trips AS ({CLEAN_TRIPS_SQL})
+SELECT unique_key, CAST(count(*) AS BIGINT) AS versions,
+       CAST(count(DISTINCT taxi_id) AS BIGINT) AS taxi_ids,
+       list_filter([{differs}], lambda x: x IS NOT NULL) AS differing_columns
+FROM clean_trips GROUP BY unique_key HAVING count(*) > 1
+"""
+
+
+CONFLICTING_TRIP_KEYS_SQL = _conflicts_sql()

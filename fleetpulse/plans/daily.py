@@ -13,6 +13,9 @@ from fleetpulse.functions.columns import (
     trim_text,
     weekday_name,
 )
+from fleetpulse.plans.cleaning import CLEAN_TRIPS_SQL
+from fleetpulse.plans.sqltext import div, fixed, fixed_sum
+from fleetpulse.plans.sqltext import trim as sql_trim
 
 DAILY_COLUMNS = [
     "taxi_id",
@@ -122,3 +125,46 @@ def taxi_daily_metrics(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     return out.withColumns(
         {"is_holiday": F.col("is_holiday").cast("int"), "total_trips": n.cast("long")}
     ).select(*DAILY_COLUMNS)
+
+
+def _daily_sql(clean_sql: str) -> str:
+    trim = sql_trim
+    charges = f"{fixed('fare')} + {fixed('tips')}"
+    return f"""
+WITH clean_trips AS ({clean_sql}),
+days AS (
+    SELECT taxi_id, CAST(trip_start_timestamp AS DATE) AS trip_date,
+        CAST(count(DISTINCT unique_key) AS BIGINT) AS total_trips,
+        {fixed_sum('trip_miles')} AS total_miles,
+        max(trip_miles) AS max_trip_miles,
+        CAST(sum(trip_seconds) AS BIGINT) AS total_seconds,
+        max(trip_seconds) AS max_trip_seconds,
+        min(trip_start_timestamp) AS first_trip_start_datetime,
+        max(trip_end_timestamp) AS last_trip_end_datetime,
+        CAST(sum({charges} + {fixed('tolls')} + {fixed('extras')}) AS DOUBLE) / 10000 AS total_revenue,
+        CAST(sum({charges}) AS DOUBLE) / 10000 AS total_driver_earnings,
+        {fixed_sum('fare')} AS total_fare, {fixed_sum('tips')} AS total_tips,
+        {fixed_sum('tolls')} AS total_tolls, {fixed_sum('extras')} AS total_extras,
+        min(taxi_company) AS taxi_company
+    FROM clean_trips GROUP BY 1, 2
+),
+cal AS (SELECT holiday_date, {trim('upper(holiday_name)')} AS holiday_name FROM holiday_calendar)
+SELECT d.taxi_id, d.trip_date, dayname(d.trip_date) AS day_of_week,
+    CAST(CASE WHEN cal.holiday_name IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS is_holiday,
+    cal.holiday_name, d.taxi_company, d.total_trips, d.total_miles, d.max_trip_miles,
+    d.total_seconds, d.max_trip_seconds, d.first_trip_start_datetime, d.last_trip_end_datetime,
+    d.total_revenue, d.total_driver_earnings, d.total_fare, d.total_tips, d.total_tolls, d.total_extras,
+    {div('d.total_revenue', 'd.total_trips')} AS revenue_per_trip,
+    {div('d.total_driver_earnings', 'd.total_trips')} AS driver_earnings_per_trip,
+    {div('d.total_fare', 'd.total_trips')} AS fare_per_trip,
+    {div('d.total_tips', 'd.total_trips')} AS tips_per_trip,
+    {div('d.total_tolls', 'd.total_trips')} AS tolls_per_trip,
+    {div('d.total_extras', 'd.total_trips')} AS extras_per_trip,
+    {div('d.total_seconds', 'd.total_trips')} AS seconds_per_trip,
+    {div('d.total_miles', 'd.total_trips')} AS miles_per_trip
+FROM days d LEFT JOIN cal ON d.trip_date = cal.holiday_date
+"""
+
+
+# Taxi-day facts, as plain SQL over the raw trips and the calendar.
+TAXI_DAILY_METRICS_SQL = _daily_sql(CLEAN_TRIPS_SQL)

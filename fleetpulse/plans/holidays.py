@@ -11,6 +11,8 @@ from fleetpulse.functions.columns import (
     ratio,
     to_fixed,
 )
+from fleetpulse.plans.daily import TAXI_DAILY_METRICS_SQL
+from fleetpulse.plans.sqltext import div, fixed_sum
 
 FLEET_COLUMNS = [
     "trip_date",
@@ -122,3 +124,67 @@ def holiday_impact_by_name(impact: DataFrame) -> DataFrame:
         F.avg("pct_change_driver_earnings").alias("avg_pct_change_driver_earnings"),
         F.avg("pct_change_revenue").alias("avg_pct_change_revenue"),
     )
+
+
+def _fleet_sql(daily_sql: str) -> str:
+    return f"""
+WITH taxi_daily_metrics AS ({daily_sql}),
+sums AS (
+    SELECT trip_date, CAST(max(is_holiday) AS INTEGER) AS is_holiday, max(holiday_name) AS holiday_name,
+        CAST(count(DISTINCT taxi_id) AS BIGINT) AS active_taxi_count,
+        CAST(sum(total_trips) AS BIGINT) AS total_trips,
+        {fixed_sum('total_driver_earnings')} AS total_driver_earnings,
+        {fixed_sum('total_revenue')} AS total_revenue,
+        {fixed_sum('total_miles')} AS total_miles,
+        CAST(sum(total_seconds) AS DOUBLE) / 3600 AS total_trip_hours
+    FROM taxi_daily_metrics GROUP BY trip_date
+)
+SELECT *, {div('total_revenue', 'total_trips')} AS revenue_per_trip,
+    {div('total_driver_earnings', 'total_trips')} AS driver_earnings_per_trip,
+    {div('total_trips', 'active_taxi_count')} AS trips_per_taxi
+FROM sums
+"""
+
+
+def _impact_sql(daily_sql: str) -> str:
+    means = ",\n        ".join(
+        f"avg(o.{m}) AS baseline_4w_avg_daily_{name}" for m, name in BASELINE_METRICS
+    )
+    changes = ",\n    ".join(
+        f"(CAST(h.{m} AS DOUBLE) - b.baseline_4w_avg_daily_{name}) "
+        f"/ NULLIF(b.baseline_4w_avg_daily_{name}, 0) AS pct_change_{name}"
+        for m, name in BASELINE_METRICS
+    )
+    metrics = ", ".join(f"h.{m}" for m, _ in BASELINE_METRICS)
+    baselines = ", ".join(f"b.baseline_4w_avg_daily_{name}" for _, name in BASELINE_METRICS)
+    return f"""
+WITH fleet AS ({_fleet_sql(daily_sql)}),
+holidays AS (SELECT * FROM fleet WHERE is_holiday = 1),
+baseline AS (
+    SELECT h.trip_date,
+        {means}
+    FROM holidays h
+    JOIN fleet o ON o.is_holiday = 0 AND o.trip_date >= h.trip_date - 28 AND o.trip_date < h.trip_date
+    GROUP BY h.trip_date
+)
+SELECT h.trip_date, h.holiday_name, h.trip_date - 28 AS baseline_period_start,
+    h.trip_date - 1 AS baseline_period_end, {metrics}, {baselines},
+    {changes}
+FROM holidays h LEFT JOIN baseline b ON h.trip_date = b.trip_date
+ORDER BY h.trip_date
+"""
+
+
+# Fleet days, holiday impact and its per-name summary, as plain SQL.
+FLEET_DAILY_METRICS_SQL = f"""
+SELECT {", ".join(FLEET_COLUMNS)} FROM ({_fleet_sql(TAXI_DAILY_METRICS_SQL)})
+"""
+HOLIDAY_IMPACT_SQL = _impact_sql(TAXI_DAILY_METRICS_SQL)
+HOLIDAY_IMPACT_BY_NAME_SQL = f"""
+SELECT holiday_name, CAST(count(*) AS BIGINT) AS occurrences,
+    avg(pct_change_trips) AS avg_pct_change_trips,
+    avg(pct_change_active_taxi_count) AS avg_pct_change_active_taxi_count,
+    avg(pct_change_driver_earnings) AS avg_pct_change_driver_earnings,
+    avg(pct_change_revenue) AS avg_pct_change_revenue
+FROM ({HOLIDAY_IMPACT_SQL}) GROUP BY holiday_name
+"""

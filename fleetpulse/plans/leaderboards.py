@@ -14,7 +14,10 @@ from fleetpulse.functions.columns import (
     weighted_score,
 )
 from fleetpulse.operators.period import rolling_period, within_period
-from fleetpulse.operators.ranking import dense_rank_desc, percent_rank_asc
+from fleetpulse.plans.daily import TAXI_DAILY_METRICS_SQL
+from fleetpulse.plans.sessions import WORK_SESSIONS_SQL
+from fleetpulse.plans.sqltext import div, fixed, fixed_sum, minutes
+from fleetpulse.operators.ranking import dense_rank_desc, dense_ranks_desc, percent_rank_asc
 
 EARNER_COLUMNS = [
     "period_start_date",
@@ -103,14 +106,15 @@ def earner_leaderboard(daily: DataFrame, months: int = 3) -> DataFrame:
     calendar months earlier; both ends are included.
     """
     days = within_period(daily, "trip_date", rolling_period(daily, "trip_date", months))
-    ranked = earner_totals(days)
-    for metric, rank in [
-        ("total_revenue", "rank_by_total_revenue"),
-        ("total_driver_earnings", "rank_by_total_driver_earnings"),
-        ("total_tips", "rank_by_total_tips"),
-        ("tips_per_trip", "rank_by_tips_per_trip"),
-    ]:
-        ranked = dense_rank_desc(ranked, metric, rank)
+    ranked = dense_ranks_desc(
+        earner_totals(days),
+        [
+            ("total_revenue", "rank_by_total_revenue"),
+            ("total_driver_earnings", "rank_by_total_driver_earnings"),
+            ("total_tips", "rank_by_total_tips"),
+            ("tips_per_trip", "rank_by_tips_per_trip"),
+        ],
+    )
     return ranked.select(*EARNER_COLUMNS)
 
 
@@ -257,3 +261,145 @@ def earner_period_comparison(daily: DataFrame, months: int = 3) -> DataFrame:
         "change_driver_earnings_per_trip",
         (F.col("change_driver_earnings_per_trip") > 0).alias("improved"),
     )
+
+
+def _earners_sql(daily_sql: str) -> str:
+    money = ["miles", "fare", "tips", "extras", "tolls", "revenue", "driver_earnings"]
+    sums = ",\n        ".join(f"{fixed_sum(f'total_{m}')} AS total_{m}" for m in money)
+    per_trip = ", ".join(f"{div(f'total_{m}', 'total_trips')} AS {m}_per_trip" for m in money)
+    per_day = ", ".join(
+        f"{div(f'total_{m}', 'active_days')} AS {m}_per_active_day"
+        for m in ["fare", "tips", "revenue", "driver_earnings"]
+    )
+    per_mile = ", ".join(
+        f"{div(f'total_{m}', 'total_miles')} AS {m}_per_mile"
+        for m in ["fare", "tips", "extras", "tolls", "revenue", "driver_earnings"]
+    )
+    return f"""
+WITH taxi_daily_metrics AS ({daily_sql}),
+period AS (
+    SELECT CAST(max(trip_date) - INTERVAL 3 MONTH AS DATE) AS period_start_date,
+           max(trip_date) AS period_end_date
+    FROM taxi_daily_metrics
+),
+totals AS (
+    SELECT taxi_id, min(trip_date) AS first_active_date, max(trip_date) AS last_active_date,
+        CAST(count(DISTINCT trip_date) AS BIGINT) AS active_days,
+        CAST(sum(total_seconds) AS DOUBLE) / 3600 AS total_trip_hours,
+        CAST(sum(total_trips) AS BIGINT) AS total_trips,
+        {sums}
+    FROM taxi_daily_metrics, period
+    WHERE trip_date >= period.period_start_date
+    GROUP BY taxi_id
+),
+ratios AS (
+    SELECT *, {per_trip}, {per_day}, {per_mile},
+        {div('total_tips', 'total_fare')} AS tips_pct_of_fare,
+        {div('total_tips', 'total_driver_earnings')} AS tips_pct_of_driver_earnings
+    FROM totals
+)
+SELECT period.period_start_date, period.period_end_date, r.taxi_id, r.first_active_date,
+    r.last_active_date, r.active_days, r.total_miles, r.total_trip_hours, r.total_trips,
+    r.total_fare, r.total_tips, r.total_revenue, r.total_driver_earnings,
+    r.fare_per_trip, r.tips_per_trip, r.extras_per_trip, r.tolls_per_trip, r.revenue_per_trip,
+    r.driver_earnings_per_trip, r.miles_per_trip, r.fare_per_active_day, r.tips_per_active_day,
+    r.revenue_per_active_day, r.driver_earnings_per_active_day, r.fare_per_mile, r.tips_per_mile,
+    r.extras_per_mile, r.tolls_per_mile, r.revenue_per_mile, r.driver_earnings_per_mile,
+    r.tips_pct_of_fare, r.tips_pct_of_driver_earnings,
+    CAST(dense_rank() OVER (ORDER BY r.total_revenue DESC NULLS LAST) AS INTEGER)
+        AS rank_by_total_revenue,
+    CAST(dense_rank() OVER (ORDER BY r.total_driver_earnings DESC NULLS LAST) AS INTEGER)
+        AS rank_by_total_driver_earnings,
+    CAST(dense_rank() OVER (ORDER BY r.total_tips DESC NULLS LAST) AS INTEGER) AS rank_by_total_tips,
+    CAST(dense_rank() OVER (ORDER BY r.tips_per_trip DESC NULLS LAST) AS INTEGER)
+        AS rank_by_tips_per_trip
+FROM ratios r, period
+"""
+
+
+def _overworkers_sql(sessions_sql: str) -> str:
+    return f"""
+WITH work_sessions AS ({sessions_sql}),
+period AS (
+    SELECT CAST(max(CAST(session_start_timestamp AS DATE)) - INTERVAL 3 MONTH AS DATE)
+               AS period_start_date,
+           max(CAST(session_start_timestamp AS DATE)) AS period_end_date
+    FROM work_sessions
+),
+totals AS (
+    SELECT taxi_id, CAST(count(*) AS BIGINT) AS total_sessions,
+        CAST(sum({minutes('session_start_timestamp', 'session_end_timestamp')}) AS DOUBLE) / 60
+            AS total_working_hours,
+        max(session_duration_hours) AS max_working_hours,
+        CAST(sum(total_trips) AS BIGINT) AS total_trips,
+        CAST(sum(CAST(round(break_before_session_hours * 60) AS BIGINT)) AS DOUBLE) / 60 AS break_sum,
+        min(break_before_session_hours) AS min_break_hours,
+        CAST(sum(is_long_shift) AS BIGINT) AS long_shift_count,
+        CAST(sum(is_short_break) AS BIGINT) AS short_break_count
+    FROM work_sessions, period
+    WHERE CAST(session_start_timestamp AS DATE) >= period.period_start_date
+    GROUP BY taxi_id
+),
+ranked AS (
+    SELECT *,
+        {div('total_working_hours', 'total_sessions')} AS working_hours_per_session,
+        {div('total_trips', 'total_sessions')} AS trips_per_session,
+        {div('break_sum', 'total_sessions')} AS avg_break_hours,
+        {div('long_shift_count', 'total_sessions')} AS long_shift_pct,
+        {div('short_break_count', 'total_sessions')} AS short_break_pct,
+        percent_rank() OVER (ORDER BY total_working_hours ASC NULLS FIRST)
+            AS total_working_hours_percentile
+    FROM totals
+),
+scored AS (
+    SELECT *, total_working_hours_percentile * CAST(0.5 AS DOUBLE)
+              + long_shift_pct * CAST(0.3 AS DOUBLE)
+              + short_break_pct * CAST(0.2 AS DOUBLE) AS overworker_score
+    FROM ranked WHERE long_shift_pct >= 0.3 AND short_break_count > 0
+)
+SELECT period.period_start_date, period.period_end_date, s.taxi_id, s.total_sessions,
+    s.total_working_hours, s.max_working_hours, s.total_trips, s.working_hours_per_session,
+    s.trips_per_session, s.avg_break_hours, s.min_break_hours, s.long_shift_count, s.long_shift_pct,
+    s.short_break_count, s.short_break_pct, s.total_working_hours_percentile, s.overworker_score,
+    CAST(dense_rank() OVER (ORDER BY s.overworker_score DESC NULLS LAST) AS INTEGER) AS overworker_rank
+FROM scored s, period
+"""
+
+
+# The leaderboards and their top-k cuts, as plain SQL over the raw tables.
+EARNER_LEADERBOARD_SQL = _earners_sql(TAXI_DAILY_METRICS_SQL)
+OVERWORKER_SCORES_SQL = _overworkers_sql(WORK_SESSIONS_SQL)
+TOP_TIP_EARNERS_SQL = f"SELECT * FROM ({EARNER_LEADERBOARD_SQL}) WHERE rank_by_total_tips <= 100"
+TOP_OVERWORKERS_SQL = f"SELECT * FROM ({OVERWORKER_SCORES_SQL}) WHERE overworker_rank <= 100"
+
+EARNER_PERIOD_COMPARISON_SQL = f"""
+WITH taxi_daily_metrics AS ({TAXI_DAILY_METRICS_SQL}),
+period AS (
+    SELECT CAST(max(trip_date) - INTERVAL 3 MONTH AS DATE) AS period_start_date,
+           max(trip_date) AS period_end_date,
+           CAST(CAST(max(trip_date) - INTERVAL 3 MONTH AS DATE) - INTERVAL 3 MONTH AS DATE)
+               AS prior_start_date
+    FROM taxi_daily_metrics
+),
+spans AS (
+    SELECT taxi_id,
+        CAST(sum(total_trips) FILTER (WHERE trip_date < period_start_date) AS BIGINT) AS prior_trips,
+        CAST(sum(total_trips) FILTER (WHERE trip_date >= period_start_date) AS BIGINT) AS current_trips,
+        CAST(sum({fixed('total_driver_earnings')}) FILTER (WHERE trip_date < period_start_date)
+             AS DOUBLE) / 10000 AS prior_earnings,
+        CAST(sum({fixed('total_driver_earnings')}) FILTER (WHERE trip_date >= period_start_date)
+             AS DOUBLE) / 10000 AS current_earnings
+    FROM taxi_daily_metrics, period
+    WHERE trip_date >= prior_start_date
+    GROUP BY taxi_id
+)
+SELECT taxi_id, prior_start_date, period_start_date, period_end_date, prior_trips, current_trips,
+    {div('prior_earnings', 'prior_trips')} AS prior_driver_earnings_per_trip,
+    {div('current_earnings', 'current_trips')} AS current_driver_earnings_per_trip,
+    {div('current_earnings', 'current_trips')} - {div('prior_earnings', 'prior_trips')}
+        AS change_driver_earnings_per_trip,
+    {div('current_earnings', 'current_trips')} - {div('prior_earnings', 'prior_trips')} > 0
+        AS improved
+FROM spans, period
+WHERE prior_trips IS NOT NULL AND current_trips IS NOT NULL
+"""

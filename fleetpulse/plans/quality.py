@@ -39,3 +39,39 @@ def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
         DataFrame.unionByName,
         [relation_checks(name, relations[name]) for name in DECLARED_CHECKS],
     )
+
+
+def _quality_sql() -> str:
+    from fleetpulse.plans.cleaning import CLEAN_TRIPS_SQL
+    from fleetpulse.plans.daily import TAXI_DAILY_METRICS_SQL
+    from fleetpulse.plans.holidays import HOLIDAY_IMPACT_SQL
+    from fleetpulse.plans.leaderboards import EARNER_LEADERBOARD_SQL, OVERWORKER_SCORES_SQL
+    from fleetpulse.plans.sessions import WORK_SESSIONS_SQL
+
+    sources = {
+        "clean_trips": CLEAN_TRIPS_SQL,
+        "taxi_daily_metrics": TAXI_DAILY_METRICS_SQL,
+        "work_sessions": WORK_SESSIONS_SQL,
+        "earner_leaderboard": EARNER_LEADERBOARD_SQL,
+        "overworker_scores": OVERWORKER_SCORES_SQL,
+        "holiday_impact": HOLIDAY_IMPACT_SQL,
+    }
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in sources.items())
+    parts = []
+    for name, (not_null, unique) in DECLARED_CHECKS.items():
+        for c in not_null:
+            parts.append(
+                f"SELECT '{name}' AS relation, '{c}' AS column_name, 'not_null' AS check_name, "
+                f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {name}"
+            )
+        for c in unique:
+            parts.append(
+                f"SELECT '{name}', '{c}', 'unique', CAST(count(*) AS BIGINT) FROM "
+                f"(SELECT {c} FROM {name} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+            )
+    union = "\nUNION ALL ".join(parts)
+    return f"WITH {ctes}\nSELECT *, failures = 0 AS passed FROM ({union})"
+
+
+# The eighteen checks, as plain SQL over the raw tables.
+QUALITY_REPORT_SQL = _quality_sql()
