@@ -12,7 +12,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import cleaning, daily, holidays, leaderboards, quality, sessions
+from fleetpulse.plans import (
+    approx,
+    cleaning,
+    daily,
+    holidays,
+    insights,
+    leaderboards,
+    quality,
+    sessions,
+)
 from fleetpulse.sources.readers import load_holiday_calendar, read_trip_updates, read_trips
 
 
@@ -152,3 +161,65 @@ def rejected_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conflicting_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.conflicting_trip_keys(TripTables(spark, tables_dir).clean)
+
+
+def hourly_demand_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.hourly_demand_curve(TripTables(spark, tables_dir).clean)
+
+
+def hourly_demand_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.hourly_demand_by_area(TripTables(spark, tables_dir).clean)
+
+
+def weekday_weekend_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fleet = holidays.fleet_daily_metrics(TripTables(spark, tables_dir).daily)
+    return insights.weekday_weekend_demand(fleet)
+
+
+def top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.top_companies(TripTables(spark, tables_dir).clean)
+
+
+def popular_community_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.popular_community_areas(TripTables(spark, tables_dir).clean)
+
+
+def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.payment_type_mix(TripTables(spark, tables_dir).clean)
+
+
+def overwork_revenue_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return insights.overwork_revenue_overlap(t.overworkers, t.earners)
+
+
+def efficient_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.efficient_earners(TripTables(spark, tables_dir).earners)
+
+
+def efficient_earner_trip_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return insights.efficient_earner_trip_patterns(t.clean, insights.efficient_earners(t.earners), t.earners)
+
+
+def overwork_revenue_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return insights.overwork_revenue_correlation(t.overworkers, t.earners)
+
+
+def overworker_session_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return insights.overworker_session_details(t.sessions, t.overworkers)
+
+
+def company_long_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return insights.company_long_shifts(t.sessions, t.daily)
+
+
+def approx_daily_active_taxis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_active_taxis(TripTables(spark, tables_dir).clean)
+
+
+def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_session_duration_quantiles(TripTables(spark, tables_dir).sessions)
