@@ -8,21 +8,32 @@ Jobs that store relations keep them below the session's shared folder
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.plans import (
     approx,
+    builds,
     cleaning,
     daily,
     holidays,
+    incremental,
     insights,
     leaderboards,
     quality,
     sessions,
 )
 from fleetpulse.sources.readers import load_holiday_calendar, read_trip_updates, read_trips
+from fleetpulse.sources.store import TableStore
+from fleetpulse.sources.workspace import shared_root
+from fleetpulse.streaming import facts as stream_facts
+from fleetpulse.streaming import sources as stream_sources
+from fleetpulse.streaming import trips as stream_trips
+from fleetpulse.streaming.runner import run_available
 
 
 class TripTables:
@@ -223,3 +234,228 @@ def approx_daily_active_taxis(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_session_duration_quantiles(TripTables(spark, tables_dir).sessions)
+
+
+# ---------------------------------------------------------------------------
+# Jobs that store relations.
+
+_STAGING_SOURCE = "fleetpulse.staging.source"
+
+
+def project_warehouse(spark: SparkSession, tables_dir: str) -> builds.Warehouse:
+    """The warehouse of one input folder, below the shared folder.
+
+    Layered builds of the same inputs share it, so a later layer finds the
+    stored output of an earlier one.
+    """
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return builds.Warehouse(spark, TableStore(spark, f"{shared_root(spark)}/fleetpulse/{key}"))
+
+
+def run_warehouse(spark: SparkSession, name: str) -> builds.Warehouse:
+    """A fresh warehouse for one run of a job that starts from a known base."""
+    folder = f"{shared_root(spark)}/fleetpulse-runs/{name}-{uuid.uuid4().hex[:12]}"
+    return builds.Warehouse(spark, TableStore(spark, folder))
+
+
+def _publish_staging(spark: SparkSession, wh: builds.Warehouse, t: TripTables) -> DataFrame:
+    clean = wh.publish_staging(t.raw)
+    spark.conf.set(_STAGING_SOURCE, os.path.abspath(t.tables_dir))
+    return clean
+
+
+def _staging_for(spark: SparkSession, wh: builds.Warehouse, t: TripTables) -> DataFrame:
+    """The published staging view, published first if it shows other inputs."""
+    if spark.conf.get(_STAGING_SOURCE, None) == os.path.abspath(t.tables_dir) and (
+        spark.catalog.tableExists(wh.staging_view)
+    ):
+        return wh.staging()
+    return _publish_staging(spark, wh, t)
+
+
+def load_holiday_calendar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the calendar (refusing a repeated date) and store it as the seed table."""
+    t = TripTables(spark, tables_dir)
+    return project_warehouse(spark, tables_dir).store_calendar(t.calendar)
+
+
+def build_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    wh = project_warehouse(spark, tables_dir)
+    out = builds.build_all_models(wh, t.raw, t.calendar)
+    spark.conf.set(_STAGING_SOURCE, os.path.abspath(t.tables_dir))
+    return out
+
+
+def gated_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    out = builds.gated_build(project_warehouse(spark, tables_dir), t.raw, t.calendar)
+    spark.conf.set(_STAGING_SOURCE, os.path.abspath(t.tables_dir))
+    return out
+
+
+def build_staging_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    wh = project_warehouse(spark, tables_dir)
+    out = builds.build_staging_layer(wh, t.raw)
+    spark.conf.set(_STAGING_SOURCE, os.path.abspath(t.tables_dir))
+    return out
+
+
+def build_intermediate_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    wh = project_warehouse(spark, tables_dir)
+    _staging_for(spark, wh, t)
+    if not wh.store.exists(builds.SEED, builds.CALENDAR):
+        wh.store_calendar(t.calendar)
+    return builds.build_intermediate_layer(wh)
+
+
+def build_mart_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = project_warehouse(spark, tables_dir)
+    if not all(
+        wh.store.exists(builds.INTERMEDIATE, n) for n in ["taxi_daily_metrics", "work_sessions"]
+    ):
+        build_intermediate_layer(spark, tables_dir)
+    return builds.build_mart_layer(wh)
+
+
+def _stored_base(spark: SparkSession, t: TripTables, name: str) -> tuple[builds.Warehouse, DataFrame]:
+    wh = run_warehouse(spark, name)
+    wh.store.write(t.clean, builds.STAGING, "clean_trips")
+    return wh, wh.store.read(builds.STAGING, "clean_trips")
+
+
+def _merge_delivery(wh: builds.Warehouse, old: DataFrame, delivered: DataFrame) -> DataFrame:
+    wh.store.write(incremental.merge_clean_trips(old, delivered), builds.STAGING, "clean_trips")
+    return wh.store.read(builds.STAGING, "clean_trips")
+
+
+def merge_trip_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store clean trips, then upsert the later delivery into them by key."""
+    t = TripTables(spark, tables_dir)
+    wh, old = _stored_base(spark, t, "merge_trip_updates")
+    return _merge_delivery(wh, old, cleaning.clean_trips(t.updates))
+
+
+def incremental_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store taxi-days, merge the delivery, then refresh only touched taxi-days."""
+    t = TripTables(spark, tables_dir)
+    wh, old = _stored_base(spark, t, "incremental_daily_metrics")
+    calendar = wh.store_calendar(t.calendar)
+    wh.store_relation("taxi_daily_metrics", daily.taxi_daily_metrics(old, calendar))
+    delivered = cleaning.clean_trips(t.updates)
+    touched = incremental.touched_taxi_days(old, delivered)
+    merged = _merge_delivery(wh, old, delivered)
+    refreshed = incremental.refresh_daily_metrics(
+        wh.read("taxi_daily_metrics"), merged, touched, calendar
+    )
+    return wh.store_relation("taxi_daily_metrics", refreshed)
+
+
+def incremental_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store sessions, merge the delivery, then rebuild touched taxis' sessions."""
+    t = TripTables(spark, tables_dir)
+    wh, old = _stored_base(spark, t, "incremental_work_sessions")
+    wh.store_relation("work_sessions", sessions.work_sessions(old))
+    delivered = cleaning.clean_trips(t.updates)
+    touched = incremental.touched_taxis(old, delivered)
+    merged = _merge_delivery(wh, old, delivered)
+    refreshed = incremental.refresh_work_sessions(wh.read("work_sessions"), merged, touched)
+    return wh.store_relation("work_sessions", refreshed)
+
+
+# ---------------------------------------------------------------------------
+# Streaming jobs: each reads a table of the folder as a file stream and runs
+# until everything that has arrived is processed.
+
+
+def _stream_paths(wh: builds.Warehouse) -> dict[str, str]:
+    root = wh.store.root
+    return {
+        "clean": f"{root}/stream/clean_trips",
+        "delivered": f"{root}/stream/delivered_trips",
+        "checkpoints": f"{root}/_checkpoints",
+    }
+
+
+def _stream_clean(spark: SparkSession, tables_dir: str, wh: builds.Warehouse, table: str, sink: str,
+                  checkpoint: str) -> None:
+    raw = stream_sources.trip_stream(spark, tables_dir, f"{table}.parquet")
+    stream_trips.stream_clean_trips(raw, sink, checkpoint)
+
+
+def stream_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean and de-duplicate taxi_trips as a stream into a stored file table."""
+    wh = run_warehouse(spark, "stream_clean_trips")
+    p = _stream_paths(wh)
+    _stream_clean(spark, tables_dir, wh, "taxi_trips", p["clean"], f"{p['checkpoints']}/clean")
+    return stream_trips.read_clean_sink(spark, p["clean"])
+
+
+def stream_taxi_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the taxi-day table current from the trip stream."""
+    t = TripTables(spark, tables_dir)
+    wh = run_warehouse(spark, "stream_taxi_daily_metrics")
+    calendar = wh.store_calendar(t.calendar)
+    raw = stream_sources.trip_stream(spark, tables_dir, "taxi_trips.parquet")
+    totals = stream_facts.daily_stream_totals(stream_sources.clean_stream(raw))
+    run_available(
+        totals,
+        f"{_stream_paths(wh)['checkpoints']}/daily",
+        output_mode="update",
+        batch_fn=stream_facts.daily_batch_writer(wh, calendar),
+    )
+    return wh.read("taxi_daily_metrics")
+
+
+def stream_hourly_fleet_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, active taxis and revenue per clock hour, kept current from the stream."""
+    wh = run_warehouse(spark, "stream_hourly_fleet_demand")
+    raw = stream_sources.trip_stream(spark, tables_dir, "taxi_trips.parquet")
+    totals = stream_facts.hourly_stream_totals(stream_sources.clean_stream(raw))
+    run_available(
+        totals,
+        f"{_stream_paths(wh)['checkpoints']}/hourly",
+        output_mode="update",
+        batch_fn=stream_facts.hourly_batch_writer(wh),
+    )
+    return wh.store.read("mart", "hourly_fleet_demand").select(*stream_facts.HOURLY_COLUMNS)
+
+
+def _stream_sessions(spark: SparkSession, tables_dir: str, name: str) -> builds.Warehouse:
+    wh = run_warehouse(spark, name)
+    p = _stream_paths(wh)
+    _stream_clean(spark, tables_dir, wh, "taxi_trips", p["clean"], f"{p['checkpoints']}/clean")
+    arrived = spark.readStream.schema(stream_sources.CLEAN_STREAM_SCHEMA).parquet(p["clean"])
+    run_available(
+        arrived,
+        f"{p['checkpoints']}/sessions",
+        batch_fn=stream_facts.session_batch_writer(
+            wh, lambda: stream_trips.read_clean_sink(spark, p["clean"])
+        ),
+    )
+    return wh
+
+
+def stream_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each taxi's sessions current from the trip stream."""
+    wh = _stream_sessions(spark, tables_dir, "stream_work_sessions")
+    return wh.read("work_sessions")
+
+
+def stream_overwork_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-shift and short-break alerts, revised as late trips arrive."""
+    wh = _stream_sessions(spark, tables_dir, "stream_overwork_alerts")
+    return wh.store.read("mart", "overwork_alerts").select(*stream_facts.ALERT_COLUMNS)
+
+
+def stream_trip_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream trip_updates into the stored clean trips, merged by key."""
+    t = TripTables(spark, tables_dir)
+    wh, base = _stored_base(spark, t, "stream_trip_updates_merge")
+    p = _stream_paths(wh)
+    _stream_clean(spark, tables_dir, wh, "trip_updates", p["delivered"], f"{p['checkpoints']}/delivered")
+    merged = stream_trips.merged_on_read(base, stream_trips.read_clean_sink(spark, p["delivered"]))
+    wh.store.write(merged, builds.STAGING, "clean_trips")
+    return wh.store.read(builds.STAGING, "clean_trips")

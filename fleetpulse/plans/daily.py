@@ -82,19 +82,19 @@ def holiday_names(calendar: DataFrame) -> DataFrame:
     )
 
 
-def taxi_daily_metrics(trips: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Taxi-day facts tagged with weekday and holiday, with per-trip ratios.
+def finish_daily(totals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Taxi-day rows from fixed-point totals: weekday, holiday tag and ratios.
 
-    The calendar has at most one row per date and does not grow with the
-    trip data, so it is broadcast into a left join.
+    `totals` has the columns of `daily_totals`. The calendar has at most one
+    row per date and does not grow with the trip data, so it is broadcast
+    into a left join.
     """
-    daily = daily_totals(trips)
-    tagged = daily.join(
+    tagged = totals.join(
         F.broadcast(holiday_names(calendar)),
-        daily["trip_date"] == F.col("holiday_date"),
+        totals["trip_date"] == F.col("holiday_date"),
         "left",
     )
-    totals = {
+    money = {
         "total_miles": fixed_to_double("_miles"),
         "total_revenue": fixed_to_double("_revenue"),
         "total_driver_earnings": fixed_to_double("_earnings"),
@@ -108,7 +108,7 @@ def taxi_daily_metrics(trips: DataFrame, calendar: DataFrame) -> DataFrame:
         weekday_name("trip_date").alias("day_of_week"),
         F.when(F.col("_holiday_name").isNotNull(), 1).otherwise(0).alias("is_holiday"),
         F.col("_holiday_name").alias("holiday_name"),
-        *[v.alias(k) for k, v in totals.items()],
+        *[v.alias(k) for k, v in money.items()],
     )
     n = F.col("total_trips")
     out = out.select(
@@ -127,6 +127,11 @@ def taxi_daily_metrics(trips: DataFrame, calendar: DataFrame) -> DataFrame:
     ).select(*DAILY_COLUMNS)
 
 
+def taxi_daily_metrics(trips: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Taxi-day facts tagged with weekday and holiday, with per-trip ratios."""
+    return finish_daily(daily_totals(trips), calendar)
+
+
 def _daily_sql(clean_sql: str) -> str:
     trim = sql_trim
     charges = f"{fixed('fare')} + {fixed('tips')}"
