@@ -20,6 +20,7 @@ from fleetpulse.plans import (
     builds,
     cleaning,
     daily,
+    forecast,
     holidays,
     incremental,
     insights,
@@ -29,7 +30,7 @@ from fleetpulse.plans import (
 )
 from fleetpulse.sources.readers import load_holiday_calendar, read_trip_updates, read_trips
 from fleetpulse.sources.store import TableStore
-from fleetpulse.sources.workspace import shared_root
+from fleetpulse.sources.workspace import ensure_checkpoint_dir, shared_root
 from fleetpulse.streaming import facts as stream_facts
 from fleetpulse.streaming import sources as stream_sources
 from fleetpulse.streaming import trips as stream_trips
@@ -43,9 +44,18 @@ class TripTables:
     shares one plan (and Spark reuses its exchanges).
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        # Jobs that read several relations checkpoint the shared inputs once
+        # (in the shared folder) instead of recomputing them for each output.
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     def path(self, name: str) -> str:
         return f"{self.tables_dir}/{name}.parquet"
@@ -64,15 +74,15 @@ class TripTables:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_trips(self.raw)
+        return self._shared(cleaning.clean_trips(self.raw))
 
     @cached_property
     def daily(self) -> DataFrame:
-        return daily.taxi_daily_metrics(self.clean, self.calendar)
+        return self._shared(daily.taxi_daily_metrics(self.clean, self.calendar))
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return sessions.work_sessions(self.clean)
+        return self._shared(sessions.work_sessions(self.clean))
 
     @cached_property
     def earners(self) -> DataFrame:
@@ -147,7 +157,7 @@ def earner_period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(TripTables(spark, tables_dir).relations())
+    return quality.quality_report(TripTables(spark, tables_dir, materialize=True).relations())
 
 
 def trip_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +210,7 @@ def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overwork_revenue_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir)
+    t = TripTables(spark, tables_dir, materialize=True)
     return insights.overwork_revenue_overlap(t.overworkers, t.earners)
 
 
@@ -209,22 +219,22 @@ def efficient_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def efficient_earner_trip_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir)
+    t = TripTables(spark, tables_dir, materialize=True)
     return insights.efficient_earner_trip_patterns(t.clean, insights.efficient_earners(t.earners), t.earners)
 
 
 def overwork_revenue_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir)
+    t = TripTables(spark, tables_dir, materialize=True)
     return insights.overwork_revenue_correlation(t.overworkers, t.earners)
 
 
 def overworker_session_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir)
+    t = TripTables(spark, tables_dir, materialize=True)
     return insights.overworker_session_details(t.sessions, t.overworkers)
 
 
 def company_long_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir)
+    t = TripTables(spark, tables_dir, materialize=True)
     return insights.company_long_shifts(t.sessions, t.daily)
 
 
@@ -459,3 +469,15 @@ def stream_trip_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame
     merged = stream_trips.merged_on_read(base, stream_trips.read_clean_sink(spark, p["delivered"]))
     wh.store.write(merged, builds.STAGING, "clean_trips")
     return wh.store.read(builds.STAGING, "clean_trips")
+
+
+def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir, materialize=True)
+    fleet = holidays.fleet_daily_metrics(t.daily)
+    return forecast.daily_demand_forecast(fleet, t.impact, t.calendar)
+
+
+def holiday_supply_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir, materialize=True)
+    fleet = holidays.fleet_daily_metrics(t.daily)
+    return forecast.holiday_supply_forecast(fleet, t.impact, t.calendar)

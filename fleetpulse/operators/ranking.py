@@ -15,6 +15,10 @@ fleet, so ranks are computed as an ordered prefix count instead:
    of values of the same column in earlier partitions; that table has one
    row per (partition, column), a proven bound, so it is broadcast;
 5. ranks join back onto the rows by value (null-safe).
+
+When the checkpointed relation is small enough for one task
+(`single_task_rows`, checked by counting it), an ordinary window over the
+whole relation is used instead; beyond that bound the distributed path runs.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ from fleetpulse.sources.workspace import ensure_checkpoint_dir
 
 _PART_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition id above bit 33
 
+# Rows one task sorts and ranks comfortably; larger relations take the
+# distributed path.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
@@ -92,29 +100,44 @@ def _join_ranks(base: DataFrame, ranks: DataFrame, specs: list[tuple[str, str]])
     return out
 
 
-def dense_ranks_desc(df: DataFrame, specs: list[tuple[str, str]]) -> DataFrame:
+def dense_ranks_desc(
+    df: DataFrame, specs: list[tuple[str, str]], single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Add, for each (column, rank name), the dense rank of the column over
     all rows, largest first, nulls last, as an int. Equal values share a rank,
     as `dense_rank().over(Window.orderBy(desc(column)))` would give.
     """
     base = _checkpoint(df)
+    if base.count() <= single_task_rows:
+        out = base
+        for column, name in specs:
+            w = Window.orderBy(F.col(column).desc_nulls_last())
+            out = out.withColumn(name, F.dense_rank().over(w).cast("int"))
+        return out
     values = _tagged_values(base, [c for c, _ in specs], counted=False)
     pos = _positions(values, [F.col("_v").desc_nulls_last()], None)
     ranks = pos.select("_m", "_v", (F.col("_pos") + 1).cast("int").alias("_r"))
     return _join_ranks(base, ranks, specs)
 
 
-def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
+def dense_rank_desc(
+    df: DataFrame, value: str, out: str, single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Dense rank of one column over all rows, largest first, nulls last."""
-    return dense_ranks_desc(df, [(value, out)])
+    return dense_ranks_desc(df, [(value, out)], single_task_rows)
 
 
-def percent_rank_asc(df: DataFrame, value: str, out: str) -> DataFrame:
+def percent_rank_asc(
+    df: DataFrame, value: str, out: str, single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """(r - 1) / (n - 1), r = 1 + rows with a smaller value (nulls smallest).
 
     Equal to `percent_rank().over(Window.orderBy(value))`; 0 when n = 1.
     """
     base = _checkpoint(df)
+    if base.count() <= single_task_rows:
+        w = Window.orderBy(F.col(value).asc_nulls_first())
+        return base.withColumn(out, F.percent_rank().over(w))
     counts = _tagged_values(base, [value], counted=True)
     pos = _positions(counts, [F.col("_v").asc_nulls_first()], "_n")
     total = counts.agg(F.sum("_n").alias("_all"))
