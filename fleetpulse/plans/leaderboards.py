@@ -186,19 +186,17 @@ def workload_totals(sessions: DataFrame) -> DataFrame:
     ).drop("_break_sum")
 
 
-def overworker_scores(
-    sessions: DataFrame,
-    months: int = 3,
+def score_workloads(
+    totals: DataFrame,
     weights: tuple[float, float, float] = (0.5, 0.3, 0.2),
     min_long_share: float = 0.3,
     min_short_breaks: int = 1,
 ) -> DataFrame:
-    """Fatigue score and rank for taxis that qualify in the latest period.
+    """Percentile, eligibility, score and rank from per-taxi workload totals.
 
-    The hours percentile is taken over all taxis in the period before the
-    eligibility filter; the rank is taken after it.
+    The hours percentile is taken over all taxis before the eligibility
+    filter; the rank is taken after it.
     """
-    totals = workload_totals(sessions_in_period(sessions, months))
     ranked = percent_rank_asc(totals, "total_working_hours", "total_working_hours_percentile")
     eligible = ranked.filter(
         (F.col("long_shift_pct") >= min_long_share) & (F.col("short_break_count") >= min_short_breaks)
@@ -216,6 +214,18 @@ def overworker_scores(
     return dense_rank_desc(scored, "overworker_score", "overworker_rank").select(*OVERWORKER_COLUMNS)
 
 
+def overworker_scores(
+    sessions: DataFrame,
+    months: int = 3,
+    weights: tuple[float, float, float] = (0.5, 0.3, 0.2),
+    min_long_share: float = 0.3,
+    min_short_breaks: int = 1,
+) -> DataFrame:
+    """Fatigue score and rank for taxis that qualify in the latest period."""
+    totals = workload_totals(sessions_in_period(sessions, months))
+    return score_workloads(totals, weights, min_long_share, min_short_breaks)
+
+
 def top_overworkers(scores: DataFrame, k: int = 100) -> DataFrame:
     """Overworker rows with a rank of at most k (ties can exceed k rows)."""
     return scores.filter(F.col("overworker_rank") <= k)
