@@ -31,10 +31,9 @@ from fleetpulse.plans import (
 from fleetpulse.sources.readers import load_holiday_calendar, read_trip_updates, read_trips
 from fleetpulse.sources.store import TableStore
 from fleetpulse.sources.workspace import ensure_checkpoint_dir, shared_root
+from fleetpulse.streaming import apps as stream_apps
 from fleetpulse.streaming import facts as stream_facts
 from fleetpulse.streaming import sources as stream_sources
-from fleetpulse.streaming import trips as stream_trips
-from fleetpulse.streaming.runner import run_available
 
 
 class TripTables:
@@ -380,27 +379,14 @@ def incremental_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame
 # until everything that has arrived is processed.
 
 
-def _stream_paths(wh: builds.Warehouse) -> dict[str, str]:
-    root = wh.store.root
-    return {
-        "clean": f"{root}/stream/clean_trips",
-        "delivered": f"{root}/stream/delivered_trips",
-        "checkpoints": f"{root}/_checkpoints",
-    }
-
-
-def _stream_clean(spark: SparkSession, tables_dir: str, wh: builds.Warehouse, table: str, sink: str,
-                  checkpoint: str) -> None:
-    raw = stream_sources.trip_stream(spark, tables_dir, f"{table}.parquet")
-    stream_trips.stream_clean_trips(raw, sink, checkpoint)
+def _trip_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return stream_sources.trip_stream(spark, tables_dir, f"{table}.parquet")
 
 
 def stream_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and de-duplicate taxi_trips as a stream into a stored file table."""
     wh = run_warehouse(spark, "stream_clean_trips")
-    p = _stream_paths(wh)
-    _stream_clean(spark, tables_dir, wh, "taxi_trips", p["clean"], f"{p['checkpoints']}/clean")
-    return stream_trips.read_clean_sink(spark, p["clean"])
+    return stream_apps.clean_trips_app(spark, _trip_stream(spark, tables_dir, "taxi_trips"), wh)
 
 
 def stream_taxi_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,55 +394,26 @@ def stream_taxi_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     t = TripTables(spark, tables_dir)
     wh = run_warehouse(spark, "stream_taxi_daily_metrics")
     calendar = wh.store_calendar(t.calendar)
-    raw = stream_sources.trip_stream(spark, tables_dir, "taxi_trips.parquet")
-    totals = stream_facts.daily_stream_totals(stream_sources.clean_stream(raw))
-    run_available(
-        totals,
-        f"{_stream_paths(wh)['checkpoints']}/daily",
-        output_mode="update",
-        batch_fn=stream_facts.daily_batch_writer(wh, calendar),
-    )
-    return wh.read("taxi_daily_metrics")
+    return stream_apps.taxi_daily_metrics_app(_trip_stream(spark, tables_dir, "taxi_trips"), wh, calendar)
 
 
 def stream_hourly_fleet_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, active taxis and revenue per clock hour, kept current from the stream."""
     wh = run_warehouse(spark, "stream_hourly_fleet_demand")
-    raw = stream_sources.trip_stream(spark, tables_dir, "taxi_trips.parquet")
-    totals = stream_facts.hourly_stream_totals(stream_sources.clean_stream(raw))
-    run_available(
-        totals,
-        f"{_stream_paths(wh)['checkpoints']}/hourly",
-        output_mode="update",
-        batch_fn=stream_facts.hourly_batch_writer(wh),
-    )
-    return wh.store.read("mart", "hourly_fleet_demand").select(*stream_facts.HOURLY_COLUMNS)
-
-
-def _stream_sessions(spark: SparkSession, tables_dir: str, name: str) -> builds.Warehouse:
-    wh = run_warehouse(spark, name)
-    p = _stream_paths(wh)
-    _stream_clean(spark, tables_dir, wh, "taxi_trips", p["clean"], f"{p['checkpoints']}/clean")
-    arrived = spark.readStream.schema(stream_sources.CLEAN_STREAM_SCHEMA).parquet(p["clean"])
-    run_available(
-        arrived,
-        f"{p['checkpoints']}/sessions",
-        batch_fn=stream_facts.session_batch_writer(
-            wh, lambda: stream_trips.read_clean_sink(spark, p["clean"])
-        ),
-    )
-    return wh
+    return stream_apps.hourly_fleet_demand_app(_trip_stream(spark, tables_dir, "taxi_trips"), wh)
 
 
 def stream_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each taxi's sessions current from the trip stream."""
-    wh = _stream_sessions(spark, tables_dir, "stream_work_sessions")
+    wh = run_warehouse(spark, "stream_work_sessions")
+    stream_apps.work_sessions_app(spark, _trip_stream(spark, tables_dir, "taxi_trips"), wh)
     return wh.read("work_sessions")
 
 
 def stream_overwork_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long-shift and short-break alerts, revised as late trips arrive."""
-    wh = _stream_sessions(spark, tables_dir, "stream_overwork_alerts")
+    wh = run_warehouse(spark, "stream_overwork_alerts")
+    stream_apps.work_sessions_app(spark, _trip_stream(spark, tables_dir, "taxi_trips"), wh)
     return wh.store.read("mart", "overwork_alerts").select(*stream_facts.ALERT_COLUMNS)
 
 
@@ -464,20 +421,5 @@ def stream_trip_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame
     """Stream trip_updates into the stored clean trips, merged by key."""
     t = TripTables(spark, tables_dir)
     wh, base = _stored_base(spark, t, "stream_trip_updates_merge")
-    p = _stream_paths(wh)
-    _stream_clean(spark, tables_dir, wh, "trip_updates", p["delivered"], f"{p['checkpoints']}/delivered")
-    merged = stream_trips.merged_on_read(base, stream_trips.read_clean_sink(spark, p["delivered"]))
-    wh.store.write(merged, builds.STAGING, "clean_trips")
-    return wh.store.read(builds.STAGING, "clean_trips")
-
-
-def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir, materialize=True)
-    fleet = holidays.fleet_daily_metrics(t.daily)
-    return forecast.daily_demand_forecast(fleet, t.impact, t.calendar)
-
-
-def holiday_supply_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir, materialize=True)
-    fleet = holidays.fleet_daily_metrics(t.daily)
-    return forecast.holiday_supply_forecast(fleet, t.impact, t.calendar)
+    updates = _trip_stream(spark, tables_dir, "trip_updates")
+    return stream_apps.trip_updates_merge_app(spark, base, updates, wh)
