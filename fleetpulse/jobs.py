@@ -423,3 +423,17 @@ def stream_trip_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame
     wh, base = _stored_base(spark, t, "stream_trip_updates_merge")
     updates = _trip_stream(spark, tables_dir, "trip_updates")
     return stream_apps.trip_updates_merge_app(spark, base, updates, wh)
+
+
+def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected fleet trips, revenue and active taxis for the coming two weeks."""
+    t = TripTables(spark, tables_dir, materialize=True)
+    fleet = holidays.fleet_daily_metrics(t.daily)
+    return forecast.daily_demand_forecast(fleet, t.impact, t.calendar)
+
+
+def holiday_supply_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected active taxis and trips on each coming calendar holiday."""
+    t = TripTables(spark, tables_dir, materialize=True)
+    fleet = holidays.fleet_daily_metrics(t.daily)
+    return forecast.holiday_supply_forecast(fleet, t.impact, t.calendar)
