@@ -437,3 +437,15 @@ def holiday_supply_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TripTables(spark, tables_dir, materialize=True)
     fleet = holidays.fleet_daily_metrics(t.daily)
     return forecast.holiday_supply_forecast(fleet, t.impact, t.calendar)
+
+
+def hourly_supply_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.hourly_supply_gap(TripTables(spark, tables_dir).clean)
+
+
+def session_length_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.session_length_by_weekday(TripTables(spark, tables_dir).sessions)
+
+
+def taxi_company_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.taxi_company_switches(TripTables(spark, tables_dir).daily)

@@ -4,7 +4,7 @@ efficiency relate to earnings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import (
@@ -421,3 +421,116 @@ EFFICIENT_EARNER_TRIP_PATTERNS_SQL = _SQL["efficient_earner_trip_patterns"]
 OVERWORK_REVENUE_CORRELATION_SQL = _SQL["overwork_revenue_correlation"]
 OVERWORKER_SESSION_DETAILS_SQL = _SQL["overworker_session_details"]
 COMPANY_LONG_SHIFTS_SQL = _SQL["company_long_shifts"]
+
+
+def hourly_supply_gap(clean: DataFrame) -> DataFrame:
+    """Trips per active taxi by weekday and hour, against the all-hours mean.
+
+    Per date and hour with trips: distinct trips over distinct active taxis.
+    Those ratios are averaged per weekday and hour; pressure is that average
+    over the mean of all date-hours, so above 1 means drivers are short.
+    """
+    start = F.col("trip_start_timestamp")
+    per_hour = clean.groupBy(event_date(start).alias("_d"), _hour().alias("hour_of_day")).agg(
+        F.count_distinct("unique_key").alias("_trips"), F.count_distinct("taxi_id").alias("_taxis")
+    ).withColumn("_ratio", ratio("_trips", "_taxis"))
+    overall = per_hour.agg(F.avg("_ratio").alias("_mean"))
+    cells = per_hour.groupBy(weekday_name("_d").alias("day_of_week"), "hour_of_day").agg(
+        F.count(F.lit(1)).cast("long").alias("date_hours"),
+        F.avg("_trips").alias("avg_trips"),
+        F.avg("_taxis").alias("avg_active_taxis"),
+        F.avg("_ratio").alias("trips_per_taxi"),
+    )
+    return cells.crossJoin(F.broadcast(overall)).select(
+        "day_of_week",
+        "hour_of_day",
+        "date_hours",
+        "avg_trips",
+        "avg_active_taxis",
+        "trips_per_taxi",
+        ratio("trips_per_taxi", "_mean").alias("pressure"),
+    )
+
+
+def session_length_by_weekday(work_sessions: DataFrame) -> DataFrame:
+    """Sessions by the weekday they start: count, mean hours and flag shares."""
+    agg = work_sessions.groupBy(weekday_name("session_start_timestamp").alias("day_of_week")).agg(
+        F.count(F.lit(1)).cast("long").alias("sessions"),
+        F.avg("session_duration_hours").alias("avg_duration_hours"),
+        F.sum("is_long_shift").cast("long").alias("long_shifts"),
+        F.sum("is_short_break").cast("long").alias("short_breaks"),
+    )
+    return agg.withColumns(
+        {
+            "long_shift_pct": ratio("long_shifts", "sessions"),
+            "short_break_pct": ratio("short_breaks", "sessions"),
+        }
+    )
+
+
+def taxi_company_switches(daily: DataFrame) -> DataFrame:
+    """Taxis whose day-level company changes from one active day to the next.
+
+    A taxi has one row per active day, so the window per taxi holds at most
+    one row per calendar day of the data's span.
+    """
+    named = daily.filter(F.col("taxi_company").isNotNull() & (F.col("taxi_company") != ""))
+    w = Window.partitionBy("taxi_id").orderBy("trip_date")
+    steps = named.select(
+        "taxi_id",
+        "trip_date",
+        "taxi_company",
+        F.lag("taxi_company").over(w).alias("_prev"),
+    )
+    agg = steps.groupBy("taxi_id").agg(
+        F.count(F.lit(1)).cast("long").alias("named_days"),
+        F.count_distinct("taxi_company").cast("long").alias("companies"),
+        F.count_if(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("taxi_company")))
+        .cast("long")
+        .alias("switches"),
+        F.min("taxi_company").alias("first_company_by_name"),
+    )
+    return agg.filter(F.col("switches") > 0)
+
+
+def _added_sql():
+    from fleetpulse.plans.cleaning import CLEAN_TRIPS_SQL
+    from fleetpulse.plans.daily import TAXI_DAILY_METRICS_SQL
+    from fleetpulse.plans.sessions import WORK_SESSIONS_SQL
+    from fleetpulse.plans.sqltext import div
+
+    gap = f"""
+WITH clean_trips AS ({CLEAN_TRIPS_SQL}),
+h AS (SELECT CAST(trip_start_timestamp AS DATE) AS d, CAST(hour(trip_start_timestamp) AS INTEGER) AS hour_of_day,
+    count(DISTINCT unique_key) AS trips, count(DISTINCT taxi_id) AS taxis
+  FROM clean_trips GROUP BY 1, 2),
+r AS (SELECT *, {div('trips', 'taxis')} AS ratio FROM h),
+m AS (SELECT avg(ratio) AS mean FROM r)
+SELECT dayname(d) AS day_of_week, hour_of_day, CAST(count(*) AS BIGINT) AS date_hours,
+    avg(trips) AS avg_trips, avg(taxis) AS avg_active_taxis, avg(ratio) AS trips_per_taxi,
+    avg(ratio) / NULLIF(m.mean, 0) AS pressure
+FROM r, m GROUP BY 1, 2, m.mean
+"""
+    weekday = f"""
+SELECT dayname(session_start_timestamp) AS day_of_week, CAST(count(*) AS BIGINT) AS sessions,
+    avg(session_duration_hours) AS avg_duration_hours,
+    CAST(sum(is_long_shift) AS BIGINT) AS long_shifts, CAST(sum(is_short_break) AS BIGINT) AS short_breaks,
+    {div('sum(is_long_shift)', 'count(*)')} AS long_shift_pct,
+    {div('sum(is_short_break)', 'count(*)')} AS short_break_pct
+FROM ({WORK_SESSIONS_SQL}) GROUP BY 1
+"""
+    switches = f"""
+WITH d AS (SELECT taxi_id, trip_date, taxi_company,
+    lag(taxi_company) OVER (PARTITION BY taxi_id ORDER BY trip_date) AS prev
+  FROM ({TAXI_DAILY_METRICS_SQL}) WHERE taxi_company IS NOT NULL AND taxi_company <> '')
+SELECT taxi_id, CAST(count(*) AS BIGINT) AS named_days, CAST(count(DISTINCT taxi_company) AS BIGINT) AS companies,
+    CAST(count(*) FILTER (WHERE prev IS NOT NULL AND prev <> taxi_company) AS BIGINT) AS switches,
+    min(taxi_company) AS first_company_by_name
+FROM d GROUP BY taxi_id
+HAVING count(*) FILTER (WHERE prev IS NOT NULL AND prev <> taxi_company) > 0
+"""
+    return gap, weekday, switches
+
+
+# The added reports, as plain SQL over the raw tables.
+HOURLY_SUPPLY_GAP_SQL, SESSION_LENGTH_BY_WEEKDAY_SQL, TAXI_COMPANY_SWITCHES_SQL = _added_sql()
