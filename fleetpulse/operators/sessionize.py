@@ -10,7 +10,8 @@ The plan here is two-level:
 * Taxis with more than `rows_per_chunk` trips are "hot". There are at most
   `max_hot_taxis` of them (the busiest), so their list is broadcast. Each hot
   taxi's time span is cut into about count / rows_per_chunk chunks by start
-  time; every other taxi is one chunk. Chunks follow the trip order.
+  time; every other taxi is one chunk (numbered -1). Chunks follow the
+  trip order.
 * Level 0: a window partitioned by (taxi, chunk) finds each trip's previous
   trip and numbers the sessions opened inside the chunk.
 * Level 1: one summary row per chunk of a hot taxi (first start, last end,
@@ -83,7 +84,7 @@ def sessionize(
     start_us = _micros(START)
     rows = trips.join(F.broadcast(hot), TAXI, "left").withColumn(
         "_chunk",
-        F.when(F.col("_chunks").isNull(), F.lit(0).cast("long")).otherwise(
+        F.when(F.col("_chunks").isNull(), F.lit(-1).cast("long")).otherwise(
             F.floor(
                 (start_us - F.col("_t0us")).cast("double")
                 / F.col("_span").cast("double")
@@ -104,9 +105,11 @@ def sessionize(
         .otherwise(F.lit(0)),
     ).withColumn("_inner", F.sum("_lopen").over(running))
 
-    # Level 1: one row per chunk of a hot taxi.
+    # Level 1: one row per chunk of a hot taxi. Other taxis are chunk -1; the
+    # filter is on a window partition column, so it runs below the window and
+    # this branch handles the hot taxis' rows only.
     chunks = (
-        rows.filter(F.col("_chunks").isNotNull())
+        rows.filter(F.col("_chunk") >= 0)
         .groupBy(TAXI, "_chunk")
         .agg(
             F.min(START).alias("_first_start"),

@@ -48,16 +48,26 @@ DAILY_COLUMNS = [
 ]
 
 
+def first_company(trips: DataFrame) -> DataFrame:
+    """Per taxi and start date: the smallest non-null clean company (byte order)."""
+    return (
+        trips.filter(F.col("taxi_company").isNotNull())
+        .groupBy("taxi_id", event_date("trip_start_timestamp").alias("trip_date"))
+        .agg(F.min("taxi_company").alias("taxi_company"))
+    )
+
+
 def daily_totals(trips: DataFrame) -> DataFrame:
     """Per taxi and start date: trip count, distance, time, money and company.
 
     A trip belongs to the date it starts. Every clean row adds to the sums,
-    while total_trips counts distinct keys. The company is the smallest
-    non-null clean company of the day, folded into the same aggregate rather
-    than a separate window and join.
+    while total_trips counts distinct keys. The numeric totals are one hash
+    aggregate; the company pick (a string minimum, which needs a sort-based
+    aggregate) is a separate small aggregate on the same keys, so the join
+    of the two needs no further shuffle.
     """
     fare, tips, tolls, extras = (to_fixed(c) for c in ["fare", "tips", "tolls", "extras"])
-    return trips.groupBy("taxi_id", event_date("trip_start_timestamp").alias("trip_date")).agg(
+    totals = trips.groupBy("taxi_id", event_date("trip_start_timestamp").alias("trip_date")).agg(
         F.count_distinct("unique_key").alias("total_trips"),
         F.sum(to_fixed("trip_miles")).alias("_miles"),
         F.max("trip_miles").alias("max_trip_miles"),
@@ -71,8 +81,8 @@ def daily_totals(trips: DataFrame) -> DataFrame:
         F.sum(tips).alias("_tips"),
         F.sum(tolls).alias("_tolls"),
         F.sum(extras).alias("_extras"),
-        F.min("taxi_company").alias("taxi_company"),
     )
+    return totals.join(first_company(trips), ["taxi_id", "trip_date"], "left")
 
 
 def holiday_names(calendar: DataFrame) -> DataFrame:
