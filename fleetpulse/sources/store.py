@@ -2,10 +2,11 @@
 
 A stored table is a set of immutable versions below `root/layer/name/`.
 Writing a table first writes a complete new version with Spark's file
-committer, then appends one small commit record to `root/_commits`. Readers
-take the newest committed version of a name, so a job stopped part way
-leaves the previous contents in place and never a partial table. Old
-versions are kept; their retention is the operator's choice.
+committer, then appends one small commit record to the table's own log,
+`root/_commits/layer/name`. Readers take the newest committed version, so a
+job stopped part way leaves the previous contents in place and never a
+partial table. Old versions are kept; their retention is the operator's
+choice.
 """
 
 from __future__ import annotations
@@ -41,9 +42,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_commits"
+    def _log(self, layer: str, name: str) -> str:
+        return f"{self.root}/_commits/{layer}/{name}"
 
     def write(
         self,
@@ -60,13 +60,13 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         record = self.spark.createDataFrame([(layer, name, version, path)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._log)
+        record.coalesce(1).write.mode("append").json(self._log(layer, name))
         return path
 
     def path(self, layer: str, name: str) -> str | None:
         """Path of the newest committed version of `layer/name`, or None."""
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log(layer, name))
         except AnalysisException:  # nothing has been committed under this root
             return None
         latest = (
