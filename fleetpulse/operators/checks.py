@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 _SCHEMA = "column_name string, check_name string, failures bigint"
 
 
+def check_not_null(df: DataFrame, column: str) -> DataFrame:
+    """The rows that violate a not-null check."""
+    return df.filter(F.col(column).isNull())
+
+
+def check_unique(df: DataFrame, column: str) -> DataFrame:
+    """The non-null values that occur more than once, with their counts."""
+    return (
+        df.filter(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .filter(F.col("occurrences") > 1)
+    )
+
+
 def not_null_failures(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column: the number of rows where it is null (one pass)."""
     counts = df.agg(
@@ -19,13 +34,7 @@ def not_null_failures(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def unique_failures(df: DataFrame, column: str) -> DataFrame:
     """One row: the number of distinct non-null values that occur twice or more."""
-    repeated = (
-        df.filter(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-    )
-    return repeated.agg(F.count(F.lit(1)).alias("failures")).select(
+    return check_unique(df, column).agg(F.count(F.lit(1)).alias("failures")).select(
         F.lit(column).alias("column_name"), F.lit("unique").alias("check_name"), "failures"
     )
 

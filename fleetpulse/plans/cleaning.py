@@ -59,15 +59,23 @@ def normalise(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
+def dedupe_rows(df: DataFrame) -> DataFrame:
+    """Whole-row distinct. Rows sharing a key but differing elsewhere all stay.
+
+    Runs as a partial aggregate before the shuffle, so repeated rows (even a
+    group of copies holding a large share of the table) collapse map-side.
+    """
+    return df.distinct()
+
+
 def clean_trips(raw: DataFrame, min_trip_seconds: int = 30) -> DataFrame:
     """Validated, normalised trips with exact repeats removed.
 
     De-duplication is over whole rows after normalisation: two rows with one
-    trip key and different values both survive. The distinct runs as a
-    partial aggregate, so repeated rows collapse before the shuffle.
+    trip key and different values both survive.
     """
     valid = drop_uncharged_trips(drop_short_trips(require_fields(raw), min_trip_seconds))
-    return normalise(valid).distinct()
+    return dedupe_rows(normalise(valid))
 
 
 REJECT_REASONS = ["blank_unique_key", "blank_taxi_id", "missing_start", "short_trip", "no_charge", "kept"]

@@ -82,7 +82,12 @@ def daily_totals(trips: DataFrame) -> DataFrame:
         F.sum(tolls).alias("_tolls"),
         F.sum(extras).alias("_extras"),
     )
-    return totals.join(first_company(trips), ["taxi_id", "trip_date"], "left")
+    return attach_company(totals, first_company(trips))
+
+
+def attach_company(days: DataFrame, companies: DataFrame) -> DataFrame:
+    """Left join of the day's company on taxi and date; days without one keep null."""
+    return days.join(companies, ["taxi_id", "trip_date"], "left")
 
 
 def holiday_names(calendar: DataFrame) -> DataFrame:
@@ -92,18 +97,25 @@ def holiday_names(calendar: DataFrame) -> DataFrame:
     )
 
 
+def tag_holidays(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add `_holiday_name` (trimmed, upper-cased calendar name, else null).
+
+    The calendar has at most one row per date and does not grow with the
+    trip data, so it is broadcast into a left join; a repeated date would
+    multiply rows, which the calendar loader refuses.
+    """
+    names = holiday_names(calendar)
+    return days.join(F.broadcast(names), days["trip_date"] == names["holiday_date"], "left").drop(
+        "holiday_date"
+    )
+
+
 def finish_daily(totals: DataFrame, calendar: DataFrame) -> DataFrame:
     """Taxi-day rows from fixed-point totals: weekday, holiday tag and ratios.
 
-    `totals` has the columns of `daily_totals`. The calendar has at most one
-    row per date and does not grow with the trip data, so it is broadcast
-    into a left join.
+    `totals` has the columns of `daily_totals`.
     """
-    tagged = totals.join(
-        F.broadcast(holiday_names(calendar)),
-        totals["trip_date"] == F.col("holiday_date"),
-        "left",
-    )
+    tagged = tag_holidays(totals, calendar)
     money = {
         "total_miles": fixed_to_double("_miles"),
         "total_revenue": fixed_to_double("_revenue"),

@@ -69,50 +69,84 @@ def fleet_daily_metrics(daily: DataFrame) -> DataFrame:
     ).select(*FLEET_COLUMNS)
 
 
-def holiday_baseline(fleet: DataFrame, lookback_days: int = 28) -> DataFrame:
-    """Per holiday date: the mean of each daily metric over baseline days.
+def fleet_daily(daily: DataFrame) -> DataFrame:
+    """The fleet's daily series (the same as `fleet_daily_metrics`)."""
+    return fleet_daily_metrics(daily)
 
-    Baseline days are the `lookback_days` dates before the holiday that have
-    trips and are not holidays. Rather than a range join, each holiday is
-    expanded to its lookback dates (a fixed 28 rows per holiday) and joined
-    to the non-holiday days on the date.
+
+def observed_holidays(daily: DataFrame) -> DataFrame:
+    """Distinct date and name of the holidays that had trips."""
+    return daily.filter(F.col("is_holiday") == 1).select("trip_date", "holiday_name").distinct()
+
+
+def non_holiday_days(fleet: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Fleet days that are not observed holidays (an anti-join on the date)."""
+    return fleet.join(holidays.select("trip_date"), "trip_date", "left_anti")
+
+
+def lookback_join(holidays: DataFrame, days: DataFrame, lookback_days: int = 28) -> DataFrame:
+    """Each holiday paired with the days in [holiday - lookback, holiday - 1].
+
+    Rather than a range join, each holiday is expanded to its lookback dates
+    (a fixed number per holiday) and joined to the days on the date. A
+    holiday with no such day keeps one row with nulls.
     """
-    holidays = fleet.filter(F.col("is_holiday") == 1).select("trip_date")
-    lookback = holidays.select(
+    dates = holidays.select(
         F.col("trip_date").alias("_holiday"),
         F.explode(
             F.sequence(F.date_sub("trip_date", lookback_days), F.date_sub("trip_date", 1))
         ).alias("_day"),
     )
-    ordinary = fleet.filter(F.col("is_holiday") == 0)
-    joined = lookback.join(ordinary, lookback["_day"] == ordinary["trip_date"], "inner")
-    means = joined.groupBy("_holiday").agg(
+    paired = dates.join(days, dates["_day"] == days["trip_date"], "inner").drop("_day", "trip_date")
+    return holidays.select(F.col("trip_date").alias("_holiday")).join(paired, "_holiday", "left")
+
+
+def holiday_baseline(joined: DataFrame) -> DataFrame:
+    """Per holiday: the unweighted mean of each daily metric over its baseline days."""
+    return joined.groupBy("_holiday").agg(
         *[F.avg(m).alias(f"baseline_4w_avg_daily_{name}") for m, name in BASELINE_METRICS]
     )
-    return means
+
+
+def holiday_metrics(holidays: DataFrame, fleet: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Each observed holiday with its day's fleet metrics and its baseline."""
+    metrics = fleet.select("trip_date", *[m for m, _ in BASELINE_METRICS])
+    with_day = holidays.join(metrics, "trip_date", "left")
+    return with_day.join(baseline, with_day["trip_date"] == baseline["_holiday"], "left").drop("_holiday")
+
+
+def holiday_timeline(impact: DataFrame) -> DataFrame:
+    """Holidays in date order."""
+    return impact.orderBy("trip_date")
 
 
 def holiday_impact(daily: DataFrame, lookback_days: int = 28) -> DataFrame:
     """Each holiday with trips against the mean of its preceding ordinary days.
 
-    Holidays with no baseline days keep their row with null baselines.
+    Baseline days are dates in the lookback window that have trips and are
+    not holidays; a holiday with none keeps its row with null baselines.
+    All inputs here are day-level: their size grows with the time span,
+    not with the trip volume.
     """
-    fleet = fleet_daily_metrics(daily)
-    holidays = fleet.filter(F.col("is_holiday") == 1)
-    base = holiday_baseline(fleet, lookback_days)
-    joined = holidays.join(base, holidays["trip_date"] == base["_holiday"], "left")
-    return joined.select(
-        "trip_date",
-        "holiday_name",
-        F.date_sub("trip_date", lookback_days).alias("baseline_period_start"),
-        F.date_sub("trip_date", 1).alias("baseline_period_end"),
-        *[m for m, _ in BASELINE_METRICS],
-        *[f"baseline_4w_avg_daily_{name}" for _, name in BASELINE_METRICS],
-        *[
-            pct_change(m, f"baseline_4w_avg_daily_{name}").alias(f"pct_change_{name}")
-            for m, name in BASELINE_METRICS
-        ],
-    ).orderBy("trip_date")
+    fleet = fleet_daily(daily)
+    holidays = observed_holidays(daily)
+    ordinary = non_holiday_days(fleet, holidays)
+    baseline = holiday_baseline(lookback_join(holidays, ordinary, lookback_days))
+    joined = holiday_metrics(holidays, fleet, baseline)
+    return holiday_timeline(
+        joined.select(
+            "trip_date",
+            "holiday_name",
+            F.date_sub("trip_date", lookback_days).alias("baseline_period_start"),
+            F.date_sub("trip_date", 1).alias("baseline_period_end"),
+            *[m for m, _ in BASELINE_METRICS],
+            *[f"baseline_4w_avg_daily_{name}" for _, name in BASELINE_METRICS],
+            *[
+                pct_change(m, f"baseline_4w_avg_daily_{name}").alias(f"pct_change_{name}")
+                for m, name in BASELINE_METRICS
+            ],
+        )
+    )
 
 
 def holiday_impact_by_name(impact: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from fleetpulse.operators.period import rolling_period, within_period
 from fleetpulse.plans.daily import TAXI_DAILY_METRICS_SQL
 from fleetpulse.plans.sessions import WORK_SESSIONS_SQL
 from fleetpulse.plans.sqltext import div, fixed, fixed_sum, minutes
-from fleetpulse.operators.ranking import dense_rank_desc, dense_ranks_desc, percent_rank_asc
+from fleetpulse.operators.ranking import dense_ranks_desc, percent_rank_asc
 
 EARNER_COLUMNS = [
     "period_start_date",
@@ -67,12 +67,11 @@ def _money_sum(c: str):
 
 
 def earner_totals(days: DataFrame) -> DataFrame:
-    """Per taxi over in-period taxi-days: activity, money sums and ratios.
+    """Per taxi over in-period taxi-days: active dates, miles, hours, trips and money.
 
-    Ratios divide sums (not averages of daily ratios). Each taxi-day is one
-    row, so counting rows counts distinct active days.
+    Each taxi-day is one row, so counting rows counts distinct active days.
     """
-    agg = days.groupBy("taxi_id", "period_start_date", "period_end_date").agg(
+    return days.groupBy("taxi_id", "period_start_date", "period_end_date").agg(
         F.min("trip_date").alias("first_active_date"),
         F.max("trip_date").alias("last_active_date"),
         F.count(F.lit(1)).cast("long").alias("active_days"),
@@ -80,6 +79,14 @@ def earner_totals(days: DataFrame) -> DataFrame:
         F.sum("total_trips").cast("long").alias("total_trips"),
         *[_money_sum(f"total_{m}").alias(f"total_{m}") for m in _MONEY],
     )
+
+
+def earner_ratios(totals: DataFrame) -> DataFrame:
+    """The 19 efficiency ratios: per trip, per active day, per mile, tip shares.
+
+    Ratios divide sums (not averages of daily ratios); a zero or null
+    divisor gives null.
+    """
     trips, active, miles = F.col("total_trips"), F.col("active_days"), F.col("total_miles")
     ratios = {f"{m}_per_trip": ratio(f"total_{m}", trips) for m in _MONEY}
     ratios.update(
@@ -96,7 +103,12 @@ def earner_totals(days: DataFrame) -> DataFrame:
     )
     ratios["tips_pct_of_fare"] = ratio("total_tips", "total_fare")
     ratios["tips_pct_of_driver_earnings"] = ratio("total_tips", "total_driver_earnings")
-    return agg.withColumns(ratios)
+    return totals.withColumns(ratios)
+
+
+def dense_ranks(df: DataFrame, metrics: list[tuple[str, str]]) -> DataFrame:
+    """Global descending dense ranks, one (metric, rank column) pair each."""
+    return dense_ranks_desc(df, metrics)
 
 
 def earner_leaderboard(daily: DataFrame, months: int = 3) -> DataFrame:
@@ -106,8 +118,8 @@ def earner_leaderboard(daily: DataFrame, months: int = 3) -> DataFrame:
     calendar months earlier; both ends are included.
     """
     days = within_period(daily, "trip_date", rolling_period(daily, "trip_date", months))
-    ranked = dense_ranks_desc(
-        earner_totals(days),
+    ranked = dense_ranks(
+        earner_ratios(earner_totals(days)),
         [
             ("total_revenue", "rank_by_total_revenue"),
             ("total_driver_earnings", "rank_by_total_driver_earnings"),
@@ -186,6 +198,20 @@ def workload_totals(sessions: DataFrame) -> DataFrame:
     ).drop("_break_sum")
 
 
+def hours_percentile(workload: DataFrame) -> DataFrame:
+    """Ascending percent rank of total working hours over all taxis (nulls first)."""
+    return percent_rank_asc(workload, "total_working_hours", "total_working_hours_percentile")
+
+
+def eligible_overworkers(
+    df: DataFrame, min_long_share: float = 0.3, min_short_breaks: int = 1
+) -> DataFrame:
+    """Taxis with enough long shifts and at least one short break."""
+    return df.filter(
+        (F.col("long_shift_pct") >= min_long_share) & (F.col("short_break_count") >= min_short_breaks)
+    )
+
+
 def score_workloads(
     totals: DataFrame,
     weights: tuple[float, float, float] = (0.5, 0.3, 0.2),
@@ -197,10 +223,7 @@ def score_workloads(
     The hours percentile is taken over all taxis before the eligibility
     filter; the rank is taken after it.
     """
-    ranked = percent_rank_asc(totals, "total_working_hours", "total_working_hours_percentile")
-    eligible = ranked.filter(
-        (F.col("long_shift_pct") >= min_long_share) & (F.col("short_break_count") >= min_short_breaks)
-    )
+    eligible = eligible_overworkers(hours_percentile(totals), min_long_share, min_short_breaks)
     scored = eligible.withColumn(
         "overworker_score",
         weighted_score(
@@ -211,7 +234,7 @@ def score_workloads(
             ]
         ),
     )
-    return dense_rank_desc(scored, "overworker_score", "overworker_rank").select(*OVERWORKER_COLUMNS)
+    return dense_ranks(scored, [("overworker_score", "overworker_rank")]).select(*OVERWORKER_COLUMNS)
 
 
 def overworker_scores(

@@ -8,7 +8,7 @@ from fleetpulse.sources.readers import (
     read_trips,
 )
 from fleetpulse.sources.schemas import CALENDAR_SCHEMA, CLEAN_TRIP_SCHEMA, TRIP_SCHEMA
-from fleetpulse.sources.store import TableStore, publish_view
+from fleetpulse.sources.store import TableStore, publish_table, publish_view
 from fleetpulse.sources.workspace import shared_root
 
 __all__ = [
@@ -17,6 +17,7 @@ __all__ = [
     "TRIP_SCHEMA",
     "TableStore",
     "load_holiday_calendar",
+    "publish_table",
     "publish_view",
     "read_holiday_csv",
     "read_holidays",

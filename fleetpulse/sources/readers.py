@@ -29,7 +29,9 @@ def read_trip_updates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_holidays(spark: SparkSession, location: str) -> DataFrame:
-    """Scan the holiday calendar stored as Parquet (or a catalog table)."""
+    """Scan the holiday calendar: a CSV seed, Parquet, or a catalog table."""
+    if location.endswith(".csv"):
+        return read_holiday_csv(spark, location)
     return _read_parquet(spark, location, CALENDAR_SCHEMA)
 
 
@@ -61,10 +63,7 @@ def load_holiday_calendar(spark: SparkSession, location: str) -> DataFrame:
     load stops with an error instead. The check is one small aggregate over
     a calendar whose size does not grow with the trip data.
     """
-    if location.endswith(".csv"):
-        calendar = read_holiday_csv(spark, location)
-    else:
-        calendar = read_holidays(spark, location)
+    calendar = read_holidays(spark, location)
     repeated = (
         calendar.groupBy("holiday_date").count().filter(F.col("count") > 1).limit(5).collect()
     )

@@ -90,3 +90,10 @@ class TableStore:
 
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()
+
+
+def publish_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Replace the stored table `layer/name` below `root` and return its new contents."""
+    store = TableStore(df.sparkSession, root)
+    store.write(df, layer, name)
+    return store.read(layer, name)
