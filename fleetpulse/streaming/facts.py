@@ -143,24 +143,28 @@ def overwork_alerts(work_sessions: DataFrame) -> DataFrame:
 
 
 def session_batch_writer(
-    wh: Warehouse, read_clean: Callable[[], DataFrame], **session_options
+    wh: Warehouse, read_clean: Callable[[list[int]], DataFrame], **session_options
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch function over newly arrived clean rows.
 
     The taxis in the batch are touched: their sessions are rebuilt from all
     of their clean trips so far (late trips can split, join or renumber
     sessions), and their alerts are replaced to match. Other taxis keep
-    their stored sessions and alerts.
+    their stored sessions and alerts. Only the taxi folders of the batch
+    are read back (at most a fixed number of folder ids reach the driver).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("taxi_id").distinct()
-        clean = read_clean()
+        buckets = [r[0] for r in batch.select("taxi_bucket").distinct().collect()]
+        if not buckets:
+            return
+        clean = read_clean(buckets)
         if wh.store.exists("intermediate", "work_sessions"):
             stored = wh.store.read("intermediate", "work_sessions")
             refreshed = refresh_work_sessions(stored, clean, touched, **session_options)
         else:
-            refreshed = sessions.work_sessions(clean, **session_options)
+            refreshed = sessions.work_sessions(clean.join(touched, "taxi_id", "left_semi"), **session_options)
         wh.store.write(refreshed, "intermediate", "work_sessions")
         current = wh.store.read("intermediate", "work_sessions")
         fresh_alerts = overwork_alerts(current.join(touched, "taxi_id", "left_semi"))
