@@ -30,12 +30,6 @@ def trim_text(c: str | Column) -> Column:
     return F.trim(_col(c), F.lit(WHITESPACE))
 
 
-def blank_to_null(c: str | Column) -> Column:
-    """Trimmed text, or null when nothing is left."""
-    t = trim_text(c)
-    return F.when(t != "", t)
-
-
 def normalize_company(c: str | Column) -> Column:
     """Trim, keep only ASCII letters, digits and spaces, then upper-case."""
     return F.upper(F.regexp_replace(trim_text(c), "[^a-zA-Z0-9 ]", ""))

@@ -213,21 +213,14 @@ def build_mart_layer(wh: Warehouse) -> DataFrame:
 
 
 def _build_sql() -> tuple[str, str, str, str, str]:
-    from fleetpulse.plans.cleaning import CLEAN_TRIPS_SQL
-    from fleetpulse.plans.daily import TAXI_DAILY_METRICS_SQL
-    from fleetpulse.plans.holidays import HOLIDAY_IMPACT_SQL
-    from fleetpulse.plans.leaderboards import EARNER_LEADERBOARD_SQL, OVERWORKER_SCORES_SQL
-    from fleetpulse.plans.quality import QUALITY_REPORT_SQL
-    from fleetpulse.plans.sessions import WORK_SESSIONS_SQL
-
     sources = {
         CALENDAR: "SELECT * FROM holiday_calendar",
-        "clean_trips": CLEAN_TRIPS_SQL,
-        "taxi_daily_metrics": TAXI_DAILY_METRICS_SQL,
-        "work_sessions": WORK_SESSIONS_SQL,
-        "earner_leaderboard": EARNER_LEADERBOARD_SQL,
-        "overworker_scores": OVERWORKER_SCORES_SQL,
-        "holiday_impact": HOLIDAY_IMPACT_SQL,
+        "clean_trips": cleaning.CLEAN_TRIPS_SQL,
+        "taxi_daily_metrics": daily.TAXI_DAILY_METRICS_SQL,
+        "work_sessions": sessions.WORK_SESSIONS_SQL,
+        "earner_leaderboard": leaderboards.EARNER_LEADERBOARD_SQL,
+        "overworker_scores": leaderboards.OVERWORKER_SCORES_SQL,
+        "holiday_impact": holidays.HOLIDAY_IMPACT_SQL,
     }
 
     def counts(names, with_layer):
@@ -243,7 +236,7 @@ def _build_sql() -> tuple[str, str, str, str, str]:
     all_models = f"""
 WITH counts AS ({counts(BUILD_ORDER, True)}),
 failed AS (SELECT relation, CAST(count(*) FILTER (WHERE NOT passed) AS BIGINT) AS failed_checks
-           FROM ({QUALITY_REPORT_SQL}) GROUP BY relation)
+           FROM ({quality.QUALITY_REPORT_SQL}) GROUP BY relation)
 SELECT c.relation, c.layer, c.row_count, CAST(COALESCE(f.failed_checks, 0) AS BIGINT) AS failed_checks
 FROM counts c LEFT JOIN failed f ON c.relation = f.relation
 """

@@ -169,7 +169,8 @@ def trip_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
-def _clean_sql(source: str) -> str:
+def clean_trips_sql(source: str) -> str:
+    """Clean trips of a raw trip table, as plain SQL."""
     trim = sql_trim
 
     def present(c: str) -> str:
@@ -198,7 +199,7 @@ WHERE {present('unique_key')}
 
 
 # Clean trips, as plain SQL over the raw table.
-CLEAN_TRIPS_SQL = _clean_sql("taxi_trips")
+CLEAN_TRIPS_SQL = clean_trips_sql("taxi_trips")
 
 TRIP_REVENUE_SQL = f"""
 WITH clean_trips AS ({CLEAN_TRIPS_SQL})

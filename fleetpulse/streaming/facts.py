@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import MONEY_SCALE, event_date, to_fixed
 from fleetpulse.plans import daily, sessions
+from fleetpulse.plans.cleaning import CLEAN_TRIPS_SQL
+from fleetpulse.plans.sqltext import fixed
 from fleetpulse.plans.builds import Warehouse
 from fleetpulse.plans.incremental import refresh_work_sessions
 
@@ -177,10 +179,6 @@ def session_batch_writer(
 
 
 def _stream_sql():
-    from fleetpulse.plans.cleaning import CLEAN_TRIPS_SQL
-    from fleetpulse.plans.sessions import WORK_SESSIONS_SQL
-    from fleetpulse.plans.sqltext import fixed
-
     revenue = f"{fixed('fare')} + {fixed('tips')} + {fixed('tolls')} + {fixed('extras')}"
     hourly = f"""
 WITH clean_trips AS ({CLEAN_TRIPS_SQL})
@@ -194,7 +192,7 @@ FROM clean_trips GROUP BY 1, 2
     alerts = f"""
 SELECT taxi_id, session_id, session_start_timestamp, session_duration_hours,
     break_before_session_hours, is_long_shift AS long_shift, is_short_break AS short_break
-FROM ({WORK_SESSIONS_SQL}) WHERE is_long_shift = 1 OR is_short_break = 1
+FROM ({sessions.WORK_SESSIONS_SQL}) WHERE is_long_shift = 1 OR is_short_break = 1
 """
     return hourly, alerts
 
