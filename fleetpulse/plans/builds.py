@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +69,18 @@ class Warehouse:
         publish_view(cleaning.clean_trips(raw), self.staging_view)
         return self.spark.table(self.staging_view)
 
+    def hold_staging(self) -> DataFrame:
+        """Keep the staging view's rows for the rest of a build.
+
+        The view stores no copy, and several relations read it; persisting
+        its plan lets them share one computation (Spark serves reads of the
+        view from the persisted blocks and recomputes any that are lost).
+        """
+        return self.staging().persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release_staging(self) -> None:
+        self.staging().unpersist()
+
     def staging(self) -> DataFrame:
         return self.spark.table(self.staging_view)
 
@@ -109,26 +122,31 @@ def build_all_models(wh: Warehouse, raw: DataFrame, calendar: DataFrame) -> Data
     number of its checks that failed.
     """
     built: dict[str, DataFrame] = {CALENDAR: wh.store_calendar(calendar)}
-    built["clean_trips"] = wh.publish_staging(raw)
-    for name in BUILD_ORDER[2:]:
-        built[name] = wh.store_relation(name, _build(name, built))
-    report = quality.quality_report({n: built[n] for n in quality.DECLARED_CHECKS})
-    failed = report.groupBy("relation").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
-    counts = [
-        built[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("relation"), F.lit(LINEAGE[name][0]).alias("layer"), "row_count"
-        )
-        for name in BUILD_ORDER
-    ]
-    summary = counts[0]
-    for c in counts[1:]:
-        summary = summary.unionByName(c)
-    return summary.join(failed, "relation", "left").select(
-        "relation",
-        "layer",
-        F.col("row_count").cast("long"),
-        F.coalesce("failed_checks", F.lit(0)).cast("long").alias("failed_checks"),
-    )
+    wh.publish_staging(raw)
+    built["clean_trips"] = wh.hold_staging()
+    try:
+        for name in BUILD_ORDER[2:]:
+            built[name] = wh.store_relation(name, _build(name, built))
+        report = quality.quality_report({n: built[n] for n in quality.DECLARED_CHECKS})
+        failed = report.groupBy("relation").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
+        counts = [
+            built[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("relation"), F.lit(LINEAGE[name][0]).alias("layer"), "row_count"
+            )
+            for name in BUILD_ORDER
+        ]
+        summary = counts[0]
+        for c in counts[1:]:
+            summary = summary.unionByName(c)
+        rows = summary.join(failed, "relation", "left").select(
+            "relation",
+            "layer",
+            F.col("row_count").cast("long"),
+            F.coalesce("failed_checks", F.lit(0)).cast("long").alias("failed_checks"),
+        ).collect()
+    finally:
+        wh.release_staging()
+    return wh.spark.createDataFrame(rows, _BUILD_SCHEMA)
 
 
 _GATED_SCHEMA = T.StructType(
@@ -160,7 +178,8 @@ def gated_build(wh: Warehouse, raw: DataFrame, calendar: DataFrame) -> DataFrame
         if name == CALENDAR:
             df = wh.store_calendar(calendar)
         elif name == "clean_trips":
-            df = wh.publish_staging(raw)
+            wh.publish_staging(raw)
+            df = wh.hold_staging()
         else:
             df = wh.store_relation(name, _build(name, built))
         built[name] = df
@@ -168,6 +187,7 @@ def gated_build(wh: Warehouse, raw: DataFrame, calendar: DataFrame) -> DataFrame
         if failed:
             blocked.add(name)
         rows.append((name, "built", df.count(), failed))
+    wh.release_staging()
     return wh.spark.createDataFrame(rows, _GATED_SCHEMA)
 
 
@@ -197,9 +217,12 @@ def _layer_summary(wh: Warehouse, names: list[str]) -> DataFrame:
 
 def build_intermediate_layer(wh: Warehouse) -> DataFrame:
     """Rebuild taxi-day facts and sessions from the published staging view."""
-    inputs = {"clean_trips": wh.staging(), CALENDAR: wh.calendar()}
-    for name in ["taxi_daily_metrics", "work_sessions"]:
-        wh.store_relation(name, _build(name, inputs))
+    inputs = {"clean_trips": wh.hold_staging(), CALENDAR: wh.calendar()}
+    try:
+        for name in ["taxi_daily_metrics", "work_sessions"]:
+            wh.store_relation(name, _build(name, inputs))
+    finally:
+        wh.release_staging()
     return _layer_summary(wh, ["taxi_daily_metrics", "work_sessions"])
 
 
