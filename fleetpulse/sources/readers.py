@@ -5,7 +5,7 @@ Every reader declares its schema; nothing is inferred from the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.sources.schemas import CALENDAR_SCHEMA, TRIP_SCHEMA
@@ -51,23 +51,19 @@ def read_holiday_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-class DuplicateHolidayError(ValueError):
-    """Raised when the calendar lists one date twice."""
-
-
 def load_holiday_calendar(spark: SparkSession, location: str) -> DataFrame:
     """Load the calendar exactly as stored and refuse a repeated date.
 
     Names keep their case, spaces and commas; later jobs normalise them.
-    A repeated date would multiply taxi-day rows in the holiday join, so the
-    load stops with an error instead. The check is one small aggregate over
-    a calendar whose size does not grow with the trip data.
+    A repeated date would multiply taxi-day rows in the holiday join, so any
+    job that reads the calendar stops with an error naming the date. The
+    check is a count per date over the calendar, which does not grow with
+    the trip data, and runs inside the job that uses the calendar.
     """
     calendar = read_holidays(spark, location)
-    repeated = (
-        calendar.groupBy("holiday_date").count().filter(F.col("count") > 1).limit(5).collect()
+    per_date = F.count(F.lit(1)).over(Window.partitionBy("holiday_date"))
+    message = F.concat(F.lit("holiday calendar repeats date "), F.col("holiday_date").cast("string"))
+    return calendar.select(
+        F.when(per_date > 1, F.raise_error(message)).otherwise(F.col("holiday_date")).alias("holiday_date"),
+        "holiday_name",
     )
-    if repeated:
-        dates = ", ".join(str(r["holiday_date"]) for r in repeated)
-        raise DuplicateHolidayError(f"holiday calendar repeats dates: {dates}")
-    return calendar

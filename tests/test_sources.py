@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.sources.readers import DuplicateHolidayError, load_holiday_calendar, read_trips
+from fleetpulse.sources.readers import load_holiday_calendar, read_trips
 from fleetpulse.sources.schemas import TRIP_SCHEMA
 from fleetpulse.sources.store import TableStore, publish_view
 
@@ -32,8 +32,8 @@ def test_calendar_csv_with_quotes_and_crlf(spark, scratch):
 def test_repeated_calendar_date_is_refused(spark, scratch):
     text = "holiday_date,holiday_name\n2024-01-01,New Year\n2024-01-01,Another\n"
     path = _write_csv(scratch, "dup.csv", text)
-    with pytest.raises(DuplicateHolidayError):
-        load_holiday_calendar(spark, path)
+    with pytest.raises(Exception, match="repeats date 2024-01-01"):
+        load_holiday_calendar(spark, path).collect()
 
 
 def test_calendar_parquet_loads_as_stored(spark, data_dir):
