@@ -6,7 +6,7 @@ from fleetpulse.plans import cleaning, daily
 from tests.rows import calendar_df, trip, trips_df
 
 
-def _fixture_a(spark):
+def _cleaning_cases(spark):
     rows = [
         trip(key=" k1 ", taxi=" T1 "),
         trip(key="k1"),
@@ -27,7 +27,7 @@ def _fixture_a(spark):
 
 
 def test_rows_that_survive_cleaning(spark):
-    clean = cleaning.clean_trips(_fixture_a(spark))
+    clean = cleaning.clean_trips(_cleaning_cases(spark))
     got = sorted((r.unique_key, r.taxi_id, r.fare) for r in clean.collect())
     assert got == [
         ("k1", "T1", 10.0),
@@ -39,7 +39,7 @@ def test_rows_that_survive_cleaning(spark):
 
 
 def test_daily_totals_count_keys_but_sum_rows(spark):
-    clean = cleaning.clean_trips(_fixture_a(spark))
+    clean = cleaning.clean_trips(_cleaning_cases(spark))
     day = daily.taxi_daily_metrics(clean, calendar_df(spark, [("2023-03-01", " Spring day ")])).collect()
     assert len(day) == 1
     d = day[0]
@@ -80,7 +80,7 @@ def test_repeating_input_rows_changes_nothing(spark, data_dir):
 
 
 def test_rejection_reasons_cover_every_raw_row(spark):
-    raw = _fixture_a(spark)
+    raw = _cleaning_cases(spark)
     summary = {r.reason: r.raw_rows for r in cleaning.rejected_trip_summary(raw).collect()}
     assert summary == {
         "kept": 6,
@@ -94,7 +94,7 @@ def test_rejection_reasons_cover_every_raw_row(spark):
 
 
 def test_conflicting_keys_name_the_differing_columns(spark):
-    clean = cleaning.clean_trips(_fixture_a(spark))
+    clean = cleaning.clean_trips(_cleaning_cases(spark))
     rows = cleaning.conflicting_trip_keys(clean).collect()
     assert [(r.unique_key, r.versions, r.taxi_ids, r.differing_columns) for r in rows] == [
         ("k1", 2, 1, ["fare"])
@@ -104,7 +104,7 @@ def test_conflicting_keys_name_the_differing_columns(spark):
 def test_raw_checks_compare_keys_as_stored(spark):
     checks = {
         (r.column_name, r.check_name): r.failures
-        for r in cleaning.raw_trip_checks(_fixture_a(spark)).collect()
+        for r in cleaning.raw_trip_checks(_cleaning_cases(spark)).collect()
     }
     assert checks[("unique_key", "unique")] == 1
     assert checks[("taxi_id", "not_null")] == 1

@@ -12,7 +12,7 @@ DAY = "2023-03-01"
 NEXT = "2023-03-02"
 
 
-def _fixture_b(spark):
+def _session_cases(spark):
     spec = [
         ("A", f"{DAY} 00:00", f"{DAY} 01:00"),
         ("A", f"{DAY} 05:00", f"{DAY} 06:00"),
@@ -66,14 +66,14 @@ def _close(a, b):
 
 @pytest.mark.parametrize("rows_per_chunk", [1_000_000, 1])
 def test_sessions_match_hand_worked_answers(spark, rows_per_chunk):
-    got = _as_dict(sessions.work_sessions(_fixture_b(spark), rows_per_chunk=rows_per_chunk))
+    got = _as_dict(sessions.work_sessions(_session_cases(spark), rows_per_chunk=rows_per_chunk))
     assert set(got) == set(EXPECTED)
     for k, v in EXPECTED.items():
         assert _close(got[k], v), (k, got[k], v)
 
 
 def test_average_break_counts_sessions_without_a_break(spark):
-    ws = sessions.work_sessions(_fixture_b(spark))
+    ws = sessions.work_sessions(_session_cases(spark))
     totals = leaderboards.workload_totals(leaderboards.sessions_in_period(ws, 3))
     a = totals.filter(F.col("taxi_id") == "A").first()
     assert abs(a.avg_break_hours - 721 / 180) < 1e-12
@@ -81,7 +81,7 @@ def test_average_break_counts_sessions_without_a_break(spark):
 
 
 def test_trip_sessions_open_each_session_once(spark):
-    ts = sessions.trip_sessions(_fixture_b(spark))
+    ts = sessions.trip_sessions(_session_cases(spark))
     opens = ts.groupBy("taxi_id", "session_id").agg(F.count_if("is_session_start").alias("n"))
     assert {r.n for r in opens.collect()} == {1}
 
