@@ -43,15 +43,15 @@ class TripTables:
     shares one plan (and Spark reuses its exchanges).
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: tuple[str, ...] = ()):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
-        self.materialize = materialize
+        self.materialize = set(materialize)
 
-    def _shared(self, df: DataFrame) -> DataFrame:
-        # Jobs that read several relations checkpoint the shared inputs once
-        # (in the shared folder) instead of recomputing them for each output.
-        if not self.materialize:
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        # A job that reads one relation for several outputs checkpoints it
+        # once (in the shared folder) instead of recomputing it for each.
+        if name not in self.materialize:
             return df
         ensure_checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
@@ -73,15 +73,15 @@ class TripTables:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._shared(cleaning.clean_trips(self.raw))
+        return self._shared("clean", cleaning.clean_trips(self.raw))
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self._shared(daily.taxi_daily_metrics(self.clean, self.calendar))
+        return self._shared("daily", daily.taxi_daily_metrics(self.clean, self.calendar))
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return self._shared(sessions.work_sessions(self.clean))
+        return self._shared("sessions", sessions.work_sessions(self.clean))
 
     @cached_property
     def earners(self) -> DataFrame:
@@ -156,7 +156,8 @@ def earner_period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(TripTables(spark, tables_dir, materialize=True).relations())
+    t = TripTables(spark, tables_dir, materialize=("clean", "daily", "sessions"))
+    return quality.quality_report(t.relations())
 
 
 def trip_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +210,7 @@ def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overwork_revenue_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir, materialize=True)
+    t = TripTables(spark, tables_dir, materialize=("clean",))
     return insights.overwork_revenue_overlap(t.overworkers, t.earners)
 
 
@@ -218,22 +219,22 @@ def efficient_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def efficient_earner_trip_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir, materialize=True)
+    t = TripTables(spark, tables_dir, materialize=("clean",))
     return insights.efficient_earner_trip_patterns(t.clean, insights.efficient_earners(t.earners), t.earners)
 
 
 def overwork_revenue_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir, materialize=True)
+    t = TripTables(spark, tables_dir, materialize=("clean",))
     return insights.overwork_revenue_correlation(t.overworkers, t.earners)
 
 
 def overworker_session_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir, materialize=True)
+    t = TripTables(spark, tables_dir, materialize=("sessions",))
     return insights.overworker_session_details(t.sessions, t.overworkers)
 
 
 def company_long_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir, materialize=True)
+    t = TripTables(spark, tables_dir, materialize=("clean",))
     return insights.company_long_shifts(t.sessions, t.daily)
 
 
@@ -427,14 +428,14 @@ def stream_trip_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected fleet trips, revenue and active taxis for the coming two weeks."""
-    t = TripTables(spark, tables_dir, materialize=True)
+    t = TripTables(spark, tables_dir, materialize=("daily",))
     fleet = holidays.fleet_daily_metrics(t.daily)
     return forecast.daily_demand_forecast(fleet, t.impact, t.calendar)
 
 
 def holiday_supply_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected active taxis and trips on each coming calendar holiday."""
-    t = TripTables(spark, tables_dir, materialize=True)
+    t = TripTables(spark, tables_dir, materialize=("daily",))
     fleet = holidays.fleet_daily_metrics(t.daily)
     return forecast.holiday_supply_forecast(fleet, t.impact, t.calendar)
 

@@ -10,6 +10,7 @@ D = dt.date.fromisoformat
 
 
 def _daily_rows(spark, rows):
+    # Made-up taxi-day rows; unspecified columns are null or neutral.
     base = {c: None for c in DAILY_COLUMNS}
     out = []
     for r in rows:
