@@ -49,11 +49,14 @@ DAILY_COLUMNS = [
 
 
 def first_company(trips: DataFrame) -> DataFrame:
-    """Per taxi and start date: the smallest non-null clean company (byte order)."""
-    return (
-        trips.filter(F.col("taxi_company").isNotNull())
-        .groupBy("taxi_id", event_date("trip_start_timestamp").alias("trip_date"))
-        .agg(F.min("taxi_company").alias("taxi_company"))
+    """Per taxi and start date: the smallest non-null clean company (byte order).
+
+    `min` skips nulls, so no filter is needed; a filter here would be pushed
+    below the clean-trip distinct and stop Spark from sharing that shuffle
+    with the other aggregate over the same trips.
+    """
+    return trips.groupBy("taxi_id", event_date("trip_start_timestamp").alias("trip_date")).agg(
+        F.min("taxi_company").alias("taxi_company")
     )
 
 

@@ -116,15 +116,17 @@ def top_companies(clean: DataFrame) -> DataFrame:
 
 def popular_community_areas(clean: DataFrame) -> DataFrame:
     """Community areas by distinct pickups and drop-offs, with dense ranks."""
+    # Null areas are dropped after aggregating, so both aggregates read the
+    # same clean-trip shuffle instead of each pushing its own filter below it.
     pickups = (
-        clean.filter(F.col("pickup_community_area").isNotNull())
-        .groupBy(F.col("pickup_community_area").alias("community_area"))
+        clean.groupBy(F.col("pickup_community_area").alias("community_area"))
         .agg(F.count_distinct("unique_key").alias("pickups"))
+        .filter(F.col("community_area").isNotNull())
     )
     dropoffs = (
-        clean.filter(F.col("dropoff_community_area").isNotNull())
-        .groupBy(F.col("dropoff_community_area").alias("community_area"))
+        clean.groupBy(F.col("dropoff_community_area").alias("community_area"))
         .agg(F.count_distinct("unique_key").alias("dropoffs"))
+        .filter(F.col("community_area").isNotNull())
     )
     areas = pickups.join(dropoffs, "community_area", "full").select(
         "community_area",
