@@ -95,6 +95,11 @@ class TripTables:
     def impact(self) -> DataFrame:
         return holidays.holiday_impact(self.daily)
 
+    @cached_property
+    def impact_rows(self) -> DataFrame:
+        # The same rows unsorted, for jobs that aggregate or join them.
+        return holidays.holiday_impact_rows(self.daily)
+
     def relations(self) -> dict[str, DataFrame]:
         return {
             "clean_trips": self.clean,
@@ -140,7 +145,7 @@ def fleet_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holiday_impact_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return holidays.holiday_impact_by_name(TripTables(spark, tables_dir).impact)
+    return holidays.holiday_impact_by_name(TripTables(spark, tables_dir).impact_rows)
 
 
 def top_tip_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,14 +435,14 @@ def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected fleet trips, revenue and active taxis for the coming two weeks."""
     t = TripTables(spark, tables_dir, materialize=("daily",))
     fleet = holidays.fleet_daily_metrics(t.daily)
-    return forecast.daily_demand_forecast(fleet, t.impact, t.calendar)
+    return forecast.daily_demand_forecast(fleet, t.impact_rows, t.calendar)
 
 
 def holiday_supply_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected active taxis and trips on each coming calendar holiday."""
     t = TripTables(spark, tables_dir, materialize=("daily",))
     fleet = holidays.fleet_daily_metrics(t.daily)
-    return forecast.holiday_supply_forecast(fleet, t.impact, t.calendar)
+    return forecast.holiday_supply_forecast(fleet, t.impact_rows, t.calendar)
 
 
 def hourly_supply_gap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,8 +120,8 @@ def holiday_timeline(impact: DataFrame) -> DataFrame:
     return impact.orderBy("trip_date")
 
 
-def holiday_impact(daily: DataFrame, lookback_days: int = 28) -> DataFrame:
-    """Each holiday with trips against the mean of its preceding ordinary days.
+def holiday_impact_rows(daily: DataFrame, lookback_days: int = 28) -> DataFrame:
+    """The holiday impact rows in no particular order (for further processing).
 
     Baseline days are dates in the lookback window that have trips and are
     not holidays; a holiday with none keeps its row with null baselines.
@@ -133,22 +133,26 @@ def holiday_impact(daily: DataFrame, lookback_days: int = 28) -> DataFrame:
     ordinary = non_holiday_days(fleet, holidays)
     baseline = holiday_baseline(lookback_join(holidays, ordinary, lookback_days))
     joined = holiday_metrics(holidays, fleet, baseline)
-    return holiday_timeline(
-        joined.select(
-            "trip_date",
-            "holiday_name",
-            F.date_sub("trip_date", lookback_days).alias("baseline_period_start"),
-            F.date_sub("trip_date", 1).alias("baseline_period_end"),
-            *[m for m, _ in BASELINE_METRICS],
-            *[f"baseline_4w_avg_daily_{name}" for _, name in BASELINE_METRICS],
-            *[
-                pct_change(m, f"baseline_4w_avg_daily_{name}").alias(f"pct_change_{name}")
-                for m, name in BASELINE_METRICS
-            ],
-        )
+    return joined.select(
+        "trip_date",
+        "holiday_name",
+        F.date_sub("trip_date", lookback_days).alias("baseline_period_start"),
+        F.date_sub("trip_date", 1).alias("baseline_period_end"),
+        *[m for m, _ in BASELINE_METRICS],
+        *[f"baseline_4w_avg_daily_{name}" for _, name in BASELINE_METRICS],
+        *[
+            pct_change(m, f"baseline_4w_avg_daily_{name}").alias(f"pct_change_{name}")
+            for m, name in BASELINE_METRICS
+        ],
     )
 
 
+def holiday_impact(daily: DataFrame, lookback_days: int = 28) -> DataFrame:
+    """Each holiday with trips against the mean of its preceding ordinary days,
+    in date order."""
+    return holiday_timeline(holiday_impact_rows(daily, lookback_days))
+
+
 def holiday_impact_by_name(impact: DataFrame) -> DataFrame:
     """Per holiday name: occurrences and mean changes (nulls left out)."""
     return impact.groupBy("holiday_name").agg(
