@@ -41,6 +41,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this store committed itself; reads of those skip the log.
+        self._committed: dict[tuple[str, str], str] = {}
 
     def _log(self, layer: str, name: str) -> str:
         return f"{self.root}/_commits/{layer}/{name}"
@@ -61,10 +63,13 @@ class TableStore:
         writer.parquet(path)
         record = self.spark.createDataFrame([(layer, name, version, path)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log(layer, name))
+        self._committed[(layer, name)] = path
         return path
 
     def path(self, layer: str, name: str) -> str | None:
         """Path of the newest committed version of `layer/name`, or None."""
+        if (layer, name) in self._committed:
+            return self._committed[(layer, name)]
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log(layer, name))
         except AnalysisException:  # nothing has been committed under this root
