@@ -3,7 +3,9 @@ tables (`taxi_trips.parquet`, `trip_updates.parquet`,
 `holiday_calendar.parquet`) and returns its result as a DataFrame.
 
 Jobs that store relations keep them below the session's shared folder
-(`spark.checkpoint.dir`), in a fresh run folder each time.
+(`spark.checkpoint.dir`): the builds in one warehouse per input folder, so
+that a later layer finds the stored output of an earlier one; incremental
+and streaming jobs in a fresh run folder, starting from a known base.
 """
 
 from __future__ import annotations
