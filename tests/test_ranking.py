@@ -1,5 +1,7 @@
 """The distributed rank path gives the same ranks as a whole-relation window."""
 
+import contextlib
+import io
 import random
 
 from pyspark.sql import Window
@@ -50,3 +52,12 @@ def test_small_relations_take_the_single_task_path(spark):
 def test_single_row_percentile_is_zero(spark):
     df = spark.createDataFrame([("x", 3.0)], "id string, a double")
     assert percent_rank_asc(df, "a", "p", single_task_rows=0).first().p == 0.0
+
+
+def test_distributed_path_never_uses_one_partition(spark):
+    df = _values(spark, n=500)
+    ranked = dense_ranks_desc(df, [("a", "ra")], single_task_rows=0)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        ranked.explain()
+    assert "SinglePartition" not in out.getvalue()
