@@ -53,7 +53,6 @@ class SegmentMemo:
     ):
         self.learn, self.forget, self.prefix, self.limit = learn, forget, prefix, limit
         self.segment = re.compile(f"[{white}]*[^{white}]+|[{white}]+")
-        self.ends_in_white = re.compile(f"[{white}]$")
         self._reset()
 
     def _reset(self) -> None:
@@ -61,17 +60,19 @@ class SegmentMemo:
         self.ends_white = np.zeros(0, bool)
 
     def _surface(self, key: str) -> str:
+        if key[:1] not in (" ", "\n"):
+            return " " + key
         for mark, lead in ((ANY, ""), (ANY_AT_START, self.prefix), (TEXT_START, self.prefix)):
             if key.startswith(mark):
                 return lead + key[len(mark) :]
-        return key if key.startswith(LINE_START) else " " + key
+        return key
 
     def _look_up(self, keys: list[str]) -> np.ndarray:
         found = np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys))
         if self.numbers.new:
             surfaces = [self._surface(k) for k in self.numbers.new]
             self.numbers.new.clear()
-            ending = np.fromiter((not s or self.ends_in_white.search(s) is not None for s in surfaces), bool, len(surfaces))
+            ending = np.fromiter((s[-1:].isspace() or not s for s in surfaces), bool, len(surfaces))
             self.ends_white = np.concatenate([self.ends_white, ending])
             self.learn(surfaces)
         return found
