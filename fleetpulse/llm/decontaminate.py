@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.text import lower_ascii, text_key, text_or_empty
+from fleetpulse.llm.skew import one_row_per_salt, salt, salts_seen
+from fleetpulse.llm.text import free_name, lower_ascii, text_key, text_or_empty
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RAW_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -137,9 +138,13 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id",
         text_key(text_or_empty()).alias("key"),
         F.size(_words(text_or_empty(), RAW_SEPARATORS)).cast("long").alias("n_words"),
+        salt("doc_id").alias("salt"),
     )
     no_names = F.array().cast("array<string>")
-    return counted.join(_text_hits(documents, benchmark), "key", "left").select(
+    # Many documents may share one contaminated text.
+    copies = counted.groupBy("key").agg(salts_seen().alias("salts"))
+    hits = one_row_per_salt(copies.join(_text_hits(documents, benchmark), "key"))
+    return counted.join(hits, ["key", "salt"], "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
@@ -151,5 +156,6 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns kept, that share no window with the benchmark."""
-    hits = _text_hits(documents, benchmark).select(F.col("key").alias("hit_key"))
-    return documents.join(hits, text_key(text_or_empty()) == F.col("hit_key"), "left_anti")
+    hit = free_name(documents, "hit_key")
+    hits = _text_hits(documents, benchmark).select(F.col("key").alias(hit))
+    return documents.join(hits, text_key(text_or_empty()) == F.col(hit), "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.skew import one_row_per_salt, salt, salts_seen
 from fleetpulse.llm.storage import stored
-from fleetpulse.llm.text import lower_ascii, text_or_empty
+from fleetpulse.llm.text import free_name, lower_ascii, text_or_empty
 
 EXACT_DUPLICATES_SQL = """
 WITH digests AS (
@@ -102,11 +102,12 @@ class DigestIndex:
 
 def drop_duplicates(documents: DataFrame, index: DigestIndex) -> DataFrame:
     """The rows of a delivery that stay, with all their columns."""
-    keys = ["doc_id", "digest"]
-    decisions = index.add(documents)
-    kept = decisions.filter("kept").select(
-        F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest")
+    digest, kept_id, kept_digest = (free_name(documents, n) for n in ("digest", "kept_id", "kept_digest"))
+    kept = (
+        index.add(documents)
+        .filter("kept")
+        .select(F.col("doc_id").alias(kept_id), F.unhex("text_sha256").alias(kept_digest))
     )
-    rows = documents.withColumn("digest", text_digest())
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(keys).drop("digest")
+    rows = documents.withColumn(digest, text_digest())
+    same = F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(digest) == F.col(kept_digest))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)

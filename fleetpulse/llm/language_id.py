@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.text import free_name
+
 LONGEST_GRAM = 3
 SLOTS = 1 << 14
 UNDETERMINED = "und"
@@ -130,14 +132,16 @@ def learn_languages(
     return fit(present, [r.lang for r in rows], landmarks, ridge)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to every row, from its whole text only.
+def identify_languages(
+    documents: DataFrame, model: LanguageModel | None, to: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """Add the language (lang_pred) and its score (0 to 1) to every row, from its whole text only.
 
     Text that is null or has no letter is `und` with score 0, as is all text
     if there is no model. All other columns stay; ones of these names are
     replaced.
     """
-    kept = documents.drop("lang_pred", "score")
+    kept = documents.drop(*to)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = model.scorer() if model else None
@@ -153,11 +157,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
                 sure += np.where(known, values.max(axis=1).clip(0, 1), 0.0).tolist()
             yield pa.record_batch(
                 [*batch.columns, pa.array(found, pa.string()), pa.array(sure, pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"],
+                [*batch.schema.names, *to],
             )
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(predict, f"{schema}, lang_pred string, score double")
+    return kept.mapInArrow(predict, f"{schema}, `{to[0]}` string, `{to[1]}` double")
 
 
 def document_languages(documents: DataFrame) -> DataFrame:
@@ -178,5 +182,6 @@ def drop_unidentified(documents: DataFrame, min_score: float = 0.2) -> DataFrame
     model = learn_languages(documents)
     if model is None:
         return documents.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(documents, model)
-    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select(*documents.columns)
+    language, score = free_name(documents, "lang_pred"), free_name(documents, "score")
+    found = identify_languages(documents, model, (language, score))
+    return found.filter((F.col(language) != UNDETERMINED) & (F.col(score) >= min_score)).select(*documents.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -26,3 +26,11 @@ def lower_ascii(text: Column) -> Column:
 def text_key(text: Column) -> Column:
     """A 16-byte key that stands for a whole text."""
     return F.unhex(F.md5(text))
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `table` has it."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
