@@ -49,9 +49,26 @@ def weekday_name(c: str | Column) -> Column:
     return F.date_format(_col(c), "EEEE")
 
 
+def wall_clock_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-free timestamp.
+
+    Built from date and time fields: `timestamp_diff` would read the timestamp
+    in the session's time zone, where a day may have 23 or 25 hours.
+    """
+    c = _col(c)
+    minutes = (F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def clock_hour(c: str | Column) -> Column:
+    """A zone-free timestamp cut to its hour, in any session time zone."""
+    return F.to_date(_col(c)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(_col(c)))
+
+
 def elapsed_minutes(start: str | Column, end: str | Column) -> Column:
     """Whole minutes from `start` to `end`, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", _col(start), _col(end))
+    micros = wall_clock_micros(end) - wall_clock_micros(start)
+    return F.when(micros < 0, F.ceil(micros / 60_000_000)).otherwise(F.floor(micros / 60_000_000))
 
 
 def elapsed_hours(start: str | Column, end: str | Column) -> Column:

@@ -118,28 +118,41 @@ def load_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TripTables(spark, tables_dir).calendar
 
 
+def _store_and_check(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Replace a stored relation, check it, and return it as stored."""
+    wh = project_warehouse(spark, tables_dir)
+    stored = wh.store_relation(name, df)
+    wh.record_checks(name, stored)
+    return stored
+
+
 def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TripTables(spark, tables_dir).clean
+    """Publish the clean trips as the staging view, without a copy, and check them."""
+    wh = project_warehouse(spark, tables_dir)
+    clean = _publish_staging(spark, wh, TripTables(spark, tables_dir))
+    wh.record_checks("clean_trips", clean)
+    return clean
 
 
 def taxi_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TripTables(spark, tables_dir).daily
+    return _store_and_check(spark, tables_dir, "taxi_daily_metrics", TripTables(spark, tables_dir).daily)
 
 
 def work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TripTables(spark, tables_dir).sessions
+    return _store_and_check(spark, tables_dir, "work_sessions", TripTables(spark, tables_dir).sessions)
 
 
 def earner_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TripTables(spark, tables_dir).earners
+    return _store_and_check(spark, tables_dir, "earner_leaderboard", TripTables(spark, tables_dir).earners)
 
 
 def overworker_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TripTables(spark, tables_dir).overworkers
+    return _store_and_check(spark, tables_dir, "overworker_scores", TripTables(spark, tables_dir).overworkers)
 
 
 def holiday_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TripTables(spark, tables_dir).impact
+    impact = TripTables(spark, tables_dir).impact_rows
+    return holidays.holiday_timeline(_store_and_check(spark, tables_dir, "holiday_impact", impact))
 
 
 def fleet_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +259,7 @@ def company_long_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_active_taxis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_daily_active_taxis(TripTables(spark, tables_dir).clean)
+    return approx.approx_daily_active_taxis(cleaning.valid_trips(TripTables(spark, tables_dir).raw))
 
 
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,13 +272,18 @@ def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> D
 _STAGING_SOURCE = "fleetpulse.staging.source"
 
 
+def _absolute(folder: str) -> str:
+    """One name for a folder; a URI is one already."""
+    return folder if "://" in folder else os.path.abspath(folder)
+
+
 def project_warehouse(spark: SparkSession, tables_dir: str) -> builds.Warehouse:
     """The warehouse of one input folder, below the shared folder.
 
     Layered builds of the same inputs share it, so a later layer finds the
     stored output of an earlier one.
     """
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(_absolute(tables_dir).encode()).hexdigest()[:12]
     return builds.Warehouse(spark, TableStore(spark, f"{shared_root(spark)}/fleetpulse/{key}"))
 
 
@@ -277,13 +295,13 @@ def run_warehouse(spark: SparkSession, name: str) -> builds.Warehouse:
 
 def _publish_staging(spark: SparkSession, wh: builds.Warehouse, t: TripTables) -> DataFrame:
     clean = wh.publish_staging(t.raw)
-    spark.conf.set(_STAGING_SOURCE, os.path.abspath(t.tables_dir))
+    spark.conf.set(_STAGING_SOURCE, _absolute(t.tables_dir))
     return clean
 
 
 def _staging_for(spark: SparkSession, wh: builds.Warehouse, t: TripTables) -> DataFrame:
     """The published staging view, published first if it shows other inputs."""
-    if spark.conf.get(_STAGING_SOURCE, None) == os.path.abspath(t.tables_dir) and (
+    if spark.conf.get(_STAGING_SOURCE, None) == _absolute(t.tables_dir) and (
         spark.catalog.tableExists(wh.staging_view)
     ):
         return wh.staging()
@@ -300,14 +318,14 @@ def build_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TripTables(spark, tables_dir)
     wh = project_warehouse(spark, tables_dir)
     out = builds.build_all_models(wh, t.raw, t.calendar)
-    spark.conf.set(_STAGING_SOURCE, os.path.abspath(t.tables_dir))
+    spark.conf.set(_STAGING_SOURCE, _absolute(t.tables_dir))
     return out
 
 
 def gated_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TripTables(spark, tables_dir)
     out = builds.gated_build(project_warehouse(spark, tables_dir), t.raw, t.calendar)
-    spark.conf.set(_STAGING_SOURCE, os.path.abspath(t.tables_dir))
+    spark.conf.set(_STAGING_SOURCE, _absolute(t.tables_dir))
     return out
 
 
@@ -315,7 +333,7 @@ def build_staging_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TripTables(spark, tables_dir)
     wh = project_warehouse(spark, tables_dir)
     out = builds.build_staging_layer(wh, t.raw)
-    spark.conf.set(_STAGING_SOURCE, os.path.abspath(t.tables_dir))
+    spark.conf.set(_STAGING_SOURCE, _absolute(t.tables_dir))
     return out
 
 

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.columns import elapsed_hours
+from fleetpulse.functions.columns import elapsed_hours, wall_clock_micros
 
 START, END, KEY, TAXI = "trip_start_timestamp", "trip_end_timestamp", "unique_key", "taxi_id"
 
@@ -43,11 +43,6 @@ def _order_key() -> Column:
     return F.struct(F.col(START), F.col(END).isNull(), F.col(END), F.col(KEY))
 
 
-def _micros(c: str) -> Column:
-    # Zone-free microseconds since 1970; monotone in the stored wall-clock time.
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
-
-
 def _hot_taxis(trips: DataFrame, rows_per_chunk: int, max_hot_taxis: int) -> DataFrame:
     stats = trips.groupBy(TAXI).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -61,8 +56,8 @@ def _hot_taxis(trips: DataFrame, rows_per_chunk: int, max_hot_taxis: int) -> Dat
         .select(
             TAXI,
             F.ceil(F.col("_n") / F.lit(rows_per_chunk)).cast("long").alias("_chunks"),
-            _micros("_t0").alias("_t0us"),
-            (_micros("_t1") - _micros("_t0") + F.lit(1)).alias("_span"),
+            wall_clock_micros("_t0").alias("_t0us"),
+            (wall_clock_micros("_t1") - wall_clock_micros("_t0") + F.lit(1)).alias("_span"),
         )
     )
 
@@ -81,7 +76,7 @@ def sessionize(
     """
     columns = trips.columns
     hot = _hot_taxis(trips, rows_per_chunk, max_hot_taxis)
-    start_us = _micros(START)
+    start_us = wall_clock_micros(START)
     rows = trips.join(F.broadcast(hot), TAXI, "left").withColumn(
         "_chunk",
         F.when(F.col("_chunks").isNull(), F.lit(-1).cast("long")).otherwise(

@@ -9,14 +9,17 @@ from fleetpulse.functions.columns import event_date
 from fleetpulse.plans.leaderboards import sessions_in_period
 
 
-def approx_daily_active_taxis(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_taxis(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct taxis per start date from a HyperLogLog++ sketch.
 
+    Repeated rows do not change a sketch, so valid trips need no
+    de-duplication first.
+
     The sketch per date is fixed-size, so the partial aggregate ships a few
     kilobytes per date and task however many taxis there are. With a
     relative standard deviation of 1%, a 5% error is five deviations out.
     """
-    return clean.groupBy(event_date("trip_start_timestamp").alias("trip_date")).agg(
+    return valid.groupBy(event_date("trip_start_timestamp").alias("trip_date")).agg(
         F.approx_count_distinct("taxi_id", rsd).cast("double").alias("est_active_taxis")
     )
 

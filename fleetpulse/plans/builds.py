@@ -9,6 +9,7 @@ or completely replaced.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -20,6 +21,8 @@ from fleetpulse.plans import cleaning, daily, holidays, leaderboards, quality, s
 from fleetpulse.sources.store import TableStore, publish_view
 
 SEED, STAGING, INTERMEDIATE, MART = "seed", "staging", "intermediate", "mart"
+CHECKS = "checks"
+log = logging.getLogger(__name__)
 CALENDAR = "holiday_calendar"
 
 # relation -> (layer, relations it reads)
@@ -89,6 +92,12 @@ class Warehouse:
         self.store.write(df, layer, name)
         return self.store.read(layer, name)
 
+    def record_checks(self, name: str, df: DataFrame) -> None:
+        """Run a relation's declared checks, store their outcome and log failures."""
+        self.store.write(quality.relation_checks(name, df), CHECKS, name)
+        for row in self.store.read(CHECKS, name).filter(~F.col("passed")).collect():
+            log.warning("%s.%s: %d rows fail %s", name, row.column_name, row.failures, row.check_name)
+
     def read(self, name: str) -> DataFrame:
         if name == "clean_trips":
             return self.staging()

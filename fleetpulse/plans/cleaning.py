@@ -68,14 +68,18 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def valid_trips(raw: DataFrame, min_trip_seconds: int = 30) -> DataFrame:
+    """Validated, normalised trips, exact repeats included."""
+    return normalise(drop_uncharged_trips(drop_short_trips(require_fields(raw), min_trip_seconds)))
+
+
 def clean_trips(raw: DataFrame, min_trip_seconds: int = 30) -> DataFrame:
     """Validated, normalised trips with exact repeats removed.
 
     De-duplication is over whole rows after normalisation: two rows with one
     trip key and different values both survive.
     """
-    valid = drop_uncharged_trips(drop_short_trips(require_fields(raw), min_trip_seconds))
-    return dedupe_rows(normalise(valid))
+    return dedupe_rows(valid_trips(raw, min_trip_seconds))
 
 
 REJECT_REASONS = ["blank_unique_key", "blank_taxi_id", "missing_start", "short_trip", "no_charge", "kept"]

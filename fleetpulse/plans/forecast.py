@@ -122,7 +122,8 @@ def holiday_supply_forecast(
         .crossJoin(F.broadcast(overall))
         .crossJoin(F.broadcast(ordinary))
     )
-    same = F.col("past_occurrences").isNotNull()
+    # A holiday seen before may still lack a baseline to compare it with.
+    same = F.col("past_occurrences").isNotNull() & F.col("_name_trips").isNotNull()
     taxis_effect = F.when(same, F.col("_name_active_taxis")).otherwise(F.col("_all_active_taxis"))
     trips_effect = F.when(same, F.col("_name_trips")).otherwise(F.col("_all_trips"))
     return out.select(

@@ -4,7 +4,7 @@ efficiency relate to earnings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import (
@@ -240,15 +240,16 @@ def overwork_revenue_correlation(scores: DataFrame, earners: DataFrame) -> DataF
     both = scores.select("taxi_id", "overworker_score", "total_working_hours").join(
         earners.select("taxi_id", "total_revenue"), "taxi_id"
     )
-    agg = both.agg(
+
+    def correlation(x: str, y: str) -> Column:
+        # F.corr divides by zero where all values are equal.
+        x_known, y_known = F.when(F.col(y).isNotNull(), F.col(x)), F.when(F.col(x).isNotNull(), F.col(y))
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x_known) * F.stddev_pop(y_known))
+
+    return both.agg(
         F.count(F.lit(1)).cast("long").alias("taxis"),
-        F.corr("overworker_score", "total_revenue").alias("_c1"),
-        F.corr("total_working_hours", "total_revenue").alias("_c2"),
-    )
-    return agg.select(
-        "taxis",
-        F.when(~F.isnan("_c1"), F.col("_c1")).alias("corr_score_revenue"),
-        F.when(~F.isnan("_c2"), F.col("_c2")).alias("corr_hours_revenue"),
+        correlation("overworker_score", "total_revenue").alias("corr_score_revenue"),
+        correlation("total_working_hours", "total_revenue").alias("corr_hours_revenue"),
     )
 
 

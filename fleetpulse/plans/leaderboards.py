@@ -351,51 +351,39 @@ FROM ratios r, period
 
 
 def _overworkers_sql(sessions_sql: str) -> str:
+    start = "CAST(session_start_timestamp AS DATE)"
     return f"""
-WITH work_sessions AS ({sessions_sql}),
-period AS (
-    SELECT CAST(max(CAST(session_start_timestamp AS DATE)) - INTERVAL 3 MONTH AS DATE)
-               AS period_start_date,
-           max(CAST(session_start_timestamp AS DATE)) AS period_end_date
-    FROM work_sessions
-),
-totals AS (
-    SELECT taxi_id, CAST(count(*) AS BIGINT) AS total_sessions,
-        CAST(sum({minutes('session_start_timestamp', 'session_end_timestamp')}) AS DOUBLE) / 60
-            AS total_working_hours,
-        max(session_duration_hours) AS max_working_hours,
-        CAST(sum(total_trips) AS BIGINT) AS total_trips,
-        CAST(sum(CAST(round(break_before_session_hours * 60) AS BIGINT)) AS DOUBLE) / 60 AS break_sum,
-        min(break_before_session_hours) AS min_break_hours,
-        CAST(sum(is_long_shift) AS BIGINT) AS long_shift_count,
-        CAST(sum(is_short_break) AS BIGINT) AS short_break_count
-    FROM work_sessions, period
-    WHERE CAST(session_start_timestamp AS DATE) >= period.period_start_date
-    GROUP BY taxi_id
-),
-ranked AS (
-    SELECT *,
-        {div('total_working_hours', 'total_sessions')} AS working_hours_per_session,
-        {div('total_trips', 'total_sessions')} AS trips_per_session,
-        {div('break_sum', 'total_sessions')} AS avg_break_hours,
-        {div('long_shift_count', 'total_sessions')} AS long_shift_pct,
-        {div('short_break_count', 'total_sessions')} AS short_break_pct,
-        percent_rank() OVER (ORDER BY total_working_hours ASC NULLS FIRST)
-            AS total_working_hours_percentile
-    FROM totals
-),
-scored AS (
-    SELECT *, total_working_hours_percentile * CAST(0.5 AS DOUBLE)
-              + long_shift_pct * CAST(0.3 AS DOUBLE)
+SELECT *, CAST(dense_rank() OVER (ORDER BY overworker_score DESC) AS INTEGER) AS overworker_rank
+FROM (
+    SELECT *, total_working_hours_percentile * CAST(0.5 AS DOUBLE) + long_shift_pct * CAST(0.3 AS DOUBLE)
               + short_break_pct * CAST(0.2 AS DOUBLE) AS overworker_score
-    FROM ranked WHERE long_shift_pct >= 0.3 AND short_break_count > 0
+    FROM (
+        SELECT period_start_date, period_end_date, taxi_id,
+               count(*) AS total_sessions,
+               sum(worked) / 60.0::DOUBLE AS total_working_hours,
+               max(session_duration_hours) AS max_working_hours,
+               CAST(sum(total_trips) AS BIGINT) AS total_trips,
+               sum(worked) / 60.0::DOUBLE / count(*) AS working_hours_per_session,
+               {div('sum(total_trips)', 'count(*)')} AS trips_per_session,
+               sum(idle) / 60.0::DOUBLE / count(*) AS avg_break_hours,
+               min(break_before_session_hours) AS min_break_hours,
+               CAST(sum(is_long_shift) AS BIGINT) AS long_shift_count,
+               {div('sum(is_long_shift)', 'count(*)')} AS long_shift_pct,
+               CAST(sum(is_short_break) AS BIGINT) AS short_break_count,
+               {div('sum(is_short_break)', 'count(*)')} AS short_break_pct,
+               percent_rank() OVER (ORDER BY sum(worked) NULLS FIRST) AS total_working_hours_percentile
+        FROM (
+            SELECT *, max({start}) OVER () AS period_end_date,
+                   CAST(max({start}) OVER () - INTERVAL 3 MONTH AS DATE) AS period_start_date,
+                   {minutes('session_start_timestamp', 'session_end_timestamp')} AS worked,
+                   round(break_before_session_hours * 60) AS idle
+            FROM ({sessions_sql})
+            QUALIFY {start} >= period_start_date
+        )
+        GROUP BY period_start_date, period_end_date, taxi_id
+    )
+    WHERE long_shift_pct >= 0.3 AND short_break_count > 0
 )
-SELECT period.period_start_date, period.period_end_date, s.taxi_id, s.total_sessions,
-    s.total_working_hours, s.max_working_hours, s.total_trips, s.working_hours_per_session,
-    s.trips_per_session, s.avg_break_hours, s.min_break_hours, s.long_shift_count, s.long_shift_pct,
-    s.short_break_count, s.short_break_pct, s.total_working_hours_percentile, s.overworker_score,
-    CAST(dense_rank() OVER (ORDER BY s.overworker_score DESC NULLS LAST) AS INTEGER) AS overworker_rank
-FROM scored s, period
 """
 
 

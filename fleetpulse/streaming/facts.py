@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.columns import MONEY_SCALE, event_date, to_fixed
+from fleetpulse.functions.columns import MONEY_SCALE, clock_hour, event_date, to_fixed
 from fleetpulse.plans import daily, sessions
 from fleetpulse.plans.cleaning import CLEAN_TRIPS_SQL
 from fleetpulse.plans.sqltext import fixed
@@ -69,7 +69,7 @@ HOURLY_COLUMNS = ["window_start", "window_end", "trips", "active_taxis", "total_
 
 def hourly_stream_totals(clean_rows: DataFrame) -> DataFrame:
     """Running per-hour trips, active taxis and revenue from clean rows."""
-    hour = F.date_trunc("hour", F.col("trip_start_timestamp")).cast("timestamp_ntz")
+    hour = clock_hour("trip_start_timestamp")
     items = _items(clean_rows.withColumn("window_start", hour), ["window_start"], [ROW, KEY, TAXI])
     revenue = to_fixed("fare") + to_fixed("tips") + to_fixed("tolls") + to_fixed("extras")
     return items.groupBy("window_start").agg(
