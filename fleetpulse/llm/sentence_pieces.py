@@ -21,6 +21,8 @@ from fleetpulse.llm.segments import Runs, SegmentMemo, by_size, upto
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 CELLS = 200_000
+#: Tokens; their bytes take some 30 times their size while they are gathered.
+DECODED_AT_ONCE = 400_000
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -183,7 +185,12 @@ def decode_tokens(encoded: DataFrame, model_file: str, ids: str = "token_ids", t
         for batch in batches:
             lists = batch.column(ids)
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            texts = codec.decode(lists.flatten().to_numpy(zero_copy_only=False), ends)
+            tokens, texts = lists.flatten().to_numpy(zero_copy_only=False), []
+            while len(texts) < len(ends):
+                first = len(texts)
+                begin = int(ends[first - 1]) if first else 0
+                last = max(first + 1, int(np.searchsorted(ends, begin + DECODED_AT_ONCE, side="right")))
+                texts += codec.decode(tokens[begin : ends[last - 1]], ends[first:last] - begin)
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, to])
 
     return kept.mapInArrow(decode, T.StructType([*kept.schema, T.StructField(to, T.StringType())]))
