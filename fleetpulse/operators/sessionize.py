@@ -1,26 +1,20 @@
-"""Skew-aware sessionization: each trip's previous trip and its session.
+"""Sessionization: each trip's previous trip and its session.
 
 Sessions are defined over the order of one taxi's trips (start, then end
 with nulls last, then trip key). The obvious plan, a window partitioned by
 taxi, sorts every taxi's whole history in one task; a shared placeholder
 vehicle can hold a large share of all trips, so that task would not scale.
 
-The plan here is two-level:
-
-* Taxis with more than `rows_per_chunk` trips are "hot". There are at most
-  `max_hot_taxis` of them (the busiest), so their list is broadcast. Each hot
-  taxi's time span is cut into about count / rows_per_chunk chunks by start
-  time; every other taxi is one chunk (numbered -1). Chunks follow the
-  trip order.
-* Level 0: a window partitioned by (taxi, chunk) finds each trip's previous
-  trip and numbers the sessions opened inside the chunk.
-* Level 1: one summary row per chunk of a hot taxi (first start, last end,
-  sessions opened) is windowed per taxi to find what precedes each chunk and
-  how many sessions were opened before it. These rows are few.
-* The summaries join back on (taxi, chunk), which the rows are already
-  partitioned by, and fix the first trip of each chunk.
-
-Hot taxis beyond `max_hot_taxis` are still handled exactly, as one chunk.
+The plan here works in two levels, the same way for every taxi:
+
+* Inside each taxi-day a window finds each trip's previous trip and numbers
+  the sessions opened there. A taxi's days follow its trip order.
+* One summary row per taxi-day (first start, last end, sessions opened) is
+  windowed per taxi, to find what precedes each day and how many sessions were
+  opened before it. A taxi has at most one such row per date, however many
+  trips it reports.
+* The summaries join back on taxi and day, which the trips are already
+  partitioned by, and settle the first trip of each day.
 """
 
 from __future__ import annotations
@@ -28,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.columns import elapsed_hours, wall_clock_micros
+from fleetpulse.functions.columns import elapsed_hours, event_date
 
 START, END, KEY, TAXI = "trip_start_timestamp", "trip_end_timestamp", "unique_key", "taxi_id"
 
@@ -43,105 +37,49 @@ def _order_key() -> Column:
     return F.struct(F.col(START), F.col(END).isNull(), F.col(END), F.col(KEY))
 
 
-def _hot_taxis(trips: DataFrame, rows_per_chunk: int, max_hot_taxis: int) -> DataFrame:
-    stats = trips.groupBy(TAXI).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(START).alias("_t0"),
-        F.max(START).alias("_t1"),
-    )
-    return (
-        stats.filter(F.col("_n") > rows_per_chunk)
-        .orderBy(F.col("_n").desc(), F.col(TAXI))
-        .limit(max_hot_taxis)
-        .select(
-            TAXI,
-            F.ceil(F.col("_n") / F.lit(rows_per_chunk)).cast("long").alias("_chunks"),
-            wall_clock_micros("_t0").alias("_t0us"),
-            (wall_clock_micros("_t1") - wall_clock_micros("_t0") + F.lit(1)).alias("_span"),
-        )
-    )
-
-
-def sessionize(
-    trips: DataFrame,
-    gap_hours: float = 4.0,
-    rows_per_chunk: int = 1_000_000,
-    max_hot_taxis: int = 10_000,
-) -> DataFrame:
+def sessionize(trips: DataFrame, gap_hours: float = 4.0, ties: tuple[Column, ...] = ()) -> DataFrame:
     """Add previous_trip_end_timestamp, break_hours, is_session_start, session_id.
 
     A trip opens a session when it is its taxi's first, when the previous
     trip's end is null, or when the whole-minute gap in hours exceeds
-    `gap_hours`. session_id counts a taxi's sessions from 1.
+    `gap_hours`. session_id counts a taxi's sessions from 1. `ties` orders rows
+    that agree in start, end and trip key.
     """
     columns = trips.columns
-    hot = _hot_taxis(trips, rows_per_chunk, max_hot_taxis)
-    start_us = wall_clock_micros(START)
-    rows = trips.join(F.broadcast(hot), TAXI, "left").withColumn(
-        "_chunk",
-        F.when(F.col("_chunks").isNull(), F.lit(-1).cast("long")).otherwise(
-            F.floor(
-                (start_us - F.col("_t0us")).cast("double")
-                / F.col("_span").cast("double")
-                * F.col("_chunks").cast("double")
-            ).cast("long")
-        ),
-    )
 
-    # Level 0: inside each (taxi, chunk).
-    w = Window.partitionBy(TAXI, "_chunk").orderBy(*trip_order())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_lprev", F.lag(END).over(w)).withColumn("_rn", F.row_number().over(w))
-    local_break = elapsed_hours("_lprev", START)
+    def opens(previous_end: str, start: str) -> Column:
+        gap = elapsed_hours(previous_end, start)
+        return F.when(F.col(previous_end).isNull() | (gap > gap_hours), 1).otherwise(0)
+
+    # Inside each taxi-day.
+    day = Window.partitionBy(TAXI, "_day").orderBy(*trip_order(), *ties)
+    rows = trips.withColumn("_day", event_date(START)).withColumns(
+        {"_before": F.lag(END).over(day), "_first": F.row_number().over(day) == 1}
+    )
+    rows = rows.withColumn("_opens", F.when(F.col("_first"), 0).otherwise(opens("_before", START)))
     rows = rows.withColumn(
-        "_lopen",
-        F.when(F.col("_rn") == 1, F.lit(0))
-        .when(F.col("_lprev").isNull() | (local_break > F.lit(float(gap_hours))), F.lit(1))
-        .otherwise(F.lit(0)),
-    ).withColumn("_inner", F.sum("_lopen").over(running))
-
-    # Level 1: one row per chunk of a hot taxi. Other taxis are chunk -1; the
-    # filter is on a window partition column, so it runs below the window and
-    # this branch handles the hot taxis' rows only.
-    chunks = (
-        rows.filter(F.col("_chunk") >= 0)
-        .groupBy(TAXI, "_chunk")
-        .agg(
-            F.min(START).alias("_first_start"),
-            F.max_by(F.col(END), _order_key()).alias("_last_end"),
-            F.max("_inner").alias("_opened"),
-        )
+        "_opened", F.sum("_opens").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    w1 = Window.partitionBy(TAXI).orderBy("_chunk")
-    chunks = chunks.withColumn("_cprev", F.lag("_last_end").over(w1))
-    chunks = chunks.withColumn(
-        "_first_open",
-        F.when(
-            F.col("_cprev").isNull()
-            | (elapsed_hours("_cprev", "_first_start") > F.lit(float(gap_hours))),
-            F.lit(1),
-        ).otherwise(F.lit(0)),
+
+    # Between the days of a taxi.
+    days = rows.groupBy(TAXI, "_day").agg(
+        F.min(START).alias("_day_start"),
+        F.max_by(F.col(END), _order_key()).alias("_day_end"),
+        F.max("_opened").alias("_day_opened"),
     )
-    chunks = chunks.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum(F.col("_first_open") + F.col("_opened")).over(
-                w1.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select(TAXI, "_chunk", "_cprev", "_first_open", "_offset")
-
-    rows = rows.join(chunks, [TAXI, "_chunk"], "left")
-    first = F.col("_rn") == 1
-    prev_end = F.when(first, F.col("_cprev")).otherwise(F.col("_lprev"))
-    first_open = F.coalesce(F.col("_first_open"), F.lit(1))
-    return rows.select(
+    history = Window.partitionBy(TAXI).orderBy("_day")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_day_before", F.lag("_day_end").over(history))
+    days = days.withColumn("_day_opens", opens("_day_before", "_day_start"))
+    days = days.withColumn(
+        "_sessions_before", F.coalesce(F.sum(F.col("_day_opens") + F.col("_day_opened")).over(earlier), F.lit(0))
+    ).select(TAXI, "_day", "_day_before", "_day_opens", "_sessions_before")
+
+    previous_end = F.when(F.col("_first"), F.col("_day_before")).otherwise(F.col("_before"))
+    return rows.join(days, [TAXI, "_day"]).select(
         *columns,
-        prev_end.alias("previous_trip_end_timestamp"),
-        elapsed_hours(prev_end, F.col(START)).alias("break_hours"),
-        F.when(first, first_open == 1).otherwise(F.col("_lopen") == 1).alias("is_session_start"),
-        (F.coalesce(F.col("_offset"), F.lit(0)) + first_open + F.col("_inner"))
-        .cast("long")
-        .alias("session_id"),
+        previous_end.alias("previous_trip_end_timestamp"),
+        elapsed_hours(previous_end, F.col(START)).alias("break_hours"),
+        (F.when(F.col("_first"), F.col("_day_opens")).otherwise(F.col("_opens")) == 1).alias("is_session_start"),
+        (F.col("_sessions_before") + F.col("_day_opens") + F.col("_opened")).cast("long").alias("session_id"),
     )

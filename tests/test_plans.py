@@ -39,9 +39,3 @@ def test_trip_level_plans(spark, data_dir, name):
 def test_clean_scan_pushes_filters(spark, data_dir):
     plan = _plan(jobs.TripTables(spark, f"{data_dir}/sf0.001").clean)
     assert "GreaterThan(trip_seconds,30)" in plan and "IsNotNull(trip_start_timestamp)" in plan
-
-
-def test_session_plan_broadcasts_only_bounded_sides(spark, data_dir):
-    plan = _plan(jobs.TripTables(spark, f"{data_dir}/sf0.001").sessions)
-    # The busy-taxi list is capped by a limit before it is broadcast.
-    assert "TakeOrderedAndProject(limit=10000" in plan

@@ -1,4 +1,4 @@
-"""The distributed rank path gives the same ranks as a whole-relation window."""
+"""Distributed ranks give the same ranks as a whole-relation window."""
 
 import contextlib
 import io
@@ -22,7 +22,7 @@ def _values(spark, n=3000, seed=7):
 
 def test_dense_ranks_match_window(spark):
     df = _values(spark)
-    got = dense_ranks_desc(df, [("a", "ra"), ("b", "rb")], single_task_rows=0)
+    got = dense_ranks_desc(df, [("a", "ra"), ("b", "rb")])
     want = df.select(
         "id",
         F.dense_rank().over(Window.orderBy(F.col("a").desc_nulls_last())).cast("int").alias("ra"),
@@ -35,28 +35,21 @@ def test_dense_ranks_match_window(spark):
 
 def test_percent_rank_matches_window(spark):
     df = _values(spark)
-    got = percent_rank_asc(df, "a", "p", single_task_rows=0).select("id", "p")
+    got = percent_rank_asc(df, "a", "p").select("id", "p")
     want = df.select("id", F.percent_rank().over(Window.orderBy(F.col("a").asc_nulls_first())).alias("p"))
     joined = got.join(want.withColumnRenamed("p", "q"), "id")
     assert joined.count() == df.count()
     assert joined.filter(F.abs(F.col("p") - F.col("q")) > 1e-12).count() == 0
 
 
-def test_small_relations_take_the_single_task_path(spark):
-    df = _values(spark, n=50)
-    fast = dense_ranks_desc(df, [("a", "ra")]).select("id", "ra")
-    slow = dense_ranks_desc(df, [("a", "ra")], single_task_rows=0).select("id", "ra")
-    assert fast.exceptAll(slow).count() == 0
-
-
 def test_single_row_percentile_is_zero(spark):
     df = spark.createDataFrame([("x", 3.0)], "id string, a double")
-    assert percent_rank_asc(df, "a", "p", single_task_rows=0).first().p == 0.0
+    assert percent_rank_asc(df, "a", "p").first().p == 0.0
 
 
-def test_distributed_path_never_uses_one_partition(spark):
+def test_ranks_never_use_one_partition(spark):
     df = _values(spark, n=500)
-    ranked = dense_ranks_desc(df, [("a", "ra")], single_task_rows=0)
+    ranked = dense_ranks_desc(df, [("a", "ra")])
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         ranked.explain()

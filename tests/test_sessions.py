@@ -1,9 +1,11 @@
-"""Sessions on small made-up trips, and the chunked path for busy taxis."""
+"""Sessions on small made-up trips, and against one window per taxi."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.sessionize import sessionize
+from fleetpulse.functions.columns import elapsed_hours
+from fleetpulse.operators.sessionize import sessionize, trip_order
 from fleetpulse.plans import cleaning, leaderboards, sessions
 from fleetpulse.sources.readers import read_trips
 from tests.rows import trip, trips_df
@@ -64,9 +66,8 @@ def _close(a, b):
     )
 
 
-@pytest.mark.parametrize("rows_per_chunk", [1_000_000, 1])
-def test_sessions_match_hand_worked_answers(spark, rows_per_chunk):
-    got = _as_dict(sessions.work_sessions(_session_cases(spark), rows_per_chunk=rows_per_chunk))
+def test_sessions_match_hand_worked_answers(spark):
+    got = _as_dict(sessions.work_sessions(_session_cases(spark)))
     assert set(got) == set(EXPECTED)
     for k, v in EXPECTED.items():
         assert _close(got[k], v), (k, got[k], v)
@@ -86,15 +87,36 @@ def test_trip_sessions_open_each_session_once(spark):
     assert {r.n for r in opens.collect()} == {1}
 
 
+def _whole_history_sessions(trips):
+    """Sessions by one window over each taxi's whole history."""
+    order = Window.partitionBy("taxi_id").orderBy(*trip_order())
+    before = F.lag("trip_end_timestamp").over(order)
+    gap = elapsed_hours(before, F.col("trip_start_timestamp"))
+    numbered = trips.withColumns(
+        {
+            "previous_trip_end_timestamp": before,
+            "break_hours": gap,
+            "is_session_start": before.isNull() | (gap > 4),
+        }
+    )
+    return numbered.withColumn("session_id", F.sum(F.col("is_session_start").cast("long")).over(order))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_chunked_sessions_equal_unchunked(spark, data_dir, folder):
+def test_sessions_equal_one_window_per_taxi(spark, data_dir, folder):
     clean = cleaning.clean_trips(read_trips(spark, f"{data_dir}/{folder}/taxi_trips.parquet"))
-    trips = clean.select("unique_key", "taxi_id", "trip_start_timestamp", "trip_end_timestamp")
-    plain = sessionize(trips)
-    # Every taxi with more than 40 trips is split; only the 25 busiest are.
-    chunked = sessionize(trips, rows_per_chunk=40, max_hot_taxis=25)
-    assert plain.exceptAll(chunked).count() == 0
-    assert chunked.exceptAll(plain).count() == 0
+    trips = clean.select("unique_key", "taxi_id", "trip_start_timestamp", "trip_end_timestamp").distinct()
+    got, want = sessionize(trips), _whole_history_sessions(trips)
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
+
+
+def test_a_stray_early_trip_changes_no_other_session(spark):
+    stray = trip(key="early", taxi="A", start="1970-01-01 10:00", end="1970-01-01 10:30")
+    cases = _session_cases(spark)
+    got = _as_dict(sessions.work_sessions(cases.unionByName(cleaning.clean_trips(trips_df(spark, [stray])))))
+    assert got["A", 1][0] == 1
+    assert [got["A", n + 1][0] for n in (1, 2, 3)] == [EXPECTED["A", n][0] for n in (1, 2, 3)]
 
 
 def test_session_trip_counts_sum_to_clean_rows(spark, data_dir):
