@@ -27,6 +27,7 @@ from fleetpulse.plans import (
     incremental,
     insights,
     leaderboards,
+    operations,
     quality,
     sessions,
 )
@@ -400,6 +401,30 @@ def incremental_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame
     return wh.store_relation("work_sessions", refreshed)
 
 
+def apply_trip_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply trip_updates to the relations kept for deliveries, stored first if absent."""
+    t = TripTables(spark, tables_dir)
+    # Kept apart from the builds' warehouse, whose tables show the trips before delivery.
+    root = project_warehouse(spark, tables_dir).store.root
+    wh = builds.Warehouse(spark, TableStore(spark, f"{root}-delivered"))
+    if not wh.store.exists(builds.STAGING, "clean_trips"):
+        builds.store_first_build(wh, t.raw, t.calendar)
+    return builds.apply_trip_delivery(wh, t.updates)
+
+
+def refresh_dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the dashboard's five tables, all from one state of the trips."""
+    t = TripTables(spark, tables_dir, materialize=("daily", "sessions"))
+    results = {
+        "top_tip_earners": leaderboards.top_tip_earners(t.earners),
+        "top_overworkers": leaderboards.top_overworkers(t.overworkers),
+        "holiday_impact": t.impact,
+        "efficient_earners": insights.efficient_earners(t.earners),
+        "overwork_revenue_overlap": insights.overwork_revenue_overlap(t.overworkers, t.earners),
+    }
+    return builds.store_dashboard(project_warehouse(spark, tables_dir), results)
+
+
 # ---------------------------------------------------------------------------
 # Streaming jobs: each reads a table of the folder as a file stream and runs
 # until everything that has arrived is processed.
@@ -475,3 +500,36 @@ def session_length_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def taxi_company_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.taxi_company_switches(TripTables(spark, tables_dir).daily)
+
+
+# ---------------------------------------------------------------------------
+# Reports for steering the fleet.
+
+
+def company_overwork_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir, materialize=("sessions",))
+    return operations.company_overwork_ranking(t.clean, t.sessions, t.overworkers)
+
+
+def area_earnings_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.area_earnings_per_hour(TripTables(spark, tables_dir).clean)
+
+
+def holiday_area_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return operations.holiday_area_impact(t.clean, t.calendar)
+
+
+def rest_rule_revenue_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir, materialize=("sessions",))
+    return operations.rest_rule_revenue_cost(t.clean, t.sessions, t.overworkers)
+
+
+def efficient_earner_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return operations.efficient_earner_routes(t.clean, insights.efficient_earners(t.earners), t.earners)
+
+
+def shared_taxi_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return operations.shared_taxi_ids(t.clean, t.earners, t.overworkers)

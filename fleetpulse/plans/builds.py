@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.plans import cleaning, daily, holidays, leaderboards, quality, sessions
+from fleetpulse.plans import cleaning, daily, holidays, incremental, leaderboards, quality, sessions
 from fleetpulse.sources.store import TableStore, publish_view
 
 SEED, STAGING, INTERMEDIATE, MART = "seed", "staging", "intermediate", "mart"
-CHECKS = "checks"
+CHECKS, DASHBOARD = "checks", "dashboard"
 log = logging.getLogger(__name__)
 CALENDAR = "holiday_calendar"
 
@@ -123,6 +124,21 @@ _BUILD_SCHEMA = T.StructType(
 )
 
 
+def _summary(built: dict[str, DataFrame]) -> DataFrame:
+    """Layer, row count and number of failed checks of each relation."""
+    report = quality.quality_report({n: built[n] for n in quality.DECLARED_CHECKS})
+    failed = report.groupBy("relation").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("relation"), F.lit(LINEAGE[name][0]).alias("layer"), "row_count"
+        )
+        for name, df in built.items()
+    ]
+    return reduce(DataFrame.unionByName, counts).join(failed, "relation", "left").select(
+        "relation", "layer", "row_count", F.coalesce("failed_checks", F.lit(0)).alias("failed_checks")
+    )
+
+
 def build_all_models(wh: Warehouse, raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """Build every relation in dependency order, then run all checks.
 
@@ -136,28 +152,80 @@ def build_all_models(wh: Warehouse, raw: DataFrame, calendar: DataFrame) -> Data
     try:
         for name in BUILD_ORDER[2:]:
             built[name] = wh.store_relation(name, _build(name, built))
-        report = quality.quality_report({n: built[n] for n in quality.DECLARED_CHECKS})
-        failed = report.groupBy("relation").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
-        counts = [
-            built[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("relation"), F.lit(LINEAGE[name][0]).alias("layer"), "row_count"
-            )
-            for name in BUILD_ORDER
-        ]
-        summary = counts[0]
-        for c in counts[1:]:
-            summary = summary.unionByName(c)
-        rows = summary.join(failed, "relation", "left").select(
-            "relation",
-            "layer",
-            F.col("row_count").cast("long"),
-            F.coalesce("failed_checks", F.lit(0)).cast("long").alias("failed_checks"),
-        ).collect()
+        rows = _summary(built).collect()
     finally:
         wh.release_staging()
     return wh.spark.createDataFrame(rows, _BUILD_SCHEMA)
 
 
+MARTS = ["earner_leaderboard", "overworker_scores", "holiday_impact"]
+
+
+def store_first_build(wh: Warehouse, raw: DataFrame, calendar: DataFrame) -> None:
+    """Store every relation, clean trips included, for later deliveries.
+
+    Clean trips are committed last: once they are there, so is everything else.
+    """
+    path = wh.store.write_version(cleaning.clean_trips(raw), STAGING, "clean_trips")
+    built = {"clean_trips": wh.spark.read.parquet(path), CALENDAR: wh.store_calendar(calendar)}
+    for name in BUILD_ORDER[2:]:
+        built[name] = wh.store_relation(name, _build(name, built))
+    wh.store.commit(STAGING, "clean_trips", path)
+
+
+def apply_trip_delivery(wh: Warehouse, delivery: DataFrame) -> DataFrame:
+    """Carry a raw trip delivery through every stored relation and run all checks.
+
+    Taxi-days and sessions are recomputed only where the delivery touches them,
+    and the published answers from the two refreshed tables. The merged clean
+    trips are committed last: a run that stops before finds the old trips again,
+    so its rerun touches the same taxis and days and completes the update. A
+    delivery that was already applied changes nothing.
+
+    Returns relation, row_count and failed_checks.
+    """
+    store = wh.store
+    old = store.read(STAGING, "clean_trips")
+    store.write(cleaning.clean_trips(delivery), STAGING, "delivered_trips")
+    delivered = incremental.new_versions(old, store.read(STAGING, "delivered_trips"))
+    path = store.write_version(incremental.merge_clean_trips(old, delivered), STAGING, "clean_trips")
+    merged = wh.spark.read.parquet(path)
+
+    days, taxis = incremental.touched_taxi_days(old, delivered), incremental.touched_taxis(old, delivered)
+    calendar = wh.calendar()
+    built = {
+        "clean_trips": merged,
+        "taxi_daily_metrics": wh.store_relation(
+            "taxi_daily_metrics",
+            incremental.refresh_daily_metrics(wh.read("taxi_daily_metrics"), merged, days, calendar),
+        ),
+        "work_sessions": wh.store_relation(
+            "work_sessions", incremental.refresh_work_sessions(wh.read("work_sessions"), merged, taxis)
+        ),
+    }
+    for name in MARTS:
+        built[name] = wh.store_relation(name, _build(name, built))
+    store.commit(STAGING, "clean_trips", path)
+    return _summary(built).select("relation", "row_count", "failed_checks")
+
+
+def store_dashboard(wh: Warehouse, results: dict[str, DataFrame]) -> DataFrame:
+    """Store the dashboard's tables: all are written before any becomes visible.
+
+    Returns dataset and row_count.
+    """
+    paths = {name: wh.store.write_version(df, DASHBOARD, name) for name, df in results.items()}
+    for name, path in paths.items():
+        wh.store.commit(DASHBOARD, name, path)
+    counts = [
+        wh.store.read(DASHBOARD, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("dataset"), "row_count"
+        )
+        for name in paths
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 _GATED_SCHEMA = T.StructType(
     [
         T.StructField("relation", T.StringType()),
@@ -238,10 +306,9 @@ def build_intermediate_layer(wh: Warehouse) -> DataFrame:
 def build_mart_layer(wh: Warehouse) -> DataFrame:
     """Rebuild the three answers from the stored intermediate tables."""
     inputs = {n: wh.read(n) for n in ["taxi_daily_metrics", "work_sessions"]}
-    names = ["earner_leaderboard", "overworker_scores", "holiday_impact"]
-    for name in names:
+    for name in MARTS:
         wh.store_relation(name, _build(name, inputs))
-    return _layer_summary(wh, names)
+    return _layer_summary(wh, MARTS)
 
 
 def _build_sql() -> tuple[str, str, str, str, str]:
@@ -274,7 +341,7 @@ FROM counts c LEFT JOIN failed f ON c.relation = f.relation
 """
     staging = counts(["clean_trips"], False)
     intermediate = counts(["taxi_daily_metrics", "work_sessions"], False)
-    mart = counts(["earner_leaderboard", "overworker_scores", "holiday_impact"], False)
+    mart = counts(MARTS, False)
     calendar = "SELECT holiday_date, holiday_name FROM holiday_calendar"
     return all_models, staging, intermediate, mart, calendar
 

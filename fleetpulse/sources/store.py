@@ -55,16 +55,32 @@ class TableStore:
         partition_by: list[str] | None = None,
     ) -> str:
         """Store `df` as the new contents of `layer/name` and return its path."""
+        path = self.write_version(df, layer, name, partition_by)
+        self.commit(layer, name, path)
+        return path
+
+    def write_version(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: list[str] | None = None,
+    ) -> str:
+        """Write a version that readers do not see until it is committed."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{layer}/{name}/v={version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        return path
+
+    def commit(self, layer: str, name: str, path: str) -> None:
+        """Make a written version the contents of `layer/name`."""
+        version = path.rsplit("v=", 1)[1]
         record = self.spark.createDataFrame([(layer, name, version, path)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log(layer, name))
         self._committed[(layer, name)] = path
-        return path
 
     def path(self, layer: str, name: str) -> str | None:
         """Path of the newest committed version of `layer/name`, or None."""
