@@ -16,7 +16,9 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetpulse.operators.period import KnownPeriod, known_period
 from fleetpulse.plans import (
     approx,
     builds,
@@ -33,11 +35,26 @@ from fleetpulse.plans import (
 )
 from fleetpulse.sources.readers import load_holiday_calendar, read_trip_updates, read_trips
 from fleetpulse.sources.store import TableStore
-from fleetpulse.sources.workspace import ensure_checkpoint_dir, shared_root
+from fleetpulse.sources.workspace import shared_root
 from fleetpulse.streaming import apps as stream_apps
 from fleetpulse.streaming import facts as stream_facts
 from fleetpulse.streaming import sources as stream_sources
 
+# What the taxi-day facts, the sessions and the checks read of a clean trip.
+FACT_COLUMNS = [
+    "unique_key",
+    "taxi_id",
+    "trip_start_timestamp",
+    "trip_end_timestamp",
+    "trip_seconds",
+    "trip_miles",
+    "fare",
+    "tips",
+    "tolls",
+    "extras",
+    "taxi_company",
+]
+
 
 class TripTables:
     """The input tables of one folder and the relations built from them.
@@ -52,12 +69,14 @@ class TripTables:
         self.materialize = set(materialize)
 
     def _shared(self, name: str, df: DataFrame) -> DataFrame:
-        # A job that reads one relation for several outputs checkpoints it
-        # once (in the shared folder) instead of recomputing it for each.
+        # A job that reads one relation for several outputs stores it once (in
+        # the shared folder) instead of recomputing it for each. The columnar
+        # files let every later read take only its own columns and rows.
         if name not in self.materialize:
             return df
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = f"{shared_root(self.spark)}/fleetpulse-runs/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def path(self, name: str) -> str:
         return f"{self.tables_dir}/{name}.parquet"
@@ -76,7 +95,10 @@ class TripTables:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._shared("clean", cleaning.clean_trips(self.raw))
+        clean = cleaning.clean_trips(self.raw)
+        if "clean" in self.materialize:
+            return self._shared("clean", clean.select(*FACT_COLUMNS))
+        return clean
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -86,9 +108,30 @@ class TripTables:
     def sessions(self) -> DataFrame:
         return self._shared("sessions", sessions.work_sessions(self.clean))
 
+    @cached_property
+    def period(self) -> KnownPeriod:
+        """The latest three months with trips."""
+        trips = self.clean if "clean" in self.materialize else cleaning.valid_trips(self.raw)
+        return known_period(trips, "trip_start_timestamp")
+
+    def recent_trips(self, periods_back: int = 0) -> DataFrame:
+        """Clean trips of the latest period, and of that many periods before it."""
+        start = self.period.start(periods_back).cast("timestamp_ntz")
+        return self.clean.filter(F.col("trip_start_timestamp") >= start)
+
+    def recent_days(self, periods_back: int = 0) -> DataFrame:
+        """Taxi-days of the same span, computed from its trips alone."""
+        if "daily" in self.materialize:
+            return self.daily
+        return daily.taxi_daily_metrics(self.recent_trips(periods_back), self.calendar)
+
     @cached_property
     def earners(self) -> DataFrame:
-        return leaderboards.earner_leaderboard(self.daily)
+        return leaderboards.earner_leaderboard(self.recent_days(), period=self.period.row(self.spark))
+
+    @cached_property
+    def fleet(self) -> DataFrame:
+        return self._shared("fleet", holidays.fleet_daily_metrics(self.daily))
 
     @cached_property
     def overworkers(self) -> DataFrame:
@@ -96,12 +139,12 @@ class TripTables:
 
     @cached_property
     def impact(self) -> DataFrame:
-        return holidays.holiday_impact(self.daily)
+        return holidays.holiday_timeline(self.impact_rows)
 
     @cached_property
     def impact_rows(self) -> DataFrame:
         # The same rows unsorted, for jobs that aggregate or join them.
-        return holidays.holiday_impact_rows(self.daily)
+        return holidays.holiday_impact_rows(self.fleet)
 
     def relations(self) -> dict[str, DataFrame]:
         return {
@@ -152,16 +195,17 @@ def overworker_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holiday_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    impact = TripTables(spark, tables_dir).impact_rows
+    impact = TripTables(spark, tables_dir, materialize=("fleet",)).impact_rows
     return holidays.holiday_timeline(_store_and_check(spark, tables_dir, "holiday_impact", impact))
 
 
 def fleet_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return holidays.fleet_daily_metrics(TripTables(spark, tables_dir).daily)
+    return TripTables(spark, tables_dir).fleet
 
 
 def holiday_impact_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return holidays.holiday_impact_by_name(TripTables(spark, tables_dir).impact_rows)
+    t = TripTables(spark, tables_dir, materialize=("fleet",))
+    return holidays.holiday_impact_by_name(t.impact_rows)
 
 
 def top_tip_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,11 +217,12 @@ def top_overworkers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def earner_period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leaderboards.earner_period_comparison(TripTables(spark, tables_dir).daily)
+    t = TripTables(spark, tables_dir)
+    return leaderboards.earner_period_comparison(t.recent_days(1), period=t.period.row(spark))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir, materialize=("clean", "daily", "sessions"))
+    t = TripTables(spark, tables_dir, materialize=("clean", "daily", "sessions", "fleet"))
     return quality.quality_report(t.relations())
 
 
@@ -214,8 +259,7 @@ def hourly_demand_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekday_weekend_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fleet = holidays.fleet_daily_metrics(TripTables(spark, tables_dir).daily)
-    return insights.weekday_weekend_demand(fleet)
+    return insights.weekday_weekend_demand(TripTables(spark, tables_dir).fleet)
 
 
 def top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,8 +284,10 @@ def efficient_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def efficient_earner_trip_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = TripTables(spark, tables_dir, materialize=("clean",))
-    return insights.efficient_earner_trip_patterns(t.clean, insights.efficient_earners(t.earners), t.earners)
+    t = TripTables(spark, tables_dir)
+    return insights.efficient_earner_trip_patterns(
+        t.recent_trips(), insights.efficient_earners(t.earners), t.period.row(spark)
+    )
 
 
 def overwork_revenue_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +460,7 @@ def apply_trip_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the dashboard's five tables, all from one state of the trips."""
-    t = TripTables(spark, tables_dir, materialize=("daily", "sessions"))
+    t = TripTables(spark, tables_dir, materialize=("daily", "sessions", "fleet"))
     results = {
         "top_tip_earners": leaderboards.top_tip_earners(t.earners),
         "top_overworkers": leaderboards.top_overworkers(t.overworkers),
@@ -478,16 +524,14 @@ def stream_trip_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected fleet trips, revenue and active taxis for the coming two weeks."""
-    t = TripTables(spark, tables_dir, materialize=("daily",))
-    fleet = holidays.fleet_daily_metrics(t.daily)
-    return forecast.daily_demand_forecast(fleet, t.impact_rows, t.calendar)
+    t = TripTables(spark, tables_dir, materialize=("fleet",))
+    return forecast.daily_demand_forecast(t.fleet, t.impact_rows, t.calendar)
 
 
 def holiday_supply_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected active taxis and trips on each coming calendar holiday."""
-    t = TripTables(spark, tables_dir, materialize=("daily",))
-    fleet = holidays.fleet_daily_metrics(t.daily)
-    return forecast.holiday_supply_forecast(fleet, t.impact_rows, t.calendar)
+    t = TripTables(spark, tables_dir, materialize=("fleet",))
+    return forecast.holiday_supply_forecast(t.fleet, t.impact_rows, t.calendar)
 
 
 def hourly_supply_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,7 +571,9 @@ def rest_rule_revenue_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def efficient_earner_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TripTables(spark, tables_dir)
-    return operations.efficient_earner_routes(t.clean, insights.efficient_earners(t.earners), t.earners)
+    return operations.efficient_earner_routes(
+        t.recent_trips(), insights.efficient_earners(t.earners), t.period.row(spark)
+    )
 
 
 def shared_taxi_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

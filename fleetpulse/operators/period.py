@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +21,33 @@ def rolling_period(df: DataFrame, date_col: str | Column, months: int = 3) -> Da
     )
 
 
+@dataclass(frozen=True)
+class KnownPeriod:
+    """A rolling period whose latest date has been looked up.
+
+    Its bounds are constants in a plan, so filters on them reach the scan.
+    """
+
+    end: date | None
+    months: int
+
+    def start(self, periods_back: int = 0) -> Column:
+        """First date of the period, or of one that many periods earlier."""
+        start = F.add_months(F.lit(self.end).cast("date"), -self.months)
+        return F.add_months(start, -self.months * periods_back)
+
+    def row(self, spark: SparkSession) -> DataFrame:
+        """The period as `rolling_period` gives it."""
+        return spark.range(1).select(
+            self.start().alias("period_start_date"), F.lit(self.end).cast("date").alias("period_end_date")
+        )
+
+
+def known_period(df: DataFrame, date_col: str, months: int = 3) -> KnownPeriod:
+    """Look up the latest date of `df` (one value) and end a period on it."""
+    return KnownPeriod(df.agg(F.max(F.to_date(date_col))).first()[0], months)
+
+
 def within_period(df: DataFrame, date_col: str | Column, period: DataFrame) -> DataFrame:
     """Rows dated on or after the period start, with both bounds attached.
 

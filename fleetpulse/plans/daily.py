@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import (
@@ -48,29 +48,20 @@ DAILY_COLUMNS = [
 ]
 
 
-def first_company(trips: DataFrame) -> DataFrame:
-    """Per taxi and start date: the smallest non-null clean company (byte order).
-
-    `min` skips nulls, so no filter is needed; a filter here would be pushed
-    below the clean-trip distinct and stop Spark from sharing that shuffle
-    with the other aggregate over the same trips.
-    """
-    return trips.groupBy("taxi_id", event_date("trip_start_timestamp").alias("trip_date")).agg(
-        F.min("taxi_company").alias("taxi_company")
-    )
+def first_company() -> Column:
+    """The smallest non-null clean company of a taxi-day (byte order), as an aggregate."""
+    return F.min("taxi_company")
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:
     """Per taxi and start date: trip count, distance, time, money and company.
 
     A trip belongs to the date it starts. Every clean row adds to the sums,
-    while total_trips counts distinct keys. The numeric totals are one hash
-    aggregate; the company pick (a string minimum, which needs a sort-based
-    aggregate) is a separate small aggregate on the same keys, so the join
-    of the two needs no further shuffle.
+    while total_trips counts distinct keys. The company is picked in the same
+    aggregate, so the trips are read, de-duplicated and shuffled once.
     """
     fare, tips, tolls, extras = (to_fixed(c) for c in ["fare", "tips", "tolls", "extras"])
-    totals = trips.groupBy("taxi_id", event_date("trip_start_timestamp").alias("trip_date")).agg(
+    return trips.groupBy("taxi_id", event_date("trip_start_timestamp").alias("trip_date")).agg(
         F.count_distinct("unique_key").alias("total_trips"),
         F.sum(to_fixed("trip_miles")).alias("_miles"),
         F.max("trip_miles").alias("max_trip_miles"),
@@ -84,13 +75,8 @@ def daily_totals(trips: DataFrame) -> DataFrame:
         F.sum(tips).alias("_tips"),
         F.sum(tolls).alias("_tolls"),
         F.sum(extras).alias("_extras"),
+        first_company().alias("taxi_company"),
     )
-    return attach_company(totals, first_company(trips))
-
-
-def attach_company(days: DataFrame, companies: DataFrame) -> DataFrame:
-    """Left join of the day's company on taxi and date; days without one keep null."""
-    return days.join(companies, ["taxi_id", "trip_date"], "left")
 
 
 def holiday_names(calendar: DataFrame) -> DataFrame:

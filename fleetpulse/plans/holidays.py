@@ -74,9 +74,9 @@ def fleet_daily(daily: DataFrame) -> DataFrame:
     return fleet_daily_metrics(daily)
 
 
-def observed_holidays(daily: DataFrame) -> DataFrame:
-    """Distinct date and name of the holidays that had trips."""
-    return daily.filter(F.col("is_holiday") == 1).select("trip_date", "holiday_name").distinct()
+def observed_holidays(fleet: DataFrame) -> DataFrame:
+    """Date and name of the holidays that had trips (fleet days are unique by date)."""
+    return fleet.filter(F.col("is_holiday") == 1).select("trip_date", "holiday_name")
 
 
 def non_holiday_days(fleet: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -120,16 +120,16 @@ def holiday_timeline(impact: DataFrame) -> DataFrame:
     return impact.orderBy("trip_date")
 
 
-def holiday_impact_rows(daily: DataFrame, lookback_days: int = 28) -> DataFrame:
+def holiday_impact_rows(fleet: DataFrame, lookback_days: int = 28) -> DataFrame:
     """The holiday impact rows in no particular order (for further processing).
 
     Baseline days are dates in the lookback window that have trips and are
     not holidays; a holiday with none keeps its row with null baselines.
-    All inputs here are day-level: their size grows with the time span,
-    not with the trip volume.
+    `fleet` holds one row per date: its size grows with the time span, not
+    with the trip volume. It is read several times, so store it first where
+    it is costly to compute.
     """
-    fleet = fleet_daily(daily)
-    holidays = observed_holidays(daily)
+    holidays = observed_holidays(fleet)
     ordinary = non_holiday_days(fleet, holidays)
     baseline = holiday_baseline(lookback_join(holidays, ordinary, lookback_days))
     joined = holiday_metrics(holidays, fleet, baseline)
@@ -150,7 +150,7 @@ def holiday_impact_rows(daily: DataFrame, lookback_days: int = 28) -> DataFrame:
 def holiday_impact(daily: DataFrame, lookback_days: int = 28) -> DataFrame:
     """Each holiday with trips against the mean of its preceding ordinary days,
     in date order."""
-    return holiday_timeline(holiday_impact_rows(daily, lookback_days))
+    return holiday_timeline(holiday_impact_rows(fleet_daily(daily), lookback_days))
 
 
 def holiday_impact_by_name(impact: DataFrame) -> DataFrame:

@@ -205,9 +205,8 @@ def efficient_earners(earners: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def efficient_earner_trip_patterns(clean: DataFrame, efficient: DataFrame, earners: DataFrame) -> DataFrame:
+def efficient_earner_trip_patterns(clean: DataFrame, efficient: DataFrame, period: DataFrame) -> DataFrame:
     """Where and when efficient top earners pick up, against the other top earners."""
-    period = earners.select("period_start_date", "period_end_date").limit(1)
     segment = efficient.select("taxi_id", "is_efficient")
     trips = (
         clean.join(segment, "taxi_id")

@@ -111,13 +111,16 @@ def dense_ranks(df: DataFrame, metrics: list[tuple[str, str]]) -> DataFrame:
     return dense_ranks_desc(df, metrics)
 
 
-def earner_leaderboard(daily: DataFrame, months: int = 3) -> DataFrame:
+def earner_leaderboard(daily: DataFrame, months: int = 3, period: DataFrame | None = None) -> DataFrame:
     """Every taxi active in the latest `months`, with four dense ranks.
 
     The period ends on the latest trip date in the data and starts `months`
-    calendar months earlier; both ends are included.
+    calendar months earlier; both ends are included. A caller that knows the
+    period passes its row, which saves a second pass over the taxi-days.
     """
-    days = within_period(daily, "trip_date", rolling_period(daily, "trip_date", months))
+    if period is None:
+        period = rolling_period(daily, "trip_date", months)
+    days = within_period(daily, "trip_date", period)
     ranked = dense_ranks(
         earner_ratios(earner_totals(days)),
         [
@@ -254,12 +257,17 @@ def top_overworkers(scores: DataFrame, k: int = 100) -> DataFrame:
     return scores.filter(F.col("overworker_rank") <= k)
 
 
-def earner_period_comparison(daily: DataFrame, months: int = 3) -> DataFrame:
+def earner_period_comparison(
+    daily: DataFrame, months: int = 3, period: DataFrame | None = None
+) -> DataFrame:
     """Driver earnings per trip in the latest period against the one before.
 
-    Only taxis active in both periods get a row.
+    Only taxis active in both periods get a row. `period` is as in
+    `earner_leaderboard`.
     """
-    period = rolling_period(daily, "trip_date", months).withColumn(
+    if period is None:
+        period = rolling_period(daily, "trip_date", months)
+    period = period.withColumn(
         "prior_start_date", F.add_months("period_start_date", -months)
     )
     days = daily.crossJoin(F.broadcast(period)).filter(F.col("trip_date") >= F.col("prior_start_date"))

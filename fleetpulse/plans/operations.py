@@ -198,9 +198,8 @@ def rest_rule_revenue_cost(
     )
 
 
-def efficient_earner_routes(clean: DataFrame, efficient: DataFrame, earners: DataFrame) -> DataFrame:
+def efficient_earner_routes(clean: DataFrame, efficient: DataFrame, period: DataFrame) -> DataFrame:
     """Routes between areas of efficient top earners and of the other top earners."""
-    period = earners.select("period_start_date", "period_end_date").limit(1)
     started = event_date("trip_start_timestamp")
     trips = (
         clean.join(efficient.select("taxi_id", "is_efficient"), "taxi_id")

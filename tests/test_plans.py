@@ -22,10 +22,10 @@ TRIP_LEVEL = [
 ]
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "simple") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -39,3 +39,14 @@ def test_trip_level_plans(spark, data_dir, name):
 def test_clean_scan_pushes_filters(spark, data_dir):
     plan = _plan(jobs.TripTables(spark, f"{data_dir}/sf0.001").clean)
     assert "GreaterThan(trip_seconds,30)" in plan and "IsNotNull(trip_start_timestamp)" in plan
+
+
+def test_taxi_days_read_the_trips_once(spark, data_dir):
+    plan = _plan(jobs.TripTables(spark, f"{data_dir}/sf0.001").daily)
+    assert plan.count("taxi_trips.parquet") == 1
+
+
+def test_earners_read_only_trips_of_the_period(spark, data_dir):
+    plan = _plan(jobs.TripTables(spark, f"{data_dir}/sf0.001").recent_days(), "formatted")
+    assert plan.count("taxi_trips.parquet") == 1
+    assert "GreaterThanOrEqual(trip_start_timestamp" in plan
