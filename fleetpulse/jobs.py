@@ -26,7 +26,6 @@ from fleetpulse.plans import (
     daily,
     forecast,
     holidays,
-    incremental,
     insights,
     leaderboards,
     operations,
@@ -402,49 +401,35 @@ def build_mart_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.build_mart_layer(wh)
 
 
-def _stored_base(spark: SparkSession, t: TripTables, name: str) -> tuple[builds.Warehouse, DataFrame]:
-    wh = run_warehouse(spark, name)
-    wh.store.write(t.clean, builds.STAGING, "clean_trips")
-    return wh, wh.store.read(builds.STAGING, "clean_trips")
-
-
-def _merge_delivery(wh: builds.Warehouse, old: DataFrame, delivered: DataFrame) -> DataFrame:
-    wh.store.write(incremental.merge_clean_trips(old, delivered), builds.STAGING, "clean_trips")
-    return wh.store.read(builds.STAGING, "clean_trips")
-
-
 def merge_trip_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store clean trips, then upsert the later delivery into them by key."""
     t = TripTables(spark, tables_dir)
-    wh, old = _stored_base(spark, t, "merge_trip_updates")
-    return _merge_delivery(wh, old, cleaning.clean_trips(t.updates))
+    wh = run_warehouse(spark, "merge_trip_updates")
+    wh.store_parts("clean_trips", t.clean)
+    return builds.merge_delivery(wh, cleaning.clean_trips(t.updates)).commit()
 
 
 def incremental_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store taxi-days, merge the delivery, then refresh only touched taxi-days."""
     t = TripTables(spark, tables_dir)
-    wh, old = _stored_base(spark, t, "incremental_daily_metrics")
-    calendar = wh.store_calendar(t.calendar)
-    wh.store_relation("taxi_daily_metrics", daily.taxi_daily_metrics(old, calendar))
-    delivered = cleaning.clean_trips(t.updates)
-    touched = incremental.touched_taxi_days(old, delivered)
-    merged = _merge_delivery(wh, old, delivered)
-    refreshed = incremental.refresh_daily_metrics(
-        wh.read("taxi_daily_metrics"), merged, touched, calendar
-    )
-    return wh.store_relation("taxi_daily_metrics", refreshed)
+    wh = run_warehouse(spark, "incremental_daily_metrics")
+    trips, calendar = wh.store_parts("clean_trips", t.clean), wh.store_calendar(t.calendar)
+    wh.store_parts("taxi_daily_metrics", daily.taxi_daily_metrics(trips, calendar))
+    merged = builds.merge_delivery(wh, cleaning.clean_trips(t.updates))
+    days = merged.refresh_days()
+    merged.commit()
+    return days
 
 
 def incremental_work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store sessions, merge the delivery, then rebuild touched taxis' sessions."""
     t = TripTables(spark, tables_dir)
-    wh, old = _stored_base(spark, t, "incremental_work_sessions")
-    wh.store_relation("work_sessions", sessions.work_sessions(old))
-    delivered = cleaning.clean_trips(t.updates)
-    touched = incremental.touched_taxis(old, delivered)
-    merged = _merge_delivery(wh, old, delivered)
-    refreshed = incremental.refresh_work_sessions(wh.read("work_sessions"), merged, touched)
-    return wh.store_relation("work_sessions", refreshed)
+    wh = run_warehouse(spark, "incremental_work_sessions")
+    wh.store_parts("work_sessions", sessions.work_sessions(wh.store_parts("clean_trips", t.clean)))
+    merged = builds.merge_delivery(wh, cleaning.clean_trips(t.updates))
+    refreshed = merged.refresh_sessions()
+    merged.commit()
+    return refreshed
 
 
 def apply_trip_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,9 +502,9 @@ def stream_overwork_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_trip_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream trip_updates into the stored clean trips, merged by key."""
     t = TripTables(spark, tables_dir)
-    wh, base = _stored_base(spark, t, "stream_trip_updates_merge")
+    wh = run_warehouse(spark, "stream_trip_updates_merge")
     updates = _trip_stream(spark, tables_dir, "trip_updates")
-    return stream_apps.trip_updates_merge_app(spark, base, updates, wh)
+    return stream_apps.trip_updates_merge_app(spark, t.clean, updates, wh)
 
 
 def daily_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.functions.columns import event_date
 from fleetpulse.plans import cleaning, daily, holidays, incremental, leaderboards, quality, sessions
-from fleetpulse.sources.store import TableStore, publish_view
+from fleetpulse.sources.store import TableStore, part_values, publish_view
 
 SEED, STAGING, INTERMEDIATE, MART = "seed", "staging", "intermediate", "mart"
 CHECKS, DASHBOARD = "checks", "dashboard"
@@ -40,6 +41,21 @@ LINEAGE: dict[str, tuple[str, list[str]]] = {
 BUILD_ORDER = list(LINEAGE)
 
 
+def month_of(date: str) -> Column:
+    return F.date_format(event_date(date), "yyyy-MM")
+
+
+def taxi_group(groups: int = 64) -> Column:
+    return F.pmod(F.xxhash64("taxi_id"), F.lit(groups)).cast("string")
+
+
+def part_of(name: str) -> Column:
+    """How a relation that later deliveries change is split into parts."""
+    if name == "work_sessions":
+        return taxi_group()
+    return month_of("trip_date" if name == "taxi_daily_metrics" else "trip_start_timestamp")
+
+
 def _build(name: str, inputs: dict[str, DataFrame]) -> DataFrame:
     if name == "taxi_daily_metrics":
         return daily.taxi_daily_metrics(inputs["clean_trips"], inputs[CALENDAR])
@@ -93,6 +109,14 @@ class Warehouse:
         self.store.write(df, layer, name)
         return self.store.read(layer, name)
 
+    def write_parts(self, name: str, df: DataFrame, replaced: list[str] | None = None) -> list[str]:
+        return self.store.write_parts(df, LINEAGE[name][0], name, part_of(name), replaced)
+
+    def store_parts(self, name: str, df: DataFrame, replaced: list[str] | None = None) -> DataFrame:
+        """Store a relation in parts, or replace some of its parts."""
+        self.store.commit(LINEAGE[name][0], name, self.write_parts(name, df, replaced))
+        return self.store.read(LINEAGE[name][0], name)
+
     def record_checks(self, name: str, df: DataFrame) -> None:
         """Run a relation's declared checks, store their outcome and log failures."""
         self.store.write(quality.relation_checks(name, df), CHECKS, name)
@@ -166,11 +190,65 @@ def store_first_build(wh: Warehouse, raw: DataFrame, calendar: DataFrame) -> Non
 
     Clean trips are committed last: once they are there, so is everything else.
     """
-    path = wh.store.write_version(cleaning.clean_trips(raw), STAGING, "clean_trips")
-    built = {"clean_trips": wh.spark.read.parquet(path), CALENDAR: wh.store_calendar(calendar)}
-    for name in BUILD_ORDER[2:]:
+    folders = wh.write_parts("clean_trips", cleaning.clean_trips(raw))
+    built = {"clean_trips": wh.store.read_folders(folders), CALENDAR: wh.store_calendar(calendar)}
+    for name in ["taxi_daily_metrics", "work_sessions"]:
+        built[name] = wh.store_parts(name, _build(name, built))
+    for name in MARTS:
         built[name] = wh.store_relation(name, _build(name, built))
-    wh.store.commit(STAGING, "clean_trips", path)
+    wh.store.commit(STAGING, "clean_trips", folders)
+
+
+@dataclass
+class MergedDelivery:
+    """Stored clean trips with a delivery merged in, not committed yet."""
+
+    wh: Warehouse
+    folders: list[str]
+    touched: DataFrame  # taxi_id and trip_date of every row added, replaced or removed
+    months: list[str]  # the months they lie in
+
+    def trips(self) -> DataFrame:
+        return self.wh.store.read_folders(self.folders)
+
+    def commit(self) -> DataFrame:
+        self.wh.store.commit(STAGING, "clean_trips", self.folders)
+        return self.trips()
+
+    def refresh_days(self) -> DataFrame:
+        """Recompute the touched taxi-days; months without one keep their files."""
+        name = "taxi_daily_metrics"
+        stored = self.wh.store.read(INTERMEDIATE, name, self.months)
+        trips = self.wh.store.read_folders(self.folders, self.months)
+        fresh = incremental.refresh_daily_metrics(stored, trips, self.touched, self.wh.calendar())
+        return self.wh.store_parts(name, fresh, self.months)
+
+    def refresh_sessions(self) -> DataFrame:
+        """Rebuild the touched taxis' sessions; groups of taxis without one keep their files."""
+        name = "work_sessions"
+        taxis = self.touched.select("taxi_id").distinct()
+        groups = part_values(taxis, part_of(name))
+        stored = self.wh.store.read(INTERMEDIATE, name, groups)
+        return self.wh.store_parts(name, incremental.refresh_work_sessions(stored, self.trips(), taxis), groups)
+
+
+def merge_delivery(wh: Warehouse, delivered_clean: DataFrame) -> MergedDelivery:
+    """Merge a cleaned delivery into the stored clean trips by trip key.
+
+    Only months in which a row is added, replaced or removed are rewritten.
+    """
+    store = wh.store
+    old = store.read(STAGING, "clean_trips")
+    store.write(delivered_clean, STAGING, "delivered_trips")
+    store.write(
+        incremental.new_versions(old, store.read(STAGING, "delivered_trips")), STAGING, "new_versions"
+    )
+    delivered = store.read(STAGING, "new_versions")
+    store.write(incremental.touched_taxi_days(old, delivered), STAGING, "touched_taxi_days")
+    touched = store.read(STAGING, "touched_taxi_days")
+    months = part_values(touched, month_of("trip_date"))
+    merged = incremental.merge_clean_trips(store.read(STAGING, "clean_trips", months), delivered)
+    return MergedDelivery(wh, wh.write_parts("clean_trips", merged, months), touched, months)
 
 
 def apply_trip_delivery(wh: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -184,28 +262,15 @@ def apply_trip_delivery(wh: Warehouse, delivery: DataFrame) -> DataFrame:
 
     Returns relation, row_count and failed_checks.
     """
-    store = wh.store
-    old = store.read(STAGING, "clean_trips")
-    store.write(cleaning.clean_trips(delivery), STAGING, "delivered_trips")
-    delivered = incremental.new_versions(old, store.read(STAGING, "delivered_trips"))
-    path = store.write_version(incremental.merge_clean_trips(old, delivered), STAGING, "clean_trips")
-    merged = wh.spark.read.parquet(path)
-
-    days, taxis = incremental.touched_taxi_days(old, delivered), incremental.touched_taxis(old, delivered)
-    calendar = wh.calendar()
+    merged = merge_delivery(wh, cleaning.clean_trips(delivery))
     built = {
-        "clean_trips": merged,
-        "taxi_daily_metrics": wh.store_relation(
-            "taxi_daily_metrics",
-            incremental.refresh_daily_metrics(wh.read("taxi_daily_metrics"), merged, days, calendar),
-        ),
-        "work_sessions": wh.store_relation(
-            "work_sessions", incremental.refresh_work_sessions(wh.read("work_sessions"), merged, taxis)
-        ),
+        "clean_trips": merged.trips(),
+        "taxi_daily_metrics": merged.refresh_days(),
+        "work_sessions": merged.refresh_sessions(),
     }
     for name in MARTS:
         built[name] = wh.store_relation(name, _build(name, built))
-    store.commit(STAGING, "clean_trips", path)
+    merged.commit()
     return _summary(built).select("relation", "row_count", "failed_checks")
 
 
@@ -216,7 +281,7 @@ def store_dashboard(wh: Warehouse, results: dict[str, DataFrame]) -> DataFrame:
     """
     paths = {name: wh.store.write_version(df, DASHBOARD, name) for name, df in results.items()}
     for name, path in paths.items():
-        wh.store.commit(DASHBOARD, name, path)
+        wh.store.commit(DASHBOARD, name, [path])
     counts = [
         wh.store.read(DASHBOARD, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("dataset"), "row_count"
@@ -246,25 +311,28 @@ def gated_build(wh: Warehouse, raw: DataFrame, calendar: DataFrame) -> DataFrame
     blocked: set[str] = set()
     built: dict[str, DataFrame] = {}
     rows = []
-    for name in BUILD_ORDER:
-        _, reads = LINEAGE[name]
-        if any(r in blocked for r in reads):
-            blocked.add(name)
-            rows.append((name, "skipped", None, None))
-            continue
-        if name == CALENDAR:
-            df = wh.store_calendar(calendar)
-        elif name == "clean_trips":
-            wh.publish_staging(raw)
-            df = wh.hold_staging()
-        else:
-            df = wh.store_relation(name, _build(name, built))
-        built[name] = df
-        failed = _failed_checks(name, df)
-        if failed:
-            blocked.add(name)
-        rows.append((name, "built", df.count(), failed))
-    wh.release_staging()
+    try:
+        for name in BUILD_ORDER:
+            _, reads = LINEAGE[name]
+            if any(r in blocked for r in reads):
+                blocked.add(name)
+                rows.append((name, "skipped", None, None))
+                continue
+            if name == CALENDAR:
+                df = wh.store_calendar(calendar)
+            elif name == "clean_trips":
+                wh.publish_staging(raw)
+                df = wh.hold_staging()
+            else:
+                df = wh.store_relation(name, _build(name, built))
+            built[name] = df
+            failed = _failed_checks(name, df)
+            if failed:
+                blocked.add(name)
+            rows.append((name, "built", df.count(), failed))
+    finally:
+        if "clean_trips" in built:
+            wh.release_staging()
     return wh.spark.createDataFrame(rows, _GATED_SCHEMA)
 
 

@@ -5,8 +5,9 @@ Writing a table first writes a complete new version with Spark's file
 committer, then appends one small commit record to the table's own log,
 `root/_commits/layer/name`. Readers take the newest committed version, so a
 job stopped part way leaves the previous contents in place and never a
-partial table. Old versions are kept; their retention is the operator's
-choice.
+partial table. A table written in parts can replace some of them: the new
+commit record then names the new folders and the old ones of all other parts.
+Old versions are kept; their retention is the operator's choice.
 """
 
 from __future__ import annotations
@@ -15,18 +16,19 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("layer", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
+_COMMIT_SCHEMA = "committed string, folders array<string>"
+
+
+def _part(folder: str) -> str:
+    return folder.rsplit("/part=", 1)[-1]
+
+
+def part_values(df: DataFrame, part: Column) -> list[str]:
+    """The parts that the rows of `df` belong to (as many as a table has parts)."""
+    return [row.part for row in df.select(part.alias("part")).distinct().collect()]
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -42,72 +44,73 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         # Versions this store committed itself; reads of those skip the log.
-        self._committed: dict[tuple[str, str], str] = {}
+        self._committed: dict[tuple[str, str], list[str]] = {}
 
     def _log(self, layer: str, name: str) -> str:
         return f"{self.root}/_commits/{layer}/{name}"
 
-    def write(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        partition_by: list[str] | None = None,
-    ) -> str:
-        """Store `df` as the new contents of `layer/name` and return its path."""
-        path = self.write_version(df, layer, name, partition_by)
-        self.commit(layer, name, path)
-        return path
+    def _new_version(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, df: DataFrame, layer: str, name: str) -> None:
+        """Store `df` as the new contents of `layer/name`."""
+        self.commit(layer, name, [self.write_version(df, layer, name)])
 
-    def write_version(
-        self,
-        df: DataFrame,
-        layer: str,
-        name: str,
-        partition_by: list[str] | None = None,
-    ) -> str:
+    def write_version(self, df: DataFrame, layer: str, name: str) -> str:
         """Write a version that readers do not see until it is committed."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{layer}/{name}/v={version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        path = self._new_version(layer, name)
+        df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, layer: str, name: str, path: str) -> None:
-        """Make a written version the contents of `layer/name`."""
-        version = path.rsplit("v=", 1)[1]
-        record = self.spark.createDataFrame([(layer, name, version, path)], _COMMIT_SCHEMA)
+    def write_parts(
+        self, df: DataFrame, layer: str, name: str, part: Column, replaced: list[str] | None = None
+    ) -> list[str]:
+        """Write a table in parts, one folder for each text value of `part`.
+
+        With `replaced`, `df` holds the new rows of those parts only, and the
+        folders of all other parts stay in the table as they are. Returns the
+        table's folders; readers see them once they are committed.
+        """
+        path = self._new_version(layer, name)
+        # Rebalancing writes few files per part and splits large parts.
+        df.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        written = self.spark.read.schema("part string").parquet(path).distinct().collect()
+        kept = [] if replaced is None else [f for f in self.paths(layer, name) or [] if _part(f) not in replaced]
+        folders = kept + [f"{path}/part={row.part}" for row in written]
+        return folders or [self.write_version(df.limit(0), layer, name)]
+
+    def commit(self, layer: str, name: str, folders: list[str]) -> None:
+        """Make written folders the contents of `layer/name`."""
+        record = self.spark.createDataFrame([(f"{time.time_ns():020d}", folders)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log(layer, name))
-        self._committed[(layer, name)] = path
+        self._committed[(layer, name)] = folders
 
-    def path(self, layer: str, name: str) -> str | None:
-        """Path of the newest committed version of `layer/name`, or None."""
+    def paths(self, layer: str, name: str) -> list[str] | None:
+        """Folders of the newest committed contents of `layer/name`, or None."""
         if (layer, name) in self._committed:
             return self._committed[(layer, name)]
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log(layer, name))
         except AnalysisException:  # nothing has been committed under this root
             return None
-        latest = (
-            log.filter((F.col("layer") == layer) & (F.col("name") == name))
-            .orderBy(F.col("version").desc())
-            .select("path")
-            .limit(1)
-            .collect()
-        )
-        return latest[0]["path"] if latest else None
+        latest = log.orderBy(F.col("committed").desc_nulls_last()).first()
+        return latest.folders if latest else None
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.path(layer, name) is not None
+        return self.paths(layer, name) is not None
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The newest committed contents of `layer/name`."""
-        path = self.path(layer, name)
-        if path is None:
+    def read(self, layer: str, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The newest committed contents of `layer/name`, or only some of its parts."""
+        folders = self.paths(layer, name)
+        if folders is None:
             raise FileNotFoundError(f"no committed table {layer}/{name} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.read_folders(folders, parts)
+
+    def read_folders(self, folders: list[str], parts: list[str] | None = None) -> DataFrame:
+        chosen = folders if parts is None else [f for f in folders if _part(f) in parts]
+        if not chosen:
+            return self.spark.read.parquet(folders[0]).limit(0)
+        return self.spark.read.parquet(*chosen)
 
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import MONEY_SCALE, clock_hour, event_date, to_fixed
 from fleetpulse.plans import daily, sessions
 from fleetpulse.plans.cleaning import CLEAN_TRIPS_SQL
 from fleetpulse.plans.sqltext import fixed
-from fleetpulse.plans.builds import Warehouse
+from fleetpulse.plans.builds import Warehouse, month_of, taxi_group
 from fleetpulse.plans.incremental import refresh_work_sessions
+from fleetpulse.sources.store import part_values
 
 # Each clean row is expanded into tagged items; de-duplicating the items
 # across batches turns distinct counts into plain counts, which streaming
@@ -89,17 +90,22 @@ def finish_hourly(totals: DataFrame) -> DataFrame:
     )
 
 
-def upsert(wh: Warehouse, layer: str, name: str, updates: DataFrame, keys: list[str]) -> None:
-    """Replace the rows of `keys` found in `updates` and commit a new version.
+def upsert(wh: Warehouse, layer: str, name: str, updates: DataFrame, keys: list[str], part: Column) -> None:
+    """Replace the rows of `keys` found in `updates` and commit the changed parts.
 
     Re-applying the same updates gives the same table, so replaying a batch
     after a restart is harmless.
     """
-    columns = updates.columns
-    if wh.store.exists(layer, name):
-        kept = wh.store.read(layer, name).join(updates.select(*keys).distinct(), keys, "left_anti")
-        updates = kept.select(*columns).unionByName(updates.select(*columns))
-    wh.store.write(updates, layer, name)
+    updates = updates.persist()
+    try:
+        parts = part_values(updates, part)
+        rows = updates
+        if wh.store.exists(layer, name):
+            kept = wh.store.read(layer, name, parts).join(updates.select(*keys), keys, "left_anti")
+            rows = kept.select(*updates.columns).unionByName(updates)
+        wh.store.commit(layer, name, wh.store.write_parts(rows, layer, name, part, parts))
+    finally:
+        updates.unpersist()
 
 
 def daily_batch_writer(wh: Warehouse, calendar: DataFrame) -> Callable[[DataFrame, int], None]:
@@ -107,14 +113,15 @@ def daily_batch_writer(wh: Warehouse, calendar: DataFrame) -> Callable[[DataFram
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(wh, "intermediate", "taxi_daily_metrics", daily.finish_daily(batch, calendar),
-               ["taxi_id", "trip_date"])
+               ["taxi_id", "trip_date"], month_of("trip_date"))
 
     return write
 
 
 def hourly_batch_writer(wh: Warehouse) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(wh, "mart", "hourly_fleet_demand", finish_hourly(batch), ["window_start"])
+        upsert(wh, "mart", "hourly_fleet_demand", finish_hourly(batch), ["window_start"],
+               month_of("window_start"))
 
     return write
 
@@ -151,8 +158,8 @@ def session_batch_writer(
 
     The taxis in the batch are touched: their sessions are rebuilt from all
     of their clean trips so far (late trips can split, join or renumber
-    sessions), and their alerts are replaced to match. Other taxis keep
-    their stored sessions and alerts. Only the taxi folders of the batch
+    sessions), and the alerts follow from the sessions. Groups of taxis that
+    the batch does not touch keep their stored files. Only the taxi folders of the batch
     are read back (at most a fixed number of folder ids reach the driver).
     """
 
@@ -162,18 +169,16 @@ def session_batch_writer(
         if not buckets:
             return
         clean = read_clean(buckets)
+        groups = part_values(touched, taxi_group())
         if wh.store.exists("intermediate", "work_sessions"):
-            stored = wh.store.read("intermediate", "work_sessions")
+            stored = wh.store.read("intermediate", "work_sessions", groups)
             refreshed = refresh_work_sessions(stored, clean, touched, **session_options)
         else:
             refreshed = sessions.work_sessions(clean.join(touched, "taxi_id", "left_semi"), **session_options)
-        wh.store.write(refreshed, "intermediate", "work_sessions")
-        current = wh.store.read("intermediate", "work_sessions")
-        fresh_alerts = overwork_alerts(current.join(touched, "taxi_id", "left_semi"))
-        if wh.store.exists("mart", "overwork_alerts"):
-            kept = wh.store.read("mart", "overwork_alerts").join(touched, "taxi_id", "left_anti")
-            fresh_alerts = kept.unionByName(fresh_alerts)
-        wh.store.write(fresh_alerts, "mart", "overwork_alerts")
+        wh.store_parts("work_sessions", refreshed, groups)
+        alerts = overwork_alerts(wh.store.read("intermediate", "work_sessions", groups))
+        folders = wh.store.write_parts(alerts, "mart", "overwork_alerts", taxi_group(), groups)
+        wh.store.commit("mart", "overwork_alerts", folders)
 
     return write
 

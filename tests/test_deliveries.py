@@ -52,6 +52,21 @@ def test_delivery_updates_every_relation_and_repeats_without_effect(spark, wareh
     assert sorted(first) == sorted(again)
 
 
+def test_untouched_parts_keep_their_files(spark, warehouse):
+    parted = ["clean_trips", "taxi_daily_metrics", "work_sessions"]
+
+    def folders():
+        return {n: set(warehouse.store.paths(builds.LINEAGE[n][0], n)) for n in parted}
+
+    late = trips_df(spark, [trip("k9", "Z", "2023-05-01 08:00", "2023-05-01 08:10")])
+    before = folders()
+    builds.apply_trip_delivery(warehouse, late)
+    after = folders()
+    assert all(before[n] <= after[n] and len(after[n] - before[n]) == 1 for n in parted)
+    builds.apply_trip_delivery(warehouse, late)
+    assert folders() == after
+
+
 def test_a_stopped_delivery_is_completed_by_its_rerun(spark, warehouse, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")

@@ -59,14 +59,14 @@ def test_scan_pushes_filters_and_prunes_columns(spark, data_dir):
 
 def test_store_versions_replace_contents(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "wh"))
-    assert store.path("mart", "t") is None
+    assert store.paths("mart", "t") is None
     store.write(spark.range(3), "mart", "t")
-    first = store.path("mart", "t")
+    first = store.paths("mart", "t")
     store.write(spark.range(5), "mart", "t")
     assert store.read("mart", "t").count() == 5
-    assert store.path("mart", "t") != first
+    assert store.paths("mart", "t") != first
     # The earlier version is untouched; readers simply no longer see it.
-    assert spark.read.parquet(first).count() == 3
+    assert spark.read.parquet(*first).count() == 3
 
 
 def test_failed_write_keeps_previous_version(spark, scratch):
@@ -78,6 +78,28 @@ def test_failed_write_keeps_previous_version(spark, scratch):
     assert store.read("mart", "t").count() == 4
 
 
+def test_replacing_parts_leaves_the_others_in_place(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    part = (F.col("id") % 3).cast("string")
+    store.commit("mart", "t", store.write_parts(spark.range(9), "mart", "t", part))
+    before = set(store.paths("mart", "t"))
+    fresh = spark.createDataFrame([(10,)], "id long")
+    store.commit("mart", "t", store.write_parts(fresh, "mart", "t", part, replaced=["1", "2"]))
+    reader = TableStore(spark, store.root)
+    assert sorted(r.id for r in reader.read("mart", "t").collect()) == [0, 3, 6, 10]
+    assert [r.id for r in reader.read("mart", "t", ["1"]).collect()] == [10]
+    assert reader.read("mart", "t", ["2"]).count() == 0
+    assert len(before & set(reader.paths("mart", "t"))) == 1
+
+
+def test_a_table_in_parts_may_become_empty(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    part = F.col("id").cast("string")
+    store.commit("mart", "t", store.write_parts(spark.range(1), "mart", "t", part))
+    store.commit("mart", "t", store.write_parts(spark.range(0), "mart", "t", part, replaced=["0"]))
+    assert store.read("mart", "t").columns == ["id"] and store.row_count("mart", "t") == 0
+
+
 def test_publish_view_stores_nothing(spark):
     publish_view(spark.range(2), "two_rows")
     assert spark.table("two_rows").count() == 2
