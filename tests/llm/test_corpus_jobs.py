@@ -4,9 +4,11 @@ All texts are made up for the tests.
 """
 
 import hashlib
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.llm import decontaminate, language_id
 from fleetpulse.llm.quoted_threads import passages, reply_threads
@@ -66,6 +68,24 @@ def test_texts_without_letters_or_labels_are_undetermined(spark):
     assert [r.doc_id for r in language_id.drop_unidentified(unlabelled).collect()] == [4]
 
 
+def test_text_in_no_learned_language_is_dropped(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    letters = random.Random(6)
+    # Made up for the test: languages without any label, and letters at random.
+    strange = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(200)),
+    ]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(strange)], documents.schema)
+    kept = {r.doc_id for r in language_id.drop_unidentified(documents.unionByName(added)).collect()}
+    assert not [t for i, t in enumerate(strange) if -1 - i in kept]
+    clean = {r.doc_id for r in documents.filter(language_id.held_out() & F.col("lang").isNotNull()).collect()}
+    assert len(clean) > 100
+    assert len(clean - kept) <= 0.01 * len(clean)
+
+
 def test_quote_levels_are_parsed():
     assert passages("> > old\n>> older\n> said\n\nmine\n") == [(2, "old\nolder"), (1, "said"), (0, "\nmine\n")]
     assert passages(None) == []
