@@ -100,11 +100,11 @@ def _candidates(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataF
 
 
 def _text_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(key, n_hit, names of the items) per distinct text with a benchmark window."""
+    """(key, hit_words, n_hit, names of the items) per distinct text with a benchmark window."""
     items = benchmark_windows(benchmark.filter("item_id IS NOT NULL"))
     lengths = [r.n_words for r in items.select("n_words").distinct().collect()]
     if not lengths:
-        return documents.sparkSession.createDataFrame([], "key binary, n_hit long, names array<string>")
+        return documents.sparkSession.createDataFrame([], "key binary, hit_words array<int>, n_hit long, names array<string>")
     texts = _hashed_words(documents.select("text", text_key(text_or_empty()).alias("key")))
     candidates = _candidates(texts.select("key", "words"), items, lengths)
     windows = items.select("n_words", "item_id", F.explode_outer("windows").alias("window"))
@@ -121,7 +121,8 @@ def _text_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         reduce(DataFrame.unionByName, placed)
         .join(windows, ["n_words", "window"])
         .groupBy("key")
-        .agg(F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), F.array_sort(names).alias("names"))
+        .agg(F.array_sort(F.array_distinct(covered)).alias("hit_words"), F.array_sort(names).alias("names"))
+        .select("key", "hit_words", F.size("hit_words").cast("long").alias("n_hit"), "names")
     )
 
 
@@ -129,10 +130,10 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Count the words of each document that windows of the benchmark cover.
 
     Returns one row per row of `documents`: doc_id, n_words, n_hit, n_items
-    (items with a window in the document), items_sha256 (their ids, sorted as
-    strings and comma-joined), contaminated (n_hit > 0). Null and empty texts
-    have no words; items without words or without an id match nothing; items
-    that repeat an id count as one.
+    (items with a window in the document), items (their ids, sorted as
+    strings), hit_words (the places of the covered words, from 0), contaminated
+    (n_hit > 0). Null and empty texts have no words; items without words or
+    without an id match nothing; items that repeat an id count as one.
     """
     counted = documents.select(
         "doc_id",
@@ -149,7 +150,8 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce(F.size("names"), F.lit(0)).cast("long").alias("n_items"),
-        F.sha2(F.array_join(F.coalesce("names", no_names), ","), 256).alias("items_sha256"),
+        F.coalesce("names", no_names).alias("items"),
+        F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
         F.col("n_hit").isNotNull().alias("contaminated"),
     )
 

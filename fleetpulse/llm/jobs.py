@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
     boilerplate_lines,
@@ -64,7 +65,9 @@ def remove_boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repeated_spans.remove_repeated_spans(read_table(spark, tables_dir, "documents"))
+    """Cut repeated spans from all texts and digest what is left of each."""
+    kept = repeated_spans.remove_repeated_spans(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", repeated_spans.kept_words_digest().alias("kept_sha256"))
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,4 +76,6 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents, benchmark = (read_table(spark, tables_dir, n) for n in ("documents", "benchmark"))
-    return decontaminate.benchmark_overlap(documents, benchmark)
+    found = decontaminate.benchmark_overlap(documents, benchmark)
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")

@@ -12,13 +12,11 @@ neighbouring windows add up to the maximal repeats.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.segments import by_size
@@ -108,12 +106,8 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(values))
 
 
-def _sha256(words: Iterator[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
-
-
 def _scan(documents: DataFrame, window: int, prefix: int) -> DataFrame:
-    """Per row: its words, their digest and the prefixes of its windows."""
+    """Per row: the key of its text and the prefixes of its windows."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,14 +119,12 @@ def _scan(documents: DataFrame, window: int, prefix: int) -> DataFrame:
                     {
                         "doc_id": batch.column("doc_id")[rows],
                         "key": batch.column("key")[rows],
-                        "n_words": pa.array(np.diff(found.ends, prepend=0)),
-                        "all_sha256": pa.array([_sha256((t or "").encode("utf-8", "replace").split()) for t in texts[rows]]),
                         "prefixes": _lists(runs.view(np.int64), ends),
                     }
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, key binary, n_words long, all_sha256 string, prefixes array<long>"
+    schema = f"doc_id {kind}, key binary, prefixes array<long>"
     return documents.select("doc_id", text_key(text_or_empty()).alias("key"), "text").mapInArrow(scan, schema)
 
 
@@ -154,22 +146,57 @@ def _windows_below(texts: DataFrame, window: int, prefix: int) -> DataFrame:
     )
 
 
-def _without_covered(texts: DataFrame, window: int) -> DataFrame:
+def _covered_ranges(places: DataFrame, window: int) -> DataFrame:
+    """Join the windows at `starts` to ranges of words: their first words and
+    the words after their last ones."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, after = [], []
+            for starts in batch.column("starts"):
+                at = np.sort(starts.values.to_numpy())
+                gaps = np.flatnonzero(np.diff(at) > window)
+                first.append(at[np.concatenate([[0], gaps + 1])])
+                after.append(at[np.concatenate([gaps, [len(at) - 1]])] + window)
+            lists = pa.list_(pa.int32())
+            yield pa.record_batch([batch.column("text_no"), pa.array(first, lists), pa.array(after, lists)], ["text_no", "first", "after"])
+
+    return places.select("text_no", "starts").mapInArrow(join, "text_no long, first array<int>, after array<int>")
+
+
+def without_ranges(text: str, first: list[int], after: list[int]) -> tuple[str, int, int]:
+    """The text without these ranges of words, its number of words, and how
+    many are removed. White space after a word goes or stays with it."""
+    data = text.encode("utf-8", "replace")
+    space = IS_SPACE[np.frombuffer(b"\n" + data, np.uint8)]
+    starts = np.flatnonzero(space[:-1] & ~space[1:])
+    if not first:
+        return text, len(starts), 0
+    places = [*starts.tolist(), len(data)]
+    kept = [data[places[a] : places[b]] for a, b in zip([0, *after], [*first, len(starts)], strict=True)]
+    return b"".join(kept).decode("utf-8"), len(starts), sum(after) - sum(first)
+
+
+def _cut(rows: DataFrame, window: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, digests = [], []
-            for text, at in zip(batch.column("text"), batch.column("starts"), strict=True):
-                words = text.as_py().encode("utf-8", "replace").split()
-                edges = np.zeros(len(words) + 1, np.int64)
-                starts = np.array(at.as_py())
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + window, -1)
-                kept = np.cumsum(edges[:-1]) == 0
-                removed.append(len(words) - int(kept.sum()))
-                digests.append(_sha256(compress(words, kept.tolist())))
-            yield pa.record_batch([batch.column("key"), pa.array(removed, pa.int64()), pa.array(digests)], ["key", "n_removed", "kept_sha256"])
+            texts = batch.column("text").to_pylist()
+            for part in by_size(texts):
+                found = []
+                columns = (batch.column(c)[part].to_pylist() for c in ("copied", "first", "after"))
+                for text, copied, first, after in zip(texts[part], *columns, strict=True):
+                    kept, n_words, n_removed = without_ranges(text or "", first or [], after or [])
+                    if copied and n_words >= window:
+                        kept, n_removed = "", n_words
+                    found.append((n_words, n_removed, None if text is None else kept))
+                n_words, n_removed, kept = zip(*found, strict=True)
+                yield pa.record_batch(
+                    [batch.column("doc_id")[part], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
+                    ["doc_id", "n_words", "n_removed", "text"],
+                )
 
-    return texts.select("key", "text", "starts").mapInArrow(cut, "key binary, n_removed long, kept_sha256 string")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, text string")
 
 
 def remove_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, prefix: int = PREFIX_WORDS) -> DataFrame:
@@ -177,9 +204,9 @@ def remove_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, pref
 
     A window is `window` consecutive words of one text, unchanged; words are
     separated by ASCII white space. Elsewhere includes the same text. Returns
-    one row per row of `documents`: doc_id, n_words, n_removed, kept_sha256
-    (of the kept words, joined by spaces). Null texts have no words. Copies of
-    a text are examined once; if it is as long as a window, all of it goes.
+    one row per row of `documents`: doc_id, n_words, n_removed and text, which
+    is what is left of it. Null texts have no words and stay null. Copies of a
+    text are examined once; if it is as long as a window, all of it goes.
     """
     rows = stored(_scan(documents, window, prefix), "word-rows")
     texts = stored(
@@ -223,17 +250,16 @@ def remove_repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS, pref
         .groupBy("text_no")
         .agg(F.collect_list("at").alias("starts"))
     )
-    cut = _without_covered(suspects.join(covered, "text_no"), window)
-
-    found = one_row_per_salt(texts.select("key", "copies", "salts").join(cut, "key", "left"))
-    gone = (F.col("copies") > 1) & (F.col("n_words") >= window)
-    return (
-        rows.select("doc_id", "key", "n_words", "all_sha256", salt("doc_id").alias("salt"))
-        .join(found, ["key", "salt"])
-        .select(
-            "doc_id",
-            "n_words",
-            F.when(gone, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-            F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "all_sha256")).alias("kept_sha256"),
-        )
-    )
+    ranges = _covered_ranges(covered, window).join(suspects.select("text_no", "key"), "text_no").drop("text_no")
+
+    # Only texts that may lose words are looked up, each by all its copies.
+    copied = F.col("copies") > 1
+    found = texts.select("key", copied.alias("copied"), "salts").join(ranges, "key", "left")
+    found = one_row_per_salt(found.filter("copied OR first IS NOT NULL"))
+    whole = documents.select("doc_id", "text", text_key(text_or_empty()).alias("key"), salt("doc_id").alias("salt"))
+    return _cut(whole.join(found, ["key", "salt"], "left").select("doc_id", "text", "copied", "first", "after"), window)
+
+
+def kept_words_digest(text: str = "text") -> Column:
+    """SHA-256 of the words of a text, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(text_or_empty(text), r"[ \t\n\x0B\f\r]+", " ")), 256)

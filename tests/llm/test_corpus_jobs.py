@@ -3,7 +3,6 @@
 All texts are made up for the tests.
 """
 
-import hashlib
 import random
 import re
 
@@ -34,8 +33,7 @@ def overlap(documents, items, n=10):
                 if items_here := windows.get(tuple(words[i : i + size])):
                     hit.update(range(i, i + size))
                     found |= items_here
-        names = ",".join(sorted(map(str, found)))
-        yield doc_id, len(words), len(hit), len(found), hashlib.sha256(names.encode()).hexdigest(), bool(hit)
+        yield doc_id, len(words), len(hit), len(found), sorted(map(str, found)), sorted(hit), bool(hit)
 
 
 def test_benchmark_overlap_matches_brute_force(spark):

@@ -136,18 +136,28 @@ def without_repeats(documents, n):
         for i in range(len(words) - n + 1):
             if seen[tuple(words[i : i + n])] > 1:
                 gone.update(range(i, i + n))
-        kept = " ".join(w for i, w in enumerate(words) if i not in gone)
-        yield d, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()
+        yield d, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
 def test_repeated_spans_match_brute_force(spark):
     documents = random_documents(3) + ODD_ROWS[:6]
     for window, prefix in ((35, 8), (9, 3)):
         found = repeated_spans.remove_repeated_spans(spark.createDataFrame(documents, SCHEMA), window, prefix)
-        assert rows(found) == sorted(without_repeats(documents, window), key=str)
+        got = [(r.doc_id, r.n_words, r.n_removed, " ".join((r.text or "").split())) for r in found.collect()]
+        wanted = list(without_repeats(documents, window))
+        assert sorted(got, key=str) == sorted(wanted, key=str)
+        digests = found.select(repeated_spans.kept_words_digest().alias("sha")).collect()
+        assert sorted(r.sha for r in digests) == sorted(hashlib.sha256(w[-1].encode()).hexdigest() for w in wanted)
     assert repeated_spans.remove_repeated_spans(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_what_repeated_spans_leave_keeps_its_lines():
+    text = " one two\n\nthrée four\tfive\nsix "
+    assert repeated_spans.without_ranges(text, [], []) == (text, 6, 0)
+    assert repeated_spans.without_ranges(text, [1, 4], [3, 5]) == ("one four\tsix ", 6, 3)
+    assert repeated_spans.without_ranges(text, [0], [6]) == ("", 6, 6)
+
+
 def test_boilerplate_lines_go_where_enough_sites_share_them(spark):
     documents = [(i, f"own line {i}\n Shared \n\nrare", f"s{i % 12}") for i in range(24)]
     documents = [(d, t if int(s[1:]) < 9 else t.replace("rare", "other"), s) for d, t, s in documents]
