@@ -1,9 +1,10 @@
 """Conversations from messages that quote each other.
 
 Mail and forum posts repeat what they answer, each line behind a mark (">"),
-and what that one answered behind two. Every passage of one quote level is
-hashed without marks, case and spacing, and joined to the message that first
-said it; this gives each message the one it replies to. Following the replies
+and what that one answered behind two. Every passage of one quote level, each
+of its paragraphs and each of its lines is hashed without marks, case and
+spacing, and joined to the message that first said it; so trimmed quotes and
+answers between quoted lines also lead to the message they reply to. Following the replies
 gives conversations in reply order, in which no text is repeated.
 """
 
@@ -22,6 +23,7 @@ from fleetpulse.llm.skew import look_up
 from fleetpulse.llm.storage import stored
 
 MARKS = re.compile(r"(?:>[ \t]?)*")
+PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n")
 
 
 def passages(text: str | None) -> list[tuple[int, str]]:
@@ -40,27 +42,37 @@ def passage_hash(words: str) -> int:
     return int.from_bytes(hashlib.blake2b(plain, digest_size=8).digest(), "little", signed=True)
 
 
+def quotable_parts(found: list[tuple[int, str]]) -> list[dict]:
+    """What others may quote of these passages, or they of others: the whole,
+    its paragraphs and its lines, each once per level with its length."""
+    parts = {}
+    for level, words in found:
+        for part in (words, *PARAGRAPH_END.split(words), *words.split("\n")):
+            if part.strip():
+                parts[level, passage_hash(part)] = len(part.strip())
+    return [{"level": level, "passage": passage, "size": size} for (level, passage), size in parts.items()]
+
+
 def parse_quotes(messages: DataFrame) -> DataFrame:
-    """Replace text by what the message itself says, and add its passages'
-    hashes: `said` and, from the least quote level it has, `quoted`."""
-    kept = messages.drop("said", "quoted")
+    """Replace text by what the message itself says, and add `parts`: what it
+    says (level 0) and quotes from the least quote level it has."""
+    kept = messages.drop("parts")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, said, quoted = [], [], []
+            own, parts = [], []
             for text in batch.column("text").to_pylist():
                 found = passages(text)
                 nearest = min((level for level, _ in found if level), default=0)
                 own.append(None if text is None else "\n".join(w for level, w in found if not level).strip())
-                said.append([passage_hash(w) for level, w in found if not level])
-                quoted.append([passage_hash(w) for level, w in found if level and level == nearest])
-            lists = pa.list_(pa.int64())
+                parts.append(quotable_parts([(level, w) for level, w in found if level in (0, nearest)]))
+            kind = pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.int64()), ("size", pa.int32())]))
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            columns |= {"text": pa.array(own, pa.string()), "said": pa.array(said, lists), "quoted": pa.array(quoted, lists)}
+            columns |= {"text": pa.array(own, pa.string()), "parts": pa.array(parts, kind)}
             yield pa.record_batch(columns)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(parse, f"{schema}, said array<long>, quoted array<long>")
+    return kept.mapInArrow(parse, f"{schema}, parts array<struct<level: int, passage: long, size: int>>")
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:
@@ -72,20 +84,20 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     (replies since then), turn, reply_to, role, text (without quotes). Sorted
     by thread, depth and turn, a conversation reads in reply order.
 
-    A message replies to the latest earlier message that it quotes directly; a
-    passage belongs to the message that said it first. Without a known quote,
+    A message replies to the earlier message of which it directly quotes most,
+    the latest of equals; a passage belongs to the message that said it first. Without a known quote,
     or with a null conv_id or turn, a message begins a thread. Rows that share
     conv_id and turn count as one message, with the latest reply_to of any.
     """
     parsed = stored(parse_quotes(messages.select("conv_id", "turn", "role", "text")), "messages")
-    said = parsed.select("conv_id", "turn", F.explode("said").alias("passage"))
-    first = said.groupBy("conv_id", "passage").agg(F.min("turn").alias("said_at"))
-    quotes = parsed.select("conv_id", "turn", F.explode("quoted").alias("passage"))
+    parts = parsed.select("conv_id", "turn", F.inline("parts"))
+    first = parts.filter("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("said_at"))
+    quotes = look_up(parts.filter("level > 0"), first, ["conv_id", "passage"], "inner").filter("said_at < turn")
     replies = stored(
-        look_up(quotes, first, ["conv_id", "passage"], "inner")
-        .filter("said_at < turn")
+        quotes.groupBy("conv_id", "turn", "level", "said_at")
+        .agg(F.sum("size").alias("size"))
         .groupBy("conv_id", "turn")
-        .agg(F.max("said_at").alias("reply_to")),
+        .agg(F.max(F.struct("size", "said_at"))["said_at"].alias("reply_to")),
         "replies",
     )
     # Each round doubles how far every message sees up its thread.

@@ -112,6 +112,18 @@ def test_quotes_lead_to_reply_ordered_conversations(spark):
     }
 
 
+def replies(spark, texts):
+    messages = [(1, turn, "a", text) for turn, text in enumerate(texts)]
+    found = reply_threads(spark.createDataFrame(messages, "conv_id long, turn long, role string, text string"))
+    return [r.reply_to for r in found.orderBy("turn").collect()]
+
+
+def test_trimmed_and_interleaved_quotes_find_their_message(spark):
+    texts = ["Hi,\nwhere is it?\n\nAnd when\ndoes it open?", "Hi,\nsomething else"]
+    texts += ["> where is it?\nHere", "> Hi,\n> where is it?\nHere\n> And when\n> does it open?\nNow", "> And when does it open?\nNow"]
+    assert replies(spark, texts) == [None, None, 0, 0, 0]
+
+
 def test_pipeline_drops_copies_and_leaks_and_encodes_the_rest(spark, data_dir):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     tables = f"{data_dir}/sf0.001"
