@@ -55,7 +55,7 @@ def quotable_parts(found: list[tuple[int, str]]) -> list[dict]:
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
     """Replace text by what the message itself says, and add `parts`: what it
-    says (level 0) and quotes from the least quote level it has."""
+    says (level 0) and quotes at every level."""
     kept = messages.drop("parts")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,9 +63,8 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
             own, parts = [], []
             for text in batch.column("text").to_pylist():
                 found = passages(text)
-                nearest = min((level for level, _ in found if level), default=0)
                 own.append(None if text is None else "\n".join(w for level, w in found if not level).strip())
-                parts.append(quotable_parts([(level, w) for level, w in found if level in (0, nearest)]))
+                parts.append(quotable_parts(found))
             kind = pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.int64()), ("size", pa.int32())]))
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
             columns |= {"text": pa.array(own, pa.string()), "parts": pa.array(parts, kind)}
@@ -84,8 +83,8 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     (replies since then), turn, reply_to, role, text (without quotes). Sorted
     by thread, depth and turn, a conversation reads in reply order.
 
-    A message replies to the earlier message of which it directly quotes most,
-    the latest of equals; a passage belongs to the message that said it first. Without a known quote,
+    A message replies to the earlier message of which it quotes most, the latest
+    of equals, at the nearest quote level with a known message; a passage belongs to the message that said it first. Without a known quote,
     or with a null conv_id or turn, a message begins a thread. Rows that share
     conv_id and turn count as one message, with the latest reply_to of any.
     """
@@ -97,7 +96,7 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         quotes.groupBy("conv_id", "turn", "level", "said_at")
         .agg(F.sum("size").alias("size"))
         .groupBy("conv_id", "turn")
-        .agg(F.max(F.struct("size", "said_at"))["said_at"].alias("reply_to")),
+        .agg(F.max(F.struct(-F.col("level"), "size", "said_at"))["said_at"].alias("reply_to")),
         "replies",
     )
     # Each round doubles how far every message sees up its thread.

@@ -124,6 +124,11 @@ def test_trimmed_and_interleaved_quotes_find_their_message(spark):
     assert replies(spark, texts) == [None, None, 0, 0, 0]
 
 
+def test_a_deeper_quote_links_if_the_nearer_message_is_missing(spark):
+    texts = ["A known question", "Another one", ">> A known question\n> never seen here\nMine"]
+    assert replies(spark, [*texts, ">> A known question\n> Another one\nMine"]) == [None, None, 0, 1]
+
+
 def test_pipeline_drops_copies_and_leaks_and_encodes_the_rest(spark, data_dir):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     tables = f"{data_dir}/sf0.001"
