@@ -3,7 +3,7 @@
 Mail and forum posts repeat what they answer, each line behind a mark (">"),
 and what that one answered behind two. Every passage of one quote level, each
 of its paragraphs and each of its lines is hashed without marks, case and
-spacing, and joined to the message that first said it; so trimmed quotes and
+spacing, and joined to the last message before that said it; so trimmed quotes and
 answers between quoted lines also lead to the message they reply to. Following the replies
 gives conversations in reply order, in which no text is repeated.
 """
@@ -18,6 +18,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fleetpulse.llm.skew import look_up
 from fleetpulse.llm.storage import stored
@@ -74,6 +75,36 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     return kept.mapInArrow(parse, f"{schema}, parts array<struct<level: int, passage: long, size: int>>")
 
 
+def _last_said(parts: DataFrame) -> DataFrame:
+    """Add to each quoted part said_at, the last turn before that said it.
+
+    Parts are dealt by ranges of passage and turn, so one that is said very
+    often is spread over many tasks. Only the few passages that lie across the
+    ends of ranges need to know what the ranges before them hold.
+    """
+    own = F.col("level") == 0
+    ranges = stored(
+        parts.repartitionByRange("conv_id", "passage", "turn", own).withColumn("range", F.spark_partition_id()),
+        "passages",
+    ).withColumn("said", F.when(own, F.col("turn")))
+    # In one turn quotes come first: no message quotes itself.
+    up_to_here = Window.partitionBy("conv_id", "passage", "range").orderBy("turn", own).rowsBetween(Window.unboundedPreceding, 0)
+    ranges_before = Window.partitionBy("conv_id", "passage").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        ranges.groupBy("conv_id", "passage", "range")
+        .agg(F.max("said").alias("said"))
+        .select("conv_id", "passage", "range", F.max("said").over(ranges_before).alias("said_before"))
+        .filter("said_before IS NOT NULL")
+    )
+    return (
+        ranges.withColumn("said", F.max("said").over(up_to_here))
+        .filter("level > 0")
+        .join(F.broadcast(before), ["conv_id", "passage", "range"], "left")
+        .withColumn("said_at", F.coalesce("said", "said_before"))
+        .filter("said_at IS NOT NULL")
+    )
+
+
 def reply_threads(messages: DataFrame) -> DataFrame:
     """Link quotes to their originals and order each conversation by replies.
 
@@ -84,16 +115,15 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     by thread, depth and turn, a conversation reads in reply order.
 
     A message replies to the earlier message of which it quotes most, the latest
-    of equals, at the nearest quote level with a known message; a passage belongs to the message that said it first. Without a known quote,
+    of equals, at the nearest quote level with a known message; a passage belongs to the last message before that said it. Without a known quote,
     or with a null conv_id or turn, a message begins a thread. Rows that share
     conv_id and turn count as one message, with the latest reply_to of any.
     """
     parsed = stored(parse_quotes(messages.select("conv_id", "turn", "role", "text")), "messages")
     parts = parsed.select("conv_id", "turn", F.inline("parts"))
-    first = parts.filter("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("said_at"))
-    quotes = look_up(parts.filter("level > 0"), first, ["conv_id", "passage"], "inner").filter("said_at < turn")
     replies = stored(
-        quotes.groupBy("conv_id", "turn", "level", "said_at")
+        _last_said(parts.filter("conv_id IS NOT NULL AND turn IS NOT NULL"))
+        .groupBy("conv_id", "turn", "level", "said_at")
         .agg(F.sum("size").alias("size"))
         .groupBy("conv_id", "turn")
         .agg(F.max(F.struct(-F.col("level"), "size", "said_at"))["said_at"].alias("reply_to")),

@@ -129,6 +129,22 @@ def test_a_deeper_quote_links_if_the_nearer_message_is_missing(spark):
     assert replies(spark, [*texts, ">> A known question\n> Another one\nMine"]) == [None, None, 0, 1]
 
 
+def test_a_repeated_passage_belongs_to_its_last_message_before(spark):
+    texts = ["Thanks!", "> Thanks!\nWelcome", "Other topic", "Thanks!", "> Thanks!\nSure", "Thanks!"]
+    assert replies(spark, texts) == [None, 0, None, None, 3, None]
+
+
+def test_a_passage_said_very_often_is_found_across_ranges(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        texts = ["Thanks!", *["> Thanks!"] * 300, "Thanks!", *["> Thanks!"] * 300]
+        assert replies(spark, texts) == [None, *[0] * 300, None, *[301] * 300]
+    finally:
+        spark.conf.set(coalesce, before)
+
+
 def test_pipeline_drops_copies_and_leaks_and_encodes_the_rest(spark, data_dir):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     tables = f"{data_dir}/sf0.001"
