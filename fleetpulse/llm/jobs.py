@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm import (
     boilerplate_lines,
+    conversation_trie,
     decontaminate,
     language_id,
+    repeated_bytes,
     repeated_spans,
     sentence_pieces,
     simhash,
@@ -79,3 +81,25 @@ def find_benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontaminate.benchmark_overlap(documents, benchmark)
     digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")
+
+
+def build_conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all conversations, where each hundred share one base.
+
+    A conversation opens with up to five turns of the first one of its hundred.
+    """
+    conv_id = F.col("conv_id")
+    trie = conversation_trie.conversation_trie(
+        read_table(spark, tables_dir, "conversations"),
+        base=conv_id - conv_id % 100,
+        head=F.crc32(conv_id.cast("string")) % 6,
+        longest_head=5,
+    )
+    ends = F.sha2(F.array_join(F.col("ends").cast("array<string>"), ","), 256)
+    return trie.select("*", ends.alias("ends_sha256")).drop("ends")
+
+
+def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut repeated byte strings from all texts and digest what is left of each."""
+    found = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -23,3 +23,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_alone(df: DataFrame, name: str) -> DataFrame:
+    """As `stored`, and remove the shuffle files of the write once it is done.
+
+    Without this they stay on the executors' disks until the driver collects
+    garbage, which adds up over the steps of a long operation.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    conf = df.sparkSession.conf
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(setting, before)
