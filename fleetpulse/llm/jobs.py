@@ -21,6 +21,7 @@ from fleetpulse.llm import (
     repeated_spans,
     sentence_pieces,
     simhash,
+    token_alignment,
     token_counts,
     token_records,
 )
@@ -103,3 +104,12 @@ def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut repeated byte strings from all texts and digest what is left of each."""
     found = repeated_bytes.remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align two tokenizers over all texts, digest the groups and rate the links."""
+    aligned = token_alignment.align_tokens(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
