@@ -51,7 +51,7 @@ class DigestIndex:
         self.spark, self.buckets = spark, buckets
         self.table = f"digest_index_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, delivery STRING) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
 
@@ -59,9 +59,12 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
-    def add(self, documents: DataFrame) -> DataFrame:
+    def add(self, documents: DataFrame, delivery: str) -> DataFrame:
         """Add a delivery and return what became of each of its rows.
 
+        `delivery` names it. A job that stopped half-way runs again under the same
+        name: texts that it had entered already are then still its own, and stay.
+
         Columns: doc_id, keep_id (the row that stays for this text: the one in
         the index, else the largest doc_id of the delivery), group_size (rows
         of the delivery with this text), kept, text_sha256. Of rows that also
@@ -83,28 +86,27 @@ class DigestIndex:
             "digest-groups",
         )
         fresh = stored(
-            groups.select("digest", F.col("last.doc_id").alias("keep_id"))
+            groups.select("digest", F.col("last.doc_id").alias("keep_id"), F.lit(delivery).alias("delivery"))
             .repartition(self.buckets, "digest")
             .join(self.read().select("digest"), "digest", "left_anti"),
             "fresh-digests",
         )
         fresh.repartition(self.buckets, "digest").sortWithinPartitions("digest").write.insertInto(self.table)
-        news = fresh.select("digest", F.lit(True).alias("fresh"))
-        decided = groups.join(self.read(), "digest").join(news, "digest", "left")
+        decided = groups.join(self.read(), "digest")
         return rows.join(one_row_per_salt(decided), ["digest", "salt"]).select(
             "doc_id",
             "keep_id",
             "group_size",
-            (F.col("fresh").isNotNull() & (F.col("row") == F.col("last.row"))).alias("kept"),
+            ((F.col("delivery") == delivery) & (F.col("row") == F.col("last.row"))).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
 
-def drop_duplicates(documents: DataFrame, index: DigestIndex) -> DataFrame:
+def drop_duplicates(documents: DataFrame, index: DigestIndex, delivery: str) -> DataFrame:
     """The rows of a delivery that stay, with all their columns."""
     digest, kept_id, kept_digest = (free_name(documents, n) for n in ("digest", "kept_id", "kept_digest"))
     kept = (
-        index.add(documents)
+        index.add(documents, delivery)
         .filter("kept")
         .select(F.col("doc_id").alias(kept_id), F.unhex("text_sha256").alias(kept_digest))
     )

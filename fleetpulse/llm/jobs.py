@@ -46,7 +46,7 @@ def write_token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enter all texts in a new digest index and say which rows stay."""
     index = DigestIndex(spark, new_folder(spark, "digest-index"))
-    return index.add(read_table(spark, tables_dir, "documents"))
+    return index.add(read_table(spark, tables_dir, "documents"), "documents")
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,10 @@ from fleetpulse.llm.segments import Runs, SegmentMemo, by_size, upto
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 CELLS = 200_000
+#: Distinct words an encoder remembers, and characters it takes at a time; both
+#: bound a task's memory.
+REMEMBERED = 150_000
+CHARACTERS_AT_ONCE = 500_000
 #: Tokens; their bytes take some 30 times their size while they are gathered.
 DECODED_AT_ONCE = 400_000
 
@@ -55,7 +59,7 @@ def _characters(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), -1)
 
 
-class PieceCodec:
+class PieceEncoder:
     def __init__(self, vocabulary: Vocabulary):
         by_length: dict[int, list[int]] = {}
         for i, piece in enumerate(vocabulary.pieces):
@@ -70,12 +74,8 @@ class PieceCodec:
             members = np.array(members)[order]
             self.tables[length] = keys[order], vocabulary.scores[members], vocabulary.ids[members]
         self.unknown_score, self.byte_ids = vocabulary.unknown_score, vocabulary.byte_ids
-        self.surfaces = Runs(np.uint8)
-        self.surfaces.add(
-            np.frombuffer(b"".join(vocabulary.surfaces), np.uint8), np.array([len(s) for s in vocabulary.surfaces])
-        )
         self.tokens = Runs(np.int32)
-        self.memo = SegmentMemo(self._learn, self.tokens.clear, white=WHITE, prefix=" ")
+        self.memo = SegmentMemo(self._learn, self.tokens.clear, white=WHITE, prefix=" ", limit=REMEMBERED)
 
     def _split(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of equally long words in a row, and how many each has.
@@ -148,13 +148,31 @@ class PieceCodec:
         ids, sums = self.tokens.take(segments)
         return ids, upto(sums, ends)
 
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+
+class PieceDecoder:
+    def __init__(self, vocabulary: Vocabulary):
+        self.surfaces = Runs(np.uint8)
+        self.surfaces.add(
+            np.frombuffer(b"".join(vocabulary.surfaces), np.uint8), np.array([len(s) for s in vocabulary.surfaces])
+        )
+
+    def _decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
         raw, sums = self.surfaces.take(ids)
         cuts = upto(sums, ends).tolist()
         data = raw.tobytes()
         # The first byte of a text is the space that encoding put before it.
         return [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip([0, *cuts], cuts, strict=False)]
 
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of all ids in a row, of which each text's end at `ends`."""
+        texts: list[str] = []
+        while len(texts) < len(ends):
+            first = len(texts)
+            begin = int(ends[first - 1]) if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, begin + DECODED_AT_ONCE, side="right")))
+            texts += self._decode(ids[begin : ends[last - 1]], ends[first:last] - begin)
+        return texts
+
 
 def encode_texts(documents: DataFrame, model_file: str, to: str = "token_ids") -> DataFrame:
     """Add the ids of every row's whole text; null and empty texts have none.
@@ -164,11 +182,11 @@ def encode_texts(documents: DataFrame, model_file: str, to: str = "token_ids") -
     kept = documents.drop(to)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(read_vocabulary(model_file))
+        encoder = PieceEncoder(read_vocabulary(model_file))
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for rows in by_size(texts):
-                ids, ends = codec.encode(texts[rows])
+            for rows in by_size(texts, CHARACTERS_AT_ONCE):
+                ids, ends = encoder.encode(texts[rows])
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids))
                 yield pa.record_batch([*part.columns, lists], [*part.schema.names, to])
@@ -181,16 +199,11 @@ def decode_tokens(encoded: DataFrame, model_file: str, ids: str = "token_ids", t
     kept = encoded.drop(to)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(read_vocabulary(model_file))
+        decoder = PieceDecoder(read_vocabulary(model_file))
         for batch in batches:
             lists = batch.column(ids)
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            tokens, texts = lists.flatten().to_numpy(zero_copy_only=False), []
-            while len(texts) < len(ends):
-                first = len(texts)
-                begin = int(ends[first - 1]) if first else 0
-                last = max(first + 1, int(np.searchsorted(ends, begin + DECODED_AT_ONCE, side="right")))
-                texts += codec.decode(tokens[begin : ends[last - 1]], ends[first:last] - begin)
+            texts = decoder.decode(lists.flatten().to_numpy(zero_copy_only=False), ends)
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, to])
 
     return kept.mapInArrow(decode, T.StructType([*kept.schema, T.StructField(to, T.StringType())]))
@@ -202,7 +215,23 @@ def encode_and_restore(documents: DataFrame, model_file: str) -> DataFrame:
     Returns one row per row of `documents`: doc_id, token_ids, n_tokens,
     restored. A text that holds U+2581 itself comes back with spaces instead.
     """
-    decoded = decode_tokens(encode_texts(documents.select("doc_id", "text"), model_file), model_file)
-    return decoded.selectExpr(
-        "doc_id", "token_ids", "size(token_ids) AS n_tokens", "decoded = coalesce(text, '') AS restored"
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = read_vocabulary(model_file)
+        encoder, decoder = PieceEncoder(vocabulary), PieceDecoder(vocabulary)
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for rows in by_size(texts, CHARACTERS_AT_ONCE):
+                ids, ends = encoder.encode(texts[rows])
+                restored = [a == b for a, b in zip(decoder.decode(ids, ends), texts[rows], strict=True)]
+                lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids))
+                sizes = pa.array(np.diff(ends, prepend=0).astype(np.int32))
+                yield pa.record_batch(
+                    [batch.column("doc_id")[rows], lists, sizes, pa.array(restored)],
+                    ["doc_id", "token_ids", "n_tokens", "restored"],
+                )
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        check, f"doc_id {kind}, token_ids array<int>, n_tokens int, restored boolean"
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.skew import one_row_per_salt, salt, salts_seen
 from fleetpulse.llm.storage import stored
+from fleetpulse.llm.text import free_name, text_or_empty
 
 BITS = 64
 SEED = 42
@@ -53,15 +54,17 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) for every row."""
+    """(doc_id, text_key, fingerprint as a signed long) for every row."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            known = [batch.column(c) for c in ("doc_id", "text_key")]
+            yield pa.record_batch([*known, pa.array(found.view(np.int64))], ["doc_id", "text_key", "fingerprint"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, fingerprint bigint")
+    keyed = documents.select("doc_id", F.xxhash64(text_or_empty()).alias("text_key"), "text")
+    return keyed.mapInArrow(compute, f"doc_id {kind}, text_key bigint, fingerprint bigint")
 
 
 def _merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -149,7 +152,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     """Group documents whose fingerprints chains of close ones connect.
 
     Returns one row per row of `documents`: doc_id, fingerprint (16 hex
-    digits), component_id (the least doc_id of the group). Null text counts as
+    digits), component_id (the least doc_id of the group), text_key (a hash that
+    tells apart texts that share a doc_id). Null text counts as
     text without words, whose fingerprint zero links like any other. Copies
     share a fingerprint and are compared once. A null doc_id is never a
     component_id unless its whole group has none.
@@ -176,16 +180,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     )
     known = grouped.join(one_row_per_salt(least, "members", "member"), ["component", "member"])
     return rows.join(one_row_per_salt(known), ["fingerprint", "salt"]).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_key"
     )
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The document with the least doc_id of each group, all its columns kept.
 
-    Rows that repeat a doc_id count as one document. A group without any
-    doc_id stays whole.
+    Of texts that share a doc_id, only those in a group with a lesser one go. A
+    group without any doc_id stays whole.
     """
-    found = near_duplicates(documents, shingle_words, radius)
-    dropped = found.filter("doc_id IS NOT NULL AND doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    key, dropped_id, dropped_key = (free_name(documents, n) for n in ("text_key", "dropped_id", "dropped_key"))
+    found = near_duplicates(documents, shingle_words, radius).filter("doc_id <> component_id")
+    dropped = found.select(F.col("doc_id").alias(dropped_id), F.col("text_key").alias(dropped_key)).distinct()
+    rows = documents.withColumn(key, F.xxhash64(text_or_empty()))
+    same = (F.col("doc_id") == F.col(dropped_id)) & (F.col(key) == F.col(dropped_key))
+    return rows.join(dropped, same, "left_anti").drop(key)

@@ -139,7 +139,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         # A character of a byte-level token stands for one byte of text.
         names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.width = np.fromiter((len(n or "") for n in names), np.int64)

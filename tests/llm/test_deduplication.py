@@ -46,27 +46,38 @@ def test_exact_duplicates_match_plain_sql(spark, data_dir):
     view = f"CREATE VIEW documents AS SELECT * FROM '{data_dir}/sf0.001/documents.parquet'"
     with duckdb.connect() as sql:
         sql.execute(view)
-        assert rows(index.add(documents)) == sorted(sql.execute(EXACT_DUPLICATES_SQL).fetchall(), key=str)
+        assert rows(index.add(documents, "all")) == sorted(sql.execute(EXACT_DUPLICATES_SQL).fetchall(), key=str)
 
 
 def test_exact_duplicates_of_an_earlier_delivery_are_dropped(spark):
     path = new_folder(spark, "index")
-    first = DigestIndex(spark, path, buckets=4).add(spark.createDataFrame([(1, "One"), (2, "oNE"), (3, "Ä")], SCHEMA))
+    first = DigestIndex(spark, path, buckets=4).add(spark.createDataFrame([(1, "One"), (2, "oNE"), (3, "Ä")], SCHEMA), "first")
     assert [(r.doc_id, r.keep_id, r.group_size, r.kept) for r in first.orderBy("doc_id").collect()] == [
         (1, 2, 2, False),
         (2, 2, 2, True),
         (3, 3, 1, True),
     ]
-    second = DigestIndex(spark, path, buckets=4).add(spark.createDataFrame([(9, "one"), (10, "ä")], SCHEMA))
+    second = DigestIndex(spark, path, buckets=4).add(spark.createDataFrame([(9, "one"), (10, "ä")], SCHEMA), "second")
     assert [(r.doc_id, r.keep_id, r.kept) for r in second.orderBy("doc_id").collect()] == [(9, 2, False), (10, 10, True)]
 
 
+def test_a_delivery_that_runs_again_keeps_its_documents(spark):
+    path = new_folder(spark, "index")
+    DigestIndex(spark, path, buckets=4).add(spark.createDataFrame([(1, "old")], SCHEMA), "earlier")
+    delivery = spark.createDataFrame([(5, "new"), (6, "NEW"), (7, "old"), (8, "other")], SCHEMA)
+    # The first run enters its digests and is then lost.
+    DigestIndex(spark, path, buckets=4).add(delivery, "today")
+    again = drop_duplicates(delivery, DigestIndex(spark, path, buckets=4), "today")
+    assert rows(again) == [(6, "NEW"), (8, "other")]
+    assert drop_duplicates(delivery, DigestIndex(spark, path, buckets=4), "tomorrow").count() == 0
+
+
 def test_exact_dedup_of_odd_rows_keeps_columns_and_one_row_per_text(spark):
     odd = spark.createDataFrame([(*r, "s") for r in ODD_ROWS], SCHEMA + ", digest string")
-    kept = drop_duplicates(odd, DigestIndex(spark, new_folder(spark, "index"), buckets=4))
+    kept = drop_duplicates(odd, DigestIndex(spark, new_folder(spark, "index"), buckets=4), "odd")
     assert kept.columns == odd.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 3, 4, 5]
-    empty = drop_duplicates(odd.limit(0), DigestIndex(spark, new_folder(spark, "index"), buckets=4))
+    empty = drop_duplicates(odd.limit(0), DigestIndex(spark, new_folder(spark, "index"), buckets=4), "odd")
     assert empty.count() == 0
 
 
@@ -103,10 +114,20 @@ def test_near_duplicates_match_brute_force(spark):
                 low, high = sorted((root(a), root(b)))
                 least[high] = low
     assert linked > 10
-    found = simhash.near_duplicates(spark.createDataFrame(documents, SCHEMA))
+    found = simhash.near_duplicates(spark.createDataFrame(documents, SCHEMA)).drop("text_key")
     assert rows(found) == sorted(((d, f"{x:016x}", root(d)) for d, x in prints), key=str)
 
 
+def test_a_text_stays_if_only_another_one_with_its_id_is_a_copy(spark):
+    documents = spark.createDataFrame(
+        [(1, "a b c d e f", 0), (5, "a b c d e f", 0), (5, "found nowhere else at all", 1), (None, "no id", 2)],
+        SCHEMA + ", text_key int",
+    )
+    kept = simhash.keep_one_per_group(documents)
+    assert kept.columns == documents.columns
+    assert rows(kept) == rows(documents.filter("doc_id IS NULL OR doc_id = 1 OR text_key = 1"))
+
+
 def test_tiles_and_blocks_lose_no_link():
     r = random.Random(2)
     import numpy as np

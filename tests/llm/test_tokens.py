@@ -56,7 +56,6 @@ def test_word_by_word_encoding_equals_the_tokenizer(bpe_file):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(bpe_file)
-    plain.encode_special_tokens = True
     ids, ends = token_records.TextEncoder(bpe_file).encode(texts())
     for text, found in zip(texts(), np.split(ids, ends[:-1]), strict=True):
         assert found.tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
@@ -98,10 +97,11 @@ def test_pieces_and_counts_equal_the_library(unigram_file):
 
     plain = sentencepiece.SentencePieceProcessor(model_file=unigram_file)
     vocabulary = pieces.read_vocabulary(unigram_file)
-    codec, counter = sentence_pieces.PieceCodec(vocabulary), token_counts.PieceCounter(vocabulary)
+    encoder, decoder = sentence_pieces.PieceEncoder(vocabulary), sentence_pieces.PieceDecoder(vocabulary)
+    counter = token_counts.PieceCounter(vocabulary)
     made = [t for t in texts() if len(t or "") < 1000]
-    ids, ends = codec.encode(made)
-    assert codec.decode(ids, ends) == [t or "" for t in made]
+    ids, ends = encoder.encode(made)
+    assert decoder.decode(ids, ends) == [t or "" for t in made]
     for text, found, count in zip(made, np.split(ids, ends[:-1]), counter.count(made), strict=True):
         assert found.tolist() == plain.encode(text or ""), text
         assert count == len(found)
