@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the largest doc_id."""
-    return exact_dedup.drop_duplicates(docs, exact_dedup.DigestIndex(spark, new_folder(spark, "digest-index")))
+    return exact_dedup.drop_duplicates(docs, exact_dedup.DigestIndex(spark, new_folder(spark, "digest-index")), "documents")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
