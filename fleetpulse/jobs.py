@@ -29,8 +29,10 @@ from fleetpulse.plans import (
     insights,
     leaderboards,
     operations,
+    positioning,
     quality,
     sessions,
+    shifts,
 )
 from fleetpulse.sources.readers import load_holiday_calendar, read_trip_updates, read_trips
 from fleetpulse.sources.store import TableStore
@@ -564,3 +566,12 @@ def efficient_earner_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_taxi_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TripTables(spark, tables_dir)
     return operations.shared_taxi_ids(t.clean, t.earners, t.overworkers)
+
+
+def reposition_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return positioning.reposition_value(TripTables(spark, tables_dir).clean)
+
+
+def shift_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir, materialize=("clean", "sessions"))
+    return shifts.shift_survival(t.clean, t.sessions)

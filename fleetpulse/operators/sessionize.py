@@ -53,7 +53,9 @@ def sessionize(trips: DataFrame, gap_hours: float = 4.0, ties: tuple[Column, ...
 
     # Inside each taxi-day.
     day = Window.partitionBy(TAXI, "_day").orderBy(*trip_order(), *ties)
-    rows = trips.withColumn("_day", event_date(START)).withColumns(
+    # Both halves of the plan drop rows without a day here, so they can share one scan.
+    rows = trips.withColumn("_day", event_date(START)).filter(F.col("_day").isNotNull() & F.col(TAXI).isNotNull())
+    rows = rows.withColumns(
         {"_before": F.lag(END).over(day), "_first": F.row_number().over(day) == 1}
     )
     rows = rows.withColumn("_opens", F.when(F.col("_first"), 0).otherwise(opens("_before", START)))

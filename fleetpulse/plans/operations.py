@@ -34,6 +34,12 @@ def _minutes(hours: str) -> Column:
     return F.round(F.col(hours) * 60).cast("long")
 
 
+def waiting_minutes(longest_hours: float) -> Column:
+    """The wait before a trip; a longer break than `longest_hours` is rest."""
+    waits = (F.col("break_hours") > 0) & (F.col("break_hours") <= longest_hours)
+    return F.when(waits, _minutes("break_hours")).otherwise(0)
+
+
 def company_overwork_ranking(clean: DataFrame, sessions: DataFrame, scores: DataFrame) -> DataFrame:
     """Companies by the share of their taxis that are eligible overworkers.
 
@@ -76,12 +82,11 @@ def area_earnings_per_hour(clean: DataFrame, longest_wait_hours: float = 4.0) ->
         clean.select(*TRIP, PICKUP, "trip_seconds", "fare", "tips"),
         ties=(F.col(PICKUP).asc_nulls_last(),),
     )
-    waits = (F.col("break_hours") > 0) & (F.col("break_hours") <= longest_wait_hours)
     cells = trips.groupBy(PICKUP, F.hour("trip_start_timestamp").alias("hour_of_day")).agg(
         F.count_distinct("unique_key").alias("trips"),
         fixed_to_double(F.sum(_earnings())).alias("driver_earnings"),
         (F.sum("trip_seconds") / 3600).alias("driving_hours"),
-        (F.sum(F.when(waits, _minutes("break_hours")).otherwise(0)) / 60).alias("waiting_hours"),
+        (F.sum(waiting_minutes(longest_wait_hours)) / 60).alias("waiting_hours"),
     )
     return cells.withColumn(
         "driver_earnings_per_working_hour",
@@ -297,17 +302,27 @@ def _most_at_once(trips: DataFrame) -> DataFrame:
     )
 
 
+def _driven(clean: DataFrame) -> DataFrame:
+    """Trips by key, from the earliest start of their versions to the latest end."""
+    return (
+        clean.groupBy("taxi_id", "unique_key")
+        .agg(F.min("trip_start_timestamp").alias("_start"), F.max("trip_end_timestamp").alias("_end"))
+        .filter(F.col("_end") > F.col("_start"))
+    )
+
+
+def overlapping_taxis(clean: DataFrame) -> DataFrame:
+    """Ids of taxis whose trips overlap in time, so cannot be one driver's."""
+    return _overlapping(_driven(clean)).filter(F.col("overlapping_trips") > 0).select("taxi_id")
+
+
 def shared_taxi_ids(clean: DataFrame, earners: DataFrame, scores: DataFrame) -> DataFrame:
     """Taxi ids with trips that overlap in time, and their places in the rankings.
 
     Versions of one trip key are one trip, from the earliest start to the
     latest end; trips that do not end after their start are left out.
     """
-    trips = (
-        clean.groupBy("taxi_id", "unique_key")
-        .agg(F.min("trip_start_timestamp").alias("_start"), F.max("trip_end_timestamp").alias("_end"))
-        .filter(F.col("_end") > F.col("_start"))
-    )
+    trips = _driven(clean)
     return (
         _overlapping(trips)
         .filter(F.col("overlapping_trips") > 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,3 +32,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure DataFrame.checkpoint() has its shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         shared_root(spark)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared folder, for steps that read it repeatedly."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
