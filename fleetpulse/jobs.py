@@ -22,8 +22,10 @@ from fleetpulse.operators.period import KnownPeriod, known_period
 from fleetpulse.plans import (
     approx,
     builds,
+    chains,
     cleaning,
     daily,
+    effects,
     forecast,
     holidays,
     insights,
@@ -575,3 +577,13 @@ def reposition_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shift_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TripTables(spark, tables_dir, materialize=("clean", "sessions"))
     return shifts.shift_survival(t.clean, t.sessions)
+
+
+def overwork_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir, materialize=("clean", "sessions"))
+    return effects.overwork_effect(t.earners, t.sessions, t.overworkers, operations.overlapping_taxis(t.clean))
+
+
+def frequent_area_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir, materialize=("sessions",))
+    return chains.frequent_area_chains(t.clean, t.sessions, insights.efficient_earners(t.earners), t.period.row(spark))
