@@ -23,9 +23,12 @@ from fleetpulse.plans import (
     approx,
     builds,
     chains,
+    change_points,
     cleaning,
+    companies,
     daily,
     effects,
+    fares,
     forecast,
     holidays,
     insights,
@@ -33,6 +36,7 @@ from fleetpulse.plans import (
     operations,
     positioning,
     quality,
+    retention,
     sessions,
     shifts,
 )
@@ -100,7 +104,7 @@ class TripTables:
     def clean(self) -> DataFrame:
         clean = cleaning.clean_trips(self.raw)
         if "clean" in self.materialize:
-            return self._shared("clean", clean.select(*FACT_COLUMNS))
+            return self._shared("clean", clean.select(*FACT_COLUMNS, "pickup_community_area"))
         return clean
 
     @cached_property
@@ -587,3 +591,38 @@ def overwork_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_area_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TripTables(spark, tables_dir, materialize=("sessions",))
     return chains.frequent_area_chains(t.clean, t.sessions, insights.efficient_earners(t.earners), t.period.row(spark))
+
+
+def demand_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_points.demand_change_points(TripTables(spark, tables_dir, materialize=("clean",)).clean)
+
+
+# Small summaries of the trips, kept so that later trips need not read them again.
+SUMMARIES = "summaries"
+
+
+def _store_summary(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
+    store = project_warehouse(spark, tables_dir).store
+    store.write(df, SUMMARIES, name)
+    return store.read(SUMMARIES, name)
+
+
+def taxi_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary of active taxis per month and compare all months by them."""
+    months = retention.month_summaries(cleaning.valid_trips(TripTables(spark, tables_dir).raw))
+    return retention.taxi_retention(_store_summary(spark, tables_dir, "active_taxis", months))
+
+
+def implausible_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each route's usual values; judge the stored trips and the delivery by them."""
+    t = TripTables(spark, tables_dir)
+    ranges = fares.usual_ranges(_store_summary(spark, tables_dir, "route_values", fares.route_summaries(t.clean)))
+    judged = t.clean.unionByName(cleaning.clean_trips(t.updates))
+    return fares.implausible_trips(judged, ranges).select(*fares.COLUMNS)
+
+
+def company_at_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each taxi's company history and look up every session in it."""
+    t = TripTables(spark, tables_dir, materialize=("clean",))
+    history = _store_summary(spark, tables_dir, "company_history", companies.company_history(t.clean))
+    return companies.company_at_session(t.sessions, history)
