@@ -12,6 +12,8 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space as the tokenizers know it, for use in a character class.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -148,3 +150,16 @@ def by_size(texts: list[str | None], characters: int = 2_000_000) -> Iterator[sl
             start, size = i + 1, 0
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+def parts(texts: pa.StringArray, most_bytes: int) -> Iterator[tuple[slice, list[str | None]]]:
+    """A column in slices of at most this many bytes, or of one longer text.
+
+    Only one slice at a time is turned into Python strings.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = before = 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield slice(start, stop), texts.slice(start, stop - start).to_pylist()
+        start, before = stop, int(ends[stop - 1])

@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.segments import Runs, by_size, upto
+from fleetpulse.llm.segments import Runs, parts, upto
 from fleetpulse.llm.skew import look_up
 from fleetpulse.llm.storage import stored_alone
 
-CHARACTERS_AT_ONCE = 1_000_000
+#: Text aligned at a time; its tokens take some 200 times as much memory.
+BYTES_AT_ONCE = 300_000
 #: A pair of ids is a * SHIFT + b.
 SHIFT = 1 << 32
 #: Id pairs that may be sent to all tasks, at about 50 bytes each.
@@ -159,10 +160,9 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) ->
         sides = ByteLevelSide(byte_level_file), PieceSide(piece_file)
         writer = GroupWriter(max(s.size for s in sides))
         for batch in batches:
-            texts = [" " + t if t else "" for t in batch.column("text").to_pylist()]
-            for part in by_size(texts, CHARACTERS_AT_ONCE):
-                count = part.stop - part.start
-                a, b = (Tokens(side, texts[part]) for side in sides)
+            for part, texts in parts(batch.column("text"), BYTES_AT_ONCE):
+                texts, count = [" " + t if t else "" for t in texts], len(texts)
+                a, b = (Tokens(side, texts) for side in sides)
                 both = a.exact & b.exact
                 a.keep(both)
                 b.keep(both)
