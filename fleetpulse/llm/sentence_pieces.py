@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from fleetpulse.llm.pieces import SPACE, WHITE, Vocabulary, read_vocabulary
-from fleetpulse.llm.segments import Runs, SegmentMemo, by_size, upto
+from fleetpulse.llm.segments import Runs, SegmentMemo, parts, upto
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 CELLS = 200_000
-#: Distinct words an encoder remembers, and characters it takes at a time; both
+#: Distinct words an encoder remembers, and bytes of text it takes at a time; both
 #: bound a task's memory.
 REMEMBERED = 150_000
-CHARACTERS_AT_ONCE = 500_000
+BYTES_AT_ONCE = 500_000
 #: Tokens; their bytes take some 30 times their size while they are gathered.
 DECODED_AT_ONCE = 400_000
 
@@ -184,9 +184,8 @@ def encode_texts(documents: DataFrame, model_file: str, to: str = "token_ids") -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(read_vocabulary(model_file))
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for rows in by_size(texts, CHARACTERS_AT_ONCE):
-                ids, ends = encoder.encode(texts[rows])
+            for rows, texts in parts(batch.column("text"), BYTES_AT_ONCE):
+                ids, ends = encoder.encode(texts)
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids))
                 yield pa.record_batch([*part.columns, lists], [*part.schema.names, to])
@@ -220,10 +219,9 @@ def encode_and_restore(documents: DataFrame, model_file: str) -> DataFrame:
         vocabulary = read_vocabulary(model_file)
         encoder, decoder = PieceEncoder(vocabulary), PieceDecoder(vocabulary)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for rows in by_size(texts, CHARACTERS_AT_ONCE):
-                ids, ends = encoder.encode(texts[rows])
-                restored = [a == b for a, b in zip(decoder.decode(ids, ends), texts[rows], strict=True)]
+            for rows, texts in parts(batch.column("text"), BYTES_AT_ONCE):
+                ids, ends = encoder.encode(texts)
+                restored = [a == (b or "") for a, b in zip(decoder.decode(ids, ends), texts, strict=True)]
                 lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids))
                 sizes = pa.array(np.diff(ends, prepend=0).astype(np.int32))
                 yield pa.record_batch(
