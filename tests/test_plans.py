@@ -50,3 +50,11 @@ def test_earners_read_only_trips_of_the_period(spark, data_dir):
     plan = _plan(jobs.TripTables(spark, f"{data_dir}/sf0.001").recent_days(), "formatted")
     assert plan.count("taxi_trips.parquet") == 1
     assert "GreaterThanOrEqual(trip_start_timestamp" in plan
+
+
+def test_sessions_read_the_trips_once(spark, data_dir):
+    sessions = jobs.TripTables(spark, f"{data_dir}/sf0.001").sessions
+    sessions.collect()
+    final = _plan(sessions).split("Initial Plan")[0]
+    assert final.count("taxi_trips.parquet") == 1
+    assert "ReusedExchange" in final
