@@ -30,19 +30,22 @@ from fleetpulse.plans import (
     effects,
     fares,
     forecast,
+    guidance,
+    history,
     holidays,
     insights,
     leaderboards,
     operations,
     positioning,
     quality,
+    quarantine,
     retention,
     sessions,
     shifts,
 )
 from fleetpulse.sources.readers import load_holiday_calendar, read_trip_updates, read_trips
 from fleetpulse.sources.store import TableStore
-from fleetpulse.sources.workspace import shared_root
+from fleetpulse.sources.workspace import checkpointed, shared_root
 from fleetpulse.streaming import apps as stream_apps
 from fleetpulse.streaming import facts as stream_facts
 from fleetpulse.streaming import sources as stream_sources
@@ -383,6 +386,15 @@ def gated_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def quarantined_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the full build with rows that fail a check set aside."""
+    t = TripTables(spark, tables_dir)
+    # Kept apart from the other builds' tables and view, which hold all rows.
+    root = project_warehouse(spark, tables_dir).store.root
+    wh = builds.Warehouse(spark, TableStore(spark, f"{root}-checked"), staging_view="checked_trips")
+    return quarantine.quarantined_build(wh, t.raw, t.calendar)
+
+
 def build_staging_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TripTables(spark, tables_dir)
     wh = project_warehouse(spark, tables_dir)
@@ -597,6 +609,16 @@ def demand_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_points.demand_change_points(TripTables(spark, tables_dir, materialize=("clean",)).clean)
 
 
+def guidance_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir)
+    return guidance.guidance_uptake(t.recent_trips(1), checkpointed(t.recent_days(1)), t.period)
+
+
+def ranking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = TripTables(spark, tables_dir, materialize=("clean",))
+    return history.ranking_history(t.clean, t.daily)
+
+
 # Small summaries of the trips, kept so that later trips need not read them again.
 SUMMARIES = "summaries"
 

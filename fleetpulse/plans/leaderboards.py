@@ -66,12 +66,13 @@ def _money_sum(c: str):
     return F.sum(to_fixed(c)).cast("double") / F.lit(float(MONEY_SCALE))
 
 
-def earner_totals(days: DataFrame) -> DataFrame:
+def earner_totals(days: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per taxi over in-period taxi-days: active dates, miles, hours, trips and money.
 
-    Each taxi-day is one row, so counting rows counts distinct active days.
+    Each taxi-day is one row, so counting rows counts distinct active days. `by`
+    names further columns to group by.
     """
-    return days.groupBy("taxi_id", "period_start_date", "period_end_date").agg(
+    return days.groupBy(*by, "taxi_id", "period_start_date", "period_end_date").agg(
         F.min("trip_date").alias("first_active_date"),
         F.max("trip_date").alias("last_active_date"),
         F.count(F.lit(1)).cast("long").alias("active_days"),
@@ -106,9 +107,9 @@ def earner_ratios(totals: DataFrame) -> DataFrame:
     return totals.withColumns(ratios)
 
 
-def dense_ranks(df: DataFrame, metrics: list[tuple[str, str]]) -> DataFrame:
+def dense_ranks(df: DataFrame, metrics: list[tuple[str, str]], within: str | None = None) -> DataFrame:
     """Global descending dense ranks, one (metric, rank column) pair each."""
-    return dense_ranks_desc(df, metrics)
+    return dense_ranks_desc(df, metrics, within)
 
 
 def earner_leaderboard(daily: DataFrame, months: int = 3, period: DataFrame | None = None) -> DataFrame:
@@ -170,16 +171,16 @@ def sessions_in_period(sessions: DataFrame, months: int = 3) -> DataFrame:
     return within_period(sessions, "session_start_timestamp", session_period(sessions, months))
 
 
-def workload_totals(sessions: DataFrame) -> DataFrame:
+def workload_totals(sessions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per taxi: sessions, hours, trips, breaks and fatigue-flag shares.
 
     Hours are summed as whole minutes, so totals are exact and ties in the
     percentile are real ties. A session without a known break still counts
-    in the divisor of avg_break_hours.
+    in the divisor of avg_break_hours. `by` names further columns to group by.
     """
     minutes = elapsed_minutes("session_start_timestamp", "session_end_timestamp")
     break_minutes = F.round(F.col("break_before_session_hours") * 60).cast("long")
-    agg = sessions.groupBy("taxi_id", "period_start_date", "period_end_date").agg(
+    agg = sessions.groupBy(*by, "taxi_id", "period_start_date", "period_end_date").agg(
         F.count(F.lit(1)).cast("long").alias("total_sessions"),
         (F.sum(minutes).cast("double") / F.lit(60.0)).alias("total_working_hours"),
         F.max("session_duration_hours").alias("max_working_hours"),
@@ -201,9 +202,9 @@ def workload_totals(sessions: DataFrame) -> DataFrame:
     ).drop("_break_sum")
 
 
-def hours_percentile(workload: DataFrame) -> DataFrame:
+def hours_percentile(workload: DataFrame, within: str | None = None) -> DataFrame:
     """Ascending percent rank of total working hours over all taxis (nulls first)."""
-    return percent_rank_asc(workload, "total_working_hours", "total_working_hours_percentile")
+    return percent_rank_asc(workload, "total_working_hours", "total_working_hours_percentile", within)
 
 
 def eligible_overworkers(
@@ -220,13 +221,15 @@ def score_workloads(
     weights: tuple[float, float, float] = (0.5, 0.3, 0.2),
     min_long_share: float = 0.3,
     min_short_breaks: int = 1,
+    within: str | None = None,
 ) -> DataFrame:
     """Percentile, eligibility, score and rank from per-taxi workload totals.
 
     The hours percentile is taken over all taxis before the eligibility
-    filter; the rank is taken after it.
+    filter; the rank is taken after it. With `within`, both are taken among the
+    rows that share that column's value, and the column is returned too.
     """
-    eligible = eligible_overworkers(hours_percentile(totals), min_long_share, min_short_breaks)
+    eligible = eligible_overworkers(hours_percentile(totals, within), min_long_share, min_short_breaks)
     scored = eligible.withColumn(
         "overworker_score",
         weighted_score(
@@ -237,7 +240,8 @@ def score_workloads(
             ]
         ),
     )
-    return dense_ranks(scored, [("overworker_score", "overworker_rank")]).select(*OVERWORKER_COLUMNS)
+    ranked = dense_ranks(scored, [("overworker_score", "overworker_rank")], within)
+    return ranked.select(*([within] if within else []), *OVERWORKER_COLUMNS)
 
 
 def overworker_scores(

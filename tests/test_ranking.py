@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.ranking import dense_ranks_desc, percent_rank_asc
+from fleetpulse.operators.ranking import _salted, _tagged_values, dense_ranks_desc, percent_rank_asc
 
 
 def _values(spark, n=3000, seed=7):
@@ -54,3 +54,23 @@ def test_ranks_never_use_one_partition(spark):
     with contextlib.redirect_stdout(out):
         ranked.explain()
     assert "SinglePartition" not in out.getvalue()
+
+
+def test_ranks_within_groups_match_window(spark):
+    df = _values(spark, n=900).withColumn("g", F.when(F.rand(3) < 0.9, (F.rand(4) * 4).cast("int"))).cache()
+    got = percent_rank_asc(dense_ranks_desc(df, [("a", "ra"), ("b", "rb")], within="g"), "a", "p", within="g")
+    groups = Window.partitionBy("g")
+    want = df.select(
+        "id",
+        F.dense_rank().over(groups.orderBy(F.col("a").desc_nulls_last())).alias("ra"),
+        F.dense_rank().over(groups.orderBy(F.col("b").desc_nulls_last())).alias("rb"),
+        F.percent_rank().over(groups.orderBy(F.col("a").asc_nulls_first())).alias("p"),
+    )
+    assert sorted(got.select("id", "ra", "rb", "p").collect()) == sorted(want.collect())
+
+
+def test_a_value_that_most_rows_share_is_joined_under_many_keys(spark):
+    df = spark.range(2000).select(F.when(F.col("id") % 3 > 0, 7.0).otherwise(F.col("id") * 1.0).alias("a"))
+    salted = _salted(df)
+    values = _tagged_values(salted, ["a"], None).filter("_v = 7").first()
+    assert values["_n"] == 1333 and bin(values["_salts"] & (2**64 - 1)).count("1") == 64
