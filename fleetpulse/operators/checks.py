@@ -39,6 +39,23 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def failures_by_key(df: DataFrame, not_null: list[str], key: str) -> DataFrame:
+    """Not-null checks of some columns and the unique check of one, in one pass.
+
+    The same rows as `not_null_failures` and then `unique_failures` give.
+    """
+    nulls = {c: f"_nulls{i}" for i, c in enumerate(not_null)}
+    values = df.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(n) for c, n in nulls.items()]
+    )
+    counts = values.agg(
+        F.count_if(F.col("_key").isNotNull() & (F.col("_rows") > 1)).alias("_repeated"),
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in nulls.values()],
+    )
+    stack = [f"'{c}', 'not_null', {n}" for c, n in nulls.items()] + [f"'{key}', 'unique', _repeated"]
+    return counts.selectExpr(f"stack({len(stack)}, {', '.join(stack)}) as (column_name, check_name, failures)")
+
+
 def with_passed(checks: DataFrame) -> DataFrame:
     return checks.withColumn("failures", F.col("failures").cast("long")).withColumn(
         "passed", F.col("failures") == 0

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import normalize_company, trim_text, zero_if_null
-from fleetpulse.operators.checks import not_null_failures, unique_failures, with_passed
+from fleetpulse.operators.checks import failures_by_key, with_passed
 from fleetpulse.plans.sqltext import trim as sql_trim
 from fleetpulse.sources.schemas import CLEAN_TRIP_COLUMNS
 
@@ -144,7 +144,7 @@ STAGING_NOT_NULL = ["unique_key", "taxi_id", "trip_start_timestamp", "trip_secon
 
 def raw_trip_checks(raw: DataFrame) -> DataFrame:
     """The staging checks on raw trips as delivered: keys compare untrimmed."""
-    checks = not_null_failures(raw, STAGING_NOT_NULL).unionByName(unique_failures(raw, "unique_key"))
+    checks = failures_by_key(raw, STAGING_NOT_NULL, "unique_key")
     return with_passed(checks)
 
 

@@ -7,14 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.checks import not_null_failures, unique_failures, with_passed
+from fleetpulse.operators.checks import failures_by_key, not_null_failures, with_passed
 from fleetpulse.plans.cleaning import CLEAN_TRIPS_SQL
 from fleetpulse.plans.daily import TAXI_DAILY_METRICS_SQL
 from fleetpulse.plans.holidays import HOLIDAY_IMPACT_SQL
 from fleetpulse.plans.leaderboards import EARNER_LEADERBOARD_SQL, OVERWORKER_SCORES_SQL
 from fleetpulse.plans.sessions import WORK_SESSIONS_SQL
 
-# relation -> (columns that must not be null, columns that must be unique)
+# relation -> (columns that must not be null, the column that must be unique, if any)
 DECLARED_CHECKS: dict[str, tuple[list[str], list[str]]] = {
     "clean_trips": (["unique_key", "taxi_id", "trip_start_timestamp", "trip_seconds"], ["unique_key"]),
     "taxi_daily_metrics": (["taxi_id", "trip_date"], []),
@@ -31,8 +31,7 @@ DECLARED_CHECKS: dict[str, tuple[list[str], list[str]]] = {
 def relation_checks(name: str, df: DataFrame) -> DataFrame:
     """All declared checks of one relation: relation, column, check, failures, passed."""
     not_null, unique = DECLARED_CHECKS[name]
-    parts = [not_null_failures(df, not_null)] + [unique_failures(df, c) for c in unique]
-    checks = reduce(DataFrame.unionByName, parts)
+    checks = failures_by_key(df, not_null, *unique) if unique else not_null_failures(df, not_null)
     return with_passed(checks).select(
         F.lit(name).alias("relation"), "column_name", "check_name", "failures", "passed"
     )
