@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.skew import SALTS, salt
 from fleetpulse.llm.storage import stored
 from fleetpulse.llm.text import text_key, text_or_empty
+from fleetpulse.operators.skew import SALTS, salt
 
 BOILERPLATE_LINES_SQL = r"""
 WITH lines AS (

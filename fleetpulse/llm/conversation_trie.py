@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.skew import look_up
 from fleetpulse.llm.storage import stored
+from fleetpulse.operators.skew import look_up
 
 #: A fingerprint has two parts: number, the turn reference it is made from, and prime.
 PARTS = ((0, "ref", 2147483647), (1, "ref2", 2147483629))

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetpulse.llm.skew import look_up
 from fleetpulse.llm.storage import stored
+from fleetpulse.operators.skew import look_up
 
 MARKS = re.compile(r"(?:>[ \t]?)*")
 PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n")

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.segments import Runs, parts, upto
-from fleetpulse.llm.skew import look_up
 from fleetpulse.llm.storage import stored_alone
+from fleetpulse.operators.skew import look_up
 
 #: Text aligned at a time; its tokens take some 200 times as much memory.
 BYTES_AT_ONCE = 300_000
