@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpulse import jobs
 from fleetpulse.plans import cleaning, daily, sessions
 from fleetpulse.plans.builds import Warehouse
 from fleetpulse.plans.incremental import merge_trip_updates
@@ -13,6 +14,7 @@ from fleetpulse.sources.readers import load_holiday_calendar, read_trip_updates,
 from fleetpulse.sources.store import TableStore
 from fleetpulse.streaming import apps, facts
 from fleetpulse.streaming.sources import trip_stream
+from tests.rows import calendar_df, trip, trips_df
 
 
 def _split(raw, folder, parts, seed):
@@ -92,3 +94,18 @@ def test_update_stream_merges_like_batch(spark, scratch, odd_raw, data_dir):
     base = cleaning.clean_trips(odd_raw)
     got = apps.trip_updates_merge_app(spark, base, trip_stream(spark, inbox, max_files_per_trigger=1), wh)
     _same(got, merge_trip_updates(base, updates))
+
+
+# Streaming job -> its rows over 15 made-up trips: one an hour, of three taxis in turn.
+FROM_TABLES = {
+    "stream_clean_trips": 15,
+    "stream_hourly_fleet_demand": 15,
+}
+
+
+@pytest.mark.parametrize("job", FROM_TABLES)
+def test_tables_of_several_files_are_streamed_whole(spark, scratch, job):
+    rows = [trip(f"k{i}", f"T{i % 3}", start=f"2023-03-01 {i:02d}:00", end=f"2023-03-01 {i:02d}:10") for i in range(15)]
+    trips_df(spark, rows).repartition(3).write.parquet(os.path.join(scratch, "taxi_trips.parquet"))
+    calendar_df(spark, [("2023-03-01", "A Day")]).write.parquet(os.path.join(scratch, "holiday_calendar.parquet"))
+    assert getattr(jobs, job)(spark, scratch).count() == FROM_TABLES[job]
