@@ -100,6 +100,7 @@ def test_update_stream_merges_like_batch(spark, scratch, odd_raw, data_dir):
 FROM_TABLES = {
     "stream_clean_trips": 15,
     "stream_hourly_fleet_demand": 15,
+    "stream_work_sessions": 3,
     "stream_taxi_daily_metrics": 3,
     "stream_overwork_alerts": 3,
 }
