@@ -63,7 +63,8 @@ def demand_change_points(clean: DataFrame, shortest: int = 28) -> DataFrame:
         return pd.DataFrame(
             {
                 AREA: pd.Series([rows[AREA].iloc[0]] * (len(levels) - 1), dtype="Float64").astype("Int64"),
-                "change_date": [(first + pd.Timedelta(days=e)).date() for e in edges[1:-1]],
+                # Without a change the column is empty and would else count as numbers.
+                "change_date": pd.Series([(first + pd.Timedelta(days=e)).date() for e in edges[1:-1]], dtype="object"),
                 "trips_before": levels[:-1],
                 "trips_after": levels[1:],
             }

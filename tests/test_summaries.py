@@ -118,3 +118,11 @@ def test_an_area_that_doubles_its_trips(spark):
         (8, dt.date(2023, 2, 10), 1.0, 2.0, 1.0),
         (None, dt.date(2023, 2, 20), 0.0, 1.0, None),
     }
+
+
+def test_areas_without_a_change_have_no_rows(spark):
+    # Made-up trips: one a day in each of two areas.
+    start = dt.datetime(2023, 1, 1, 8)
+    at = [start + dt.timedelta(days=day) for day in range(60)]
+    rows = [trip(f"{area}-{t}", start=t, end=t, pickup_community_area=area) for t in at for area in (8, 9)]
+    assert change_points.demand_change_points(cleaning.clean_trips(trips_df(spark, rows))).collect() == []
