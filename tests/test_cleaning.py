@@ -116,3 +116,12 @@ def test_trip_revenue_ignores_reported_total(spark):
     r = cleaning.trip_revenue(clean).collect()[0]
     assert (r.revenue, r.driver_earnings) == (14.5, 12.0)
     assert clean.select(F.col("trip_total")).first()[0] == 99.0
+
+
+def test_only_rows_with_a_repeated_key_are_moved(spark):
+    # Made-up trips in one partition: k7 comes twice as it is, k9 in two versions.
+    keys = [f"k{i}" for i in range(100)] + ["k7", "k9"]
+    rows = [trip(k, tips=float(i == 101)) for i, k in enumerate(keys)]
+    found = [r.unique_key for r in cleaning.dedupe_rows(cleaning.valid_trips(trips_df(spark, rows).coalesce(1))).collect()]
+    assert found[:98] == [k for k in keys if k not in ("k7", "k9")]
+    assert sorted(found[98:]) == ["k7", "k9", "k9"]
