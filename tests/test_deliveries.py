@@ -93,3 +93,19 @@ def test_dashboard_stores_five_tables(spark, data_dir):
     assert rows["top_tip_earners"] == jobs.top_tip_earners(spark, tables).count()
     store = jobs.project_warehouse(spark, tables).store
     assert store.read(builds.DASHBOARD, "holiday_impact").count() == rows["holiday_impact"]
+
+
+def test_trips_that_a_delivery_lacks_are_not_moved(spark):
+    # Made-up trips in one partition; the delivery, too large to copy to each task, replaces one.
+    keys = [f"k{i}" for i in range(100)]
+    stored = cleaning.valid_trips(trips_df(spark, [trip(k) for k in keys]).coalesce(1))
+    delivered = cleaning.valid_trips(trips_df(spark, [trip("k7", tips=5.0), trip("late")]))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = [(r.unique_key, r.tips) for r in incremental.merge_clean_trips(stored, delivered).collect()]
+    finally:
+        spark.conf.set(limit, before)
+    assert found[:99] == [(k, 2.0) for k in keys if k != "k7"]
+    assert sorted(found[99:]) == [("k7", 5.0), ("late", 2.0)]
