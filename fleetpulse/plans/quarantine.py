@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.marked_keys import mark_repeated, split_by_marks
 from fleetpulse.operators.skew import one_row_per_salt, salt, salts_seen
 from fleetpulse.plans import builds, cleaning, daily, holidays, leaderboards, quality, sessions
 from fleetpulse.sources.store import publish_view
@@ -24,9 +25,11 @@ FAILED = "failed_checks"
 def _with_repeats(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add whether a row's non-null value of `column` occurs in other rows too.
 
-    A value that very many rows share is looked up in many tasks.
+    Only rows whose value may occur again are shuffled. A value that very many rows
+    share is looked up in many tasks.
     """
-    salted = rows.withColumn("_salt", salt(*rows.columns))
+    once, again = split_by_marks(rows, column, mark_repeated(rows, column))
+    salted = again.withColumn("_salt", salt(*rows.columns))
     repeated = (
         salted.filter(F.col(column).isNotNull())
         .groupBy(column)
@@ -34,7 +37,8 @@ def _with_repeats(rows: DataFrame, column: str, name: str) -> DataFrame:
         .filter("_rows > 1")
         .select(column, "_salts", F.lit(True).alias(name))
     )
-    return salted.join(one_row_per_salt(repeated, "_salts", "_salt"), [column, "_salt"], "left").select(*rows.columns, name)
+    found = salted.join(one_row_per_salt(repeated, "_salts", "_salt"), [column, "_salt"], "left")
+    return found.select(*rows.columns, name).unionByName(once.withColumn(name, F.lit(None).cast("boolean")))
 
 
 def with_failed_checks(name: str, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Trips are compared only where rows may share a trip key."""
 
+from pyspark.sql import functions as F
+
 from fleetpulse.operators.marked_keys import mark_repeated
-from fleetpulse.plans import cleaning, daily
+from fleetpulse.plans import cleaning, daily, quarantine
 from fleetpulse.sources.schemas import CLEAN_TRIP_COLUMNS
 from tests.rows import calendar_df, trip, trips_df
 from tests.test_plans import _plan
@@ -34,3 +36,11 @@ def test_taxi_days_count_each_shared_key_once(spark):
 def test_taxi_days_shuffle_the_trips_once(spark):
     days = daily.daily_totals(cleaning.trips_by_day(trips_df(spark, ROWS), CLEAN_TRIP_COLUMNS))
     assert _plan(days).count("Exchange") == 1
+
+
+def test_only_rows_with_a_shared_key_are_looked_up(spark):
+    trips = cleaning.normalise(trips_df(spark, ROWS))
+    checked = quarantine.with_failed_checks("clean_trips", trips)
+    failed = {r.unique_key: r.n for r in checked.filter(F.size("failed_checks") > 0).groupBy("unique_key").agg(F.count("*").alias("n")).collect()}
+    assert failed == {"k1": 3, "k3": 2} and checked.count() == 7
+    assert "LeftAnti" in _plan(checked)
