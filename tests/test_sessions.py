@@ -9,6 +9,7 @@ from fleetpulse.operators.sessionize import sessionize, trip_order
 from fleetpulse.plans import cleaning, leaderboards, sessions
 from fleetpulse.sources.readers import read_trips
 from tests.rows import trip, trips_df
+from tests.test_plans import _plan
 
 DAY = "2023-03-01"
 NEXT = "2023-03-02"
@@ -123,3 +124,20 @@ def test_session_trip_counts_sum_to_clean_rows(spark, data_dir):
     clean = cleaning.clean_trips(read_trips(spark, f"{data_dir}/odd/taxi_trips.parquet"))
     ws = sessions.work_sessions(clean)
     assert ws.agg(F.sum("total_trips")).first()[0] == clean.count()
+
+
+def test_sessions_do_not_shuffle_trip_keys(spark):
+    # Made-up trips that agree in start and end, one pair of them without an end.
+    rows = [
+        trip("a", end="2023-03-01 08:30"),
+        trip("b", end="2023-03-01 08:30"),
+        trip("c", start="2023-03-01 09:00", end=None),
+        trip("d", start="2023-03-01 09:00", end=None),
+        trip("e", start="2023-03-02 01:00", end="2023-03-02 01:10"),
+    ]
+    trips = trips_df(spark, rows)
+    got = sessions.work_sessions(trips)
+    want = sessions.flag_sessions(sessions.summarize_sessions(sessionize(trips))).select(*got.columns)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == sorted(map(tuple, want.collect()), key=lambda r: r[1])
+    steps = [line for line in _plan(got).splitlines() if "Scan" not in line]
+    assert not [line for line in steps if "unique_key" in line]
