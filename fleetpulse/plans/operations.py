@@ -15,6 +15,7 @@ from fleetpulse.functions.columns import (
     ratio,
     to_fixed,
 )
+from fleetpulse.operators.marked_keys import mark_repeated, split_by_marks
 from fleetpulse.operators.period import within_period
 from fleetpulse.operators.ranking import dense_rank_desc
 from fleetpulse.operators.sessionize import sessionize
@@ -237,14 +238,15 @@ def efficient_earner_routes(clean: DataFrame, efficient: DataFrame, period: Data
     )
 
 
-def _overlapping(trips: DataFrame) -> DataFrame:
-    """Per taxi: its trips, and how many run while another one does.
+def _with_overlaps(trips: DataFrame) -> DataFrame:
+    """Each trip with `_overlaps`: whether another trip of its taxi runs while it does.
 
     In order of start, a trip overlaps an earlier one if any of those ends after
     it starts, and a later one if the next starts before it ends. Both are found
     inside each taxi-day first; one row per taxi-day links the days.
     """
-    day = Window.partitionBy("taxi_id", "_day").orderBy("_start", "unique_key")
+    # Trips that start together overlap each other, whichever comes first.
+    day = Window.partitionBy("taxi_id", "_day").orderBy("_start")
     rows = trips.withColumn("_day", F.to_date("_start")).withColumns(
         {
             "_latest_end": F.max("_end").over(day.rowsBetween(Window.unboundedPreceding, -1)),
@@ -264,11 +266,8 @@ def _overlapping(trips: DataFrame) -> DataFrame:
     )
     running_before = F.greatest("_latest_end", "_end_before") > F.col("_start")
     running_after = F.coalesce("_next_start", "_start_after") < F.col("_end")
-    return (
-        rows.join(days, ["taxi_id", "_day"])
-        .groupBy("taxi_id")
-        .agg(F.count(F.lit(1)).alias("trips"), F.count_if(running_before | running_after).alias("overlapping_trips"))
-    )
+    overlaps = F.coalesce(running_before | running_after, F.lit(False))
+    return rows.join(days, ["taxi_id", "_day"]).select("taxi_id", "_start", "_end", overlaps.alias("_overlaps"))
 
 
 def _most_at_once(trips: DataFrame) -> DataFrame:
@@ -303,17 +302,20 @@ def _most_at_once(trips: DataFrame) -> DataFrame:
 
 
 def _driven(clean: DataFrame) -> DataFrame:
-    """Trips by key, from the earliest start of their versions to the latest end."""
-    return (
-        clean.groupBy("taxi_id", "unique_key")
-        .agg(F.min("trip_start_timestamp").alias("_start"), F.max("trip_end_timestamp").alias("_end"))
-        .filter(F.col("_end") > F.col("_start"))
-    )
+    """Each trip's taxi, from the earliest start of the trip's versions to the latest end.
+
+    Only rows whose key may occur again are shuffled to bring versions together.
+    """
+    start, end = F.col("trip_start_timestamp"), F.col("trip_end_timestamp")
+    once, again = split_by_marks(clean, "unique_key", mark_repeated(clean, "unique_key"))
+    versions = again.groupBy("taxi_id", "unique_key").agg(F.min(start).alias("_start"), F.max(end).alias("_end"))
+    trips = once.select("taxi_id", start.alias("_start"), end.alias("_end")).unionByName(versions.drop("unique_key"))
+    return trips.filter(F.col("_end") > F.col("_start"))
 
 
 def overlapping_taxis(clean: DataFrame) -> DataFrame:
     """Ids of taxis whose trips overlap in time, so cannot be one driver's."""
-    return _overlapping(_driven(clean)).filter(F.col("overlapping_trips") > 0).select("taxi_id")
+    return _with_overlaps(_driven(clean)).filter("_overlaps").select("taxi_id").distinct()
 
 
 def shared_taxi_ids(clean: DataFrame, earners: DataFrame, scores: DataFrame) -> DataFrame:
@@ -322,11 +324,14 @@ def shared_taxi_ids(clean: DataFrame, earners: DataFrame, scores: DataFrame) ->
     Versions of one trip key are one trip, from the earliest start to the
     latest end; trips that do not end after their start are left out.
     """
-    trips = _driven(clean)
+    trips = _with_overlaps(_driven(clean))
+    counts = trips.groupBy("taxi_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if("_overlaps").alias("overlapping_trips")
+    )
     return (
-        _overlapping(trips)
-        .filter(F.col("overlapping_trips") > 0)
-        .join(_most_at_once(trips), "taxi_id")
+        counts.filter(F.col("overlapping_trips") > 0)
+        # A trip that overlaps no other one is never under way beside another.
+        .join(_most_at_once(trips.filter("_overlaps")), "taxi_id")
         .join(earners.select("taxi_id", "rank_by_total_tips"), "taxi_id", "left")
         .join(scores.select("taxi_id", "overworker_rank"), "taxi_id", "left")
         .select(

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.marked_keys import mark_repeated
-from fleetpulse.plans import cleaning, daily, quarantine
+from fleetpulse.plans import cleaning, daily, operations, quarantine
 from fleetpulse.sources.schemas import CLEAN_TRIP_COLUMNS
 from tests.rows import calendar_df, trip, trips_df
 from tests.test_plans import _plan
@@ -44,3 +44,10 @@ def test_only_rows_with_a_shared_key_are_looked_up(spark):
     failed = {r.unique_key: r.n for r in checked.filter(F.size("failed_checks") > 0).groupBy("unique_key").agg(F.count("*").alias("n")).collect()}
     assert failed == {"k1": 3, "k3": 2} and checked.count() == 7
     assert "LeftAnti" in _plan(checked)
+
+
+def test_versions_of_a_trip_are_one_without_grouping_the_others(spark):
+    trips = cleaning.normalise(trips_df(spark, [*ROWS, trip("k1", end="2023-03-01 09:00")]))
+    driven = operations._driven(trips)
+    assert sorted((r.taxi_id, r._end.hour) for r in driven.collect()) == [("T1", 8), ("T1", 8), ("T1", 9), ("T2", 8)]
+    assert "LeftSemi" in _plan(driven)
