@@ -43,7 +43,7 @@ def session_pieces(trips: DataFrame) -> DataFrame:
     the pieces up to a month end make up the sessions known on that day.
     """
     pieces = (
-        sessionize(trips.select("unique_key", "taxi_id", "trip_start_timestamp", "trip_end_timestamp"))
+        sessionize(trips.select("taxi_id", "trip_start_timestamp", "trip_end_timestamp"))
         .groupBy("taxi_id", "session_id", F.last_day(event_date("trip_start_timestamp")).alias("month_end"))
         .agg(
             F.min("trip_start_timestamp").alias("piece_start"),
