@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.marked_keys import mark_repeated
-from fleetpulse.plans import cleaning, daily, operations, quarantine
+from fleetpulse.plans import cleaning, daily, operations, quality, quarantine
 from fleetpulse.sources.schemas import CLEAN_TRIP_COLUMNS
 from tests.rows import calendar_df, trip, trips_df
 from tests.test_plans import _plan
@@ -51,3 +51,13 @@ def test_versions_of_a_trip_are_one_without_grouping_the_others(spark):
     driven = operations._driven(trips)
     assert sorted((r.taxi_id, r._end.hour) for r in driven.collect()) == [("T1", 8), ("T1", 8), ("T1", 9), ("T2", 8)]
     assert "LeftSemi" in _plan(driven)
+
+
+def test_checks_of_stored_trips_shuffle_only_shared_keys(spark):
+    rows = [*ROWS, trip(None), trip(None), trip("k5", taxi=None)]
+    trips = cleaning.normalise(trips_df(spark, rows))
+    stored = quality.relation_checks("clean_trips", trips, stored=True)
+    failures = {(r.column_name, r.check_name): r.failures for r in stored.collect()}
+    assert failures["unique_key", "unique"] == 2 and failures["unique_key", "not_null"] == 2
+    assert sorted(stored.collect()) == sorted(quality.relation_checks("clean_trips", trips).collect())
+    assert "LeftSemi" in _plan(stored)
