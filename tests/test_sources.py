@@ -103,3 +103,13 @@ def test_a_table_in_parts_may_become_empty(spark, scratch):
 def test_publish_view_stores_nothing(spark):
     publish_view(spark.range(2), "two_rows")
     assert spark.table("two_rows").count() == 2
+
+
+def test_hex_keys_are_stored_in_little_more_than_half_their_length(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    keys = spark.range(0, 20_000, 1, 1).select(F.sha1(F.col("id").cast("string")).alias("key"))
+    store.commit("mart", "t", store.write_parts(keys, "mart", "t", F.lit("all")))
+    store.write(keys, "mart", "u")
+    for folder in [*store.paths("mart", "t"), *store.paths("mart", "u")]:
+        size = sum(f.stat().st_size for f in os.scandir(folder) if f.name.endswith(".parquet"))
+        assert size < 0.7 * 40 * 20_000
